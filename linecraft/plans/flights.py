@@ -16,7 +16,7 @@ from linecraft.operators import flights as ops
 from linecraft.operators.ranking import double_text, report_lines
 from linecraft.sinks import write_key_values, write_report, write_table
 from linecraft.sources import flight_row_rejects as _rejects
-from linecraft.sources import parse_flights, read_landed_lines, read_table
+from linecraft.sources import parse_flights, read_landed_lines, read_lines_table
 
 CARRIER_HEADINGS = ("The highest probability for being on schedule:",
                     "The lowest probability for being on schedule:")
@@ -26,7 +26,7 @@ CANCEL_HEADING = "The most common reason for flight cancellations:"
 
 
 def _flights(spark: SparkSession, tables: str) -> DataFrame:
-    return parse_flights(read_table(spark, tables, "flight_lines"))
+    return parse_flights(read_lines_table(spark, tables, "flight_lines"))
 
 
 def flight_files_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,7 +36,7 @@ def flight_files_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def flight_row_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Data lines that are short or carry a non-integer cancelled flag."""
-    return _rejects(read_table(spark, tables, "flight_lines"))
+    return _rejects(read_lines_table(spark, tables, "flight_lines"))
 
 
 def on_time_flags(spark: SparkSession, tables: str) -> DataFrame:

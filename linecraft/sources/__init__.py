@@ -2,9 +2,16 @@
 
 from linecraft.sources.flights import FLIGHT_COLUMNS, flight_data_lines, flight_row_rejects, parse_flights
 from linecraft.sources.key_values import read_key_values
-from linecraft.sources.landed import LINE_SCHEMA, read_landed_lines, read_table, read_text_files
+from linecraft.sources.landed import (
+    LINE_SCHEMA,
+    read_landed_lines,
+    read_lines_table,
+    read_table,
+    read_text_files,
+    spread,
+)
 
 __all__ = [
     "FLIGHT_COLUMNS", "LINE_SCHEMA", "flight_data_lines", "flight_row_rejects", "parse_flights",
-    "read_key_values", "read_landed_lines", "read_table", "read_text_files",
+    "read_key_values", "read_landed_lines", "read_lines_table", "read_table", "read_text_files", "spread",
 ]

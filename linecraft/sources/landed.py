@@ -67,3 +67,21 @@ def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
         F.regexp_replace("raw", r"\r\z", "").alias("line"),
         "landed_at",
     )
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a line table over all task slots when its scan yields fewer splits.
+
+    Per-line work (tokenizing, regex cleaning, per-line word counts) is CPU
+    bound; a small table stored as one row group would otherwise run in one
+    task.  Large tables already scan as many splits, and are returned as is.
+    """
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= slots:
+        return lines
+    return lines.repartition(slots)
+
+
+def read_lines_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``<folder>/<name>.parquet`` line table, spread over the task slots."""
+    return spread(read_table(spark, folder, name))
