@@ -49,7 +49,7 @@ def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
     """
     if not paths:
         raise ValueError("at least one input path is required")
-    files = (spark.read.option("wholetext", "true").text(list(paths))
+    files = (spark.read.text(list(paths), wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("landed_at"),
                      F.col("value")))
