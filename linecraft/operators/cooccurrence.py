@@ -53,10 +53,17 @@ def _entries(s: Column) -> Column:
 
 
 def line_entries(lines: DataFrame) -> DataFrame:
-    """``(file_name, byte_offset, e, words)``: per-line word counts, lines with a kept word."""
-    with_w = lines.select(*LINE_ID, F.array_sort(ascii_words(F.col("line"))).alias("s"))
-    return (with_w.where(F.size("s") > 0)
-            .select(*LINE_ID, _entries(F.col("s")).alias("e"), F.size("s").alias("words")))
+    """``(file_name, byte_offset, e, words)``: per-line word counts, lines with a kept word.
+
+    The arrays come out of a one-row ``inline_outer`` (a Generate node), so
+    later steps refer to them as plain columns: without that, the optimizer
+    copies the whole array expression into every filter and projection that
+    uses it and evaluates it several times per line.
+    """
+    with_s = lines.select(*LINE_ID, F.sort_array(ascii_words(F.col("line"))).alias("s"))
+    row = F.struct(_entries(F.col("s")).alias("e"), F.size("s").alias("words"))
+    return (with_s.select(*LINE_ID, F.inline_outer(F.array(row)))
+            .where(F.col("words") > 0))
 
 
 def line_words(lines: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ odd values literally ('NA', '', case and spaces); integer columns are null
 unless the field is an optional sign followed only by ASCII digits that fit
 32 bits.
 
-Header detection needs one fact per file (the smallest non-blank offset).
-It is computed with a two-phase aggregation, so only one row per file and
-task crosses the network before the join back to the lines.
+Header detection needs cross-row work only for files whose first line is
+blank (see ``flight_data_lines``); the data lines themselves are never
+shuffled to find their header.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ YEAR, MONTH = 0, 1
 CARRIER, ARR_DELAY, ORIGIN, DEST = 8, 14, 16, 17
 TAXI_IN, TAXI_OUT, CANCELLED, CANCEL_CODE = 19, 20, 21, 22
 FIELD_COUNT = 29
+# Files with a blank first line are broadcast to the line scan up to this many.
+MAX_BROADCAST_FILES = 1_000_000
 
 FLIGHT_COLUMNS = [
     "file_name", "byte_offset", "carrier", "origin", "dest", "arr_delay",
@@ -32,14 +34,26 @@ FLIGHT_COLUMNS = [
 ]
 
 
-def flight_data_lines(lines: DataFrame) -> DataFrame:
-    """The data lines of landed flight files: headers and blank lines removed."""
-    nonblank = lines.where(~is_blank(F.col("line")))
-    headers = (nonblank.groupBy("file_name")
-               .agg(F.min("byte_offset").alias("header_offset")))
-    return (nonblank.join(headers, "file_name")
-            .where(F.col("byte_offset") > F.col("header_offset"))
-            .drop("header_offset"))
+def flight_data_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """The data lines of landed flight files: headers and blank lines removed.
+
+    A file's header is its first non-blank line.  When a file's line at
+    offset 0 is not blank, that line is the header and no cross-row work is
+    needed.  Only files whose first line is blank need their smallest
+    non-blank offset, computed by a two-phase aggregation over just those
+    files' lines.  That set of files is counted first and broadcast when it
+    holds at most ``max_broadcast_files`` files (it bounds both joins below);
+    beyond that, the same joins run as shuffle joins.
+    """
+    blank = is_blank(F.col("line"))
+    late_files = lines.where((F.col("byte_offset") == 0) & blank).select("file_name")
+    small = late_files.limit(max_broadcast_files + 1).count() <= max_broadcast_files
+    hint = F.broadcast if small else (lambda df: df)
+    nonblank = lines.where(~blank)
+    late_headers = (nonblank.join(hint(late_files), "file_name", "left_semi")
+                    .groupBy("file_name").agg(F.min("byte_offset").alias("byte_offset")))
+    return (nonblank.where(F.col("byte_offset") > 0)
+            .join(hint(late_headers), ["file_name", "byte_offset"], "left_anti"))
 
 
 def _with_fields(data: DataFrame) -> DataFrame:
