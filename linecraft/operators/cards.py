@@ -26,9 +26,18 @@ def _token_table(lines: DataFrame) -> DataFrame:
                        F.when(rank.between(1, MAX_RANK), rank).alias("rank"))
 
 
-def parse_cards(lines: DataFrame) -> DataFrame:
-    """``(file_name, byte_offset, pos, suit, rank)``: one row per card token (duplicates kept)."""
-    return (_token_table(lines).where(F.col("rank").isNotNull())
+def parse_cards(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """``(file_name, byte_offset, pos, suit, rank)``: one row per card token (duplicates kept).
+
+    Tokens that are not cards are set aside (see ``card_token_rejects``); with
+    ``strict`` the job fails on the first one instead.
+    """
+    table = _token_table(lines)
+    if strict:
+        # The check sits in the rank that is returned, so it cannot be pruned away.
+        bad = F.concat(F.lit("not a card: '"), F.col("token"), F.lit("' in "), F.col("file_name"))
+        table = table.withColumn("rank", F.coalesce(F.col("rank"), F.raise_error(bad).cast("int")))
+    return (table.where(F.col("rank").isNotNull())
             .select(*LINE_ID, "pos", "suit", "rank"))
 
 

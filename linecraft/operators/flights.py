@@ -96,13 +96,19 @@ def airport_taxi_extremes(means: DataFrame, k: int = 3) -> DataFrame:
     return extremes(means, "mean_taxi", "airport", k, ("longest", "shortest"))
 
 
-def cancelled_flights(flights: DataFrame) -> DataFrame:
+def cancelled_flights(flights: DataFrame, strict: bool = False) -> DataFrame:
     """``(file_name, byte_offset, cancel_code)`` of flights flagged exactly 1.
 
     A flag that is not an integer is null here and gives no row; such lines
-    are listed by ``flight_row_rejects``.
+    are listed by ``flight_row_rejects``.  With ``strict`` the job fails on
+    the first such line instead.
     """
-    return (flights.where(F.col("cancelled") == 1)
+    flag = F.col("cancelled")
+    if strict:
+        bad = F.concat(F.lit("cancelled flag is not an integer in "), F.col("file_name"), F.lit(" at "),
+                       F.col("byte_offset").cast("string"))
+        flag = F.coalesce(flag, F.raise_error(bad).cast("int"))
+    return (flights.where(flag == 1)
             .select("file_name", "byte_offset", "cancel_code"))
 
 

@@ -23,3 +23,12 @@ def test_missing_per_deck(spark):
     lines = landed(spark, {"d/a.txt": ["S1 S2"], "d/b.txt": ["S3"]})
     got = ops.missing_cards_per_deck(ops.parse_cards(lines)).groupBy("file_name").count().collect()
     assert {r.file_name: r["count"] for r in got} == {"d/a.txt": 11, "d/b.txt": 12}
+
+
+def test_strict_mode_fails_on_bad_tokens(spark):
+    import pytest
+    bad = landed(spark, {"d/x.txt": ["S1 SK"]})
+    with pytest.raises(Exception, match="not a card"):
+        ops.parse_cards(bad, strict=True).collect()
+    good = landed(spark, {"d/y.txt": ["S1 H13"]})
+    assert ops.parse_cards(good, strict=True).count() == 2

@@ -118,3 +118,10 @@ def test_taxi_percentiles_are_exact_on_small_groups(spark, flights):
 def test_month_rates_use_flight_month(flights):
     got = ops.carrier_month_on_time_rate(parse_flights(flights)).where(F.col("carrier") == "AA").collect()
     assert [(str(r.flight_month), r.flights) for r in got] == [("2005-03-01", 3)]
+
+
+def test_strict_cancel_flag(spark):
+    lines = landed(spark, {"f.csv": [HEADER, flight("AA", "1", "X", "Y", "1", "1", "1.0", "A")]})
+    with pytest.raises(Exception, match="not an integer"):
+        ops.cancelled_flights(parse_flights(lines), strict=True).collect()
+    assert ops.cancelled_flights(parse_flights(lines)).count() == 0
