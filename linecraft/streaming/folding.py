@@ -68,6 +68,35 @@ def fold_stream(stream: DataFrame, state: str, checkpoint: str,
     return writer.start()
 
 
+def publish_stream(result: DataFrame, state: str, checkpoint: str,
+                   finish: Callable[[DataFrame], DataFrame] | None = None,
+                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start a streaming aggregation in complete mode and publish each trigger's result.
+
+    The running state lives in Spark's state store under ``checkpoint``.
+    Every trigger hands the whole aggregate to ``finish`` (a top-k, say) and
+    publishes the outcome as version ``batch_id + 1``; a replayed batch finds
+    its version published and is skipped.
+    """
+    spark = result.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seq = batch_id + 1
+        if any(c.seq == seq for c in log.commits(spark, state)):
+            return
+        run_id = log.new_run_id()
+        out = finish(batch) if finish else batch
+        out.write.mode("errorifexists").parquet(log.run_path(state, run_id, "data"))
+        if not log.commit(spark, state, run_id, seq):
+            raise RuntimeError(f"version {seq} was published by another writer")
+
+    writer = (result.writeStream.outputMode("complete").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time or "1 minute")
+    return writer.start()
+
+
 def current(spark: SparkSession, state: str, state_schema: str) -> DataFrame:
     """The latest published running aggregate."""
     return log.latest(spark, state, "data", state_schema)

@@ -1,9 +1,13 @@
 """Streaming corpus results: word counts and the top cleaned bigrams.
 
-For the top bigrams the running state is the full table of cleaned pair
-counts; the top 100 is derived from it on reading, so words crossing the
-support threshold and pairs entering or leaving the top are handled
-exactly, whatever order files land in.
+Both are Spark streaming aggregations: the counts live in the state store
+of the query's checkpoint, so a restarted query resumes from them, and the
+file source's offset log makes every landed file count once.  Each trigger
+publishes the current result (see ``publish_stream``).  For the top bigrams
+the state is the full table of cleaned pair counts and the top 100 is
+recomputed from it on every trigger, so words crossing the support threshold
+and pairs entering or leaving the top are handled exactly, whatever order
+files land in.
 """
 
 from __future__ import annotations
@@ -12,25 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linecraft.operators import text as ops
-from linecraft.streaming.folding import current, fold_stream
+from linecraft.streaming.folding import current, publish_stream
 
 WORD_STATE = "word string, n bigint"
-BIGRAM_STATE = "word string, neighbor string, n bigint"
+TOP_STATE = "rank int, label string, pct double"
 
 
 def word_count_stream(stream: DataFrame, state: str, checkpoint: str, **trigger) -> StreamingQuery:
-    return fold_stream(stream, state, checkpoint, ops.word_count, ["word"], ["n"], WORD_STATE, **trigger)
+    return publish_stream(ops.word_count(stream), state, checkpoint, **trigger)
 
 
 def word_counts(spark: SparkSession, state: str) -> DataFrame:
     return current(spark, state, WORD_STATE)
 
 
-def top_bigrams_stream(stream: DataFrame, state: str, checkpoint: str, **trigger) -> StreamingQuery:
-    return fold_stream(stream, state, checkpoint, ops.clean_bigram_counts, ["word", "neighbor"], ["n"],
-                       BIGRAM_STATE, **trigger)
+def top_bigrams_stream(stream: DataFrame, state: str, checkpoint: str, k: int = ops.TOP_K,
+                       min_total: int = ops.SUPPORT_MIN_TOTAL, **trigger) -> StreamingQuery:
+    def top(counts: DataFrame) -> DataFrame:
+        return ops.top_percent_labels(ops.supported_percent(counts, min_total), k)
+    return publish_stream(ops.clean_bigram_counts(stream), state, checkpoint, finish=top, **trigger)
 
 
-def top_bigrams(spark: SparkSession, state: str, k: int = ops.TOP_K,
-                min_total: int = ops.SUPPORT_MIN_TOTAL) -> DataFrame:
-    return ops.top_percent_labels(ops.supported_percent(current(spark, state, BIGRAM_STATE), min_total), k)
+def top_bigrams(spark: SparkSession, state: str) -> DataFrame:
+    return current(spark, state, TOP_STATE).select("rank", "label", "pct")
+
