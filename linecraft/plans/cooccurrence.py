@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linecraft.operators import cooccurrence as ops
 from linecraft.sinks import write_key_values
-from linecraft.sources import read_landed_lines, read_lines_table
+from linecraft.sources import landed_before, read_landed_lines, read_lines_table
 
 # Landing time that splits the corpus into two shards for the stripe merge.
 SHARD_SPLIT = "2006-07-01 00:00:00"
@@ -45,8 +45,8 @@ def cooccurrence_stripes(spark: SparkSession, tables: str) -> DataFrame:
 def merge_stripes(spark: SparkSession, tables: str) -> DataFrame:
     """Stripes of the files landed before the split, merged with those of the rest."""
     lines = _lines(spark, tables)
-    early = lines.where(F.col("landed_at") < F.lit(SHARD_SPLIT).cast("timestamp"))
-    late = lines.where(~(F.col("landed_at") < F.lit(SHARD_SPLIT).cast("timestamp")))
+    early = lines.where(landed_before(lines, SHARD_SPLIT))
+    late = lines.where(~landed_before(lines, SHARD_SPLIT))
     return ops.merge_stripes(ops.cooccurrence_stripes(early), ops.cooccurrence_stripes(late))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from linecraft.operators import cooccurrence as co
 from linecraft.operators import text as tx
 from linecraft.sinks import commits as log
-from linecraft.sources import flight_row_rejects, parse_flights
+from linecraft.sources import flight_row_rejects, landed_before, parse_flights
 
 FILES_SCHEMA = "file_name string"
 WORD_COUNT_SCHEMA = "word string, n bigint"
@@ -39,16 +39,16 @@ def loaded_files(spark: SparkSession, state: str) -> DataFrame:
 
 
 def pending_lines(spark: SparkSession, lines: DataFrame, state: str,
-                  landed_before: str | None = None) -> DataFrame:
-    """Lines of landed files that no committed run has taken yet."""
-    if landed_before is not None:
-        lines = lines.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp"))
+                  cutoff: str | None = None) -> DataFrame:
+    """Lines of landed files that no committed run has taken yet (landed before ``cutoff``)."""
+    if cutoff is not None:
+        lines = lines.where(landed_before(lines, cutoff))
     return lines.join(loaded_files(spark, state), "file_name", "left_anti")
 
 
-def _begin(spark: SparkSession, lines: DataFrame, state: str, landed_before: str | None):
+def _begin(spark: SparkSession, lines: DataFrame, state: str, cutoff: str | None):
     """New lines, their file list and the run's bookkeeping, or None if nothing landed."""
-    new = pending_lines(spark, lines, state, landed_before)
+    new = pending_lines(spark, lines, state, cutoff)
     run_id = log.new_run_id()
     files_path = log.run_path(state, run_id, "files")
     new.select("file_name").distinct().write.mode("errorifexists").parquet(files_path)
@@ -73,9 +73,9 @@ def word_counts_table(spark: SparkSession, state: str) -> DataFrame:
 
 
 def update_word_counts(spark: SparkSession, lines: DataFrame, state: str,
-                       landed_before: str | None = None) -> bool:
+                       cutoff: str | None = None) -> bool:
     """Fold the counts of newly landed files into the stored table; False if none landed."""
-    begun = _begin(spark, lines, state, landed_before)
+    begun = _begin(spark, lines, state, cutoff)
     if begun is None:
         return False
     new, run_id, seq = begun
@@ -97,13 +97,13 @@ def stripes_table(spark: SparkSession, state: str) -> DataFrame:
 
 
 def update_stripes(spark: SparkSession, lines: DataFrame, state: str,
-                   landed_before: str | None = None) -> bool:
+                   cutoff: str | None = None) -> bool:
     """Merge the stripes of newly landed files into the stored stripes; False if none landed.
 
     Stripes are stored in long form (one row per word and neighbor), which
     is what the entry-wise merge needs; maps are built on reading.
     """
-    begun = _begin(spark, lines, state, landed_before)
+    begun = _begin(spark, lines, state, cutoff)
     if begun is None:
         return False
     new, run_id, seq = begun
@@ -124,9 +124,9 @@ def flight_rejects_table(spark: SparkSession, state: str) -> DataFrame:
 
 
 def load_new_flight_files(spark: SparkSession, lines: DataFrame, state: str,
-                          landed_before: str | None = None) -> bool:
+                          cutoff: str | None = None) -> bool:
     """Append the typed rows (and rejects) of newly landed flight files; False if none landed."""
-    begun = _begin(spark, lines, state, landed_before)
+    begun = _begin(spark, lines, state, cutoff)
     if begun is None:
         return False
     new, run_id, seq = begun

@@ -4,6 +4,7 @@ from linecraft.sources.flights import FLIGHT_COLUMNS, flight_data_lines, flight_
 from linecraft.sources.key_values import read_key_values
 from linecraft.sources.landed import (
     LINE_SCHEMA,
+    landed_before,
     read_landed_lines,
     read_lines_table,
     read_table,
@@ -12,6 +13,6 @@ from linecraft.sources.landed import (
 )
 
 __all__ = [
-    "FLIGHT_COLUMNS", "LINE_SCHEMA", "flight_data_lines", "flight_row_rejects", "parse_flights",
+    "FLIGHT_COLUMNS", "LINE_SCHEMA", "landed_before", "flight_data_lines", "flight_row_rejects", "parse_flights",
     "read_key_values", "read_landed_lines", "read_lines_table", "read_table", "read_text_files", "spread",
 ]

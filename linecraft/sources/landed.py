@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -85,3 +85,14 @@ def spread(lines: DataFrame) -> DataFrame:
 def read_lines_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet`` line table, spread over the task slots."""
     return spread(read_table(spark, folder, name))
+
+
+def landed_before(lines: DataFrame, when: str) -> Column:
+    """``landed_at < when``, with ``when`` read in the column's own timestamp type.
+
+    Line tables may store ``landed_at`` with or without a time zone; casting
+    the cut-off to the column's type keeps the comparison independent of the
+    session time zone.
+    """
+    kind = lines.schema["landed_at"].dataType
+    return F.col("landed_at") < F.lit(when).cast(kind)
