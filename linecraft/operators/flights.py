@@ -127,3 +127,25 @@ def cancel_reason_counts_by_carrier(flights: DataFrame) -> DataFrame:
 def top_cancel_reason(counts: DataFrame) -> DataFrame:
     """``(cancel_code, n)``: the most common code; ties go to the smallest code."""
     return arg_max(counts, "n", "cancel_code").select("cancel_code", "n")
+
+
+def route_on_time_rate(flights: DataFrame, max_delay: int = ON_TIME_MAX_DELAY) -> DataFrame:
+    """``(origin, dest, flights, on_time_rate)`` per route, over flights with a known delay."""
+    counted = flights.where(F.col("arr_delay").isNotNull())
+    return (counted.groupBy("origin", "dest")
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.avg((F.col("arr_delay") <= max_delay).cast("int")).alias("on_time_rate")))
+
+
+CAUSES = ("d_carrier", "d_weather", "d_nas", "d_security", "d_late_aircraft")
+
+
+def carrier_delay_cause_minutes(causes: DataFrame) -> DataFrame:
+    """``(carrier, flights, d_carrier, ..., d_late_aircraft)``: delay minutes by cause per carrier.
+
+    Counts the flights that report at least one cause and sums each cause's
+    minutes (missing values ignored); carriers with no such flight have no row.
+    """
+    reported = causes.where(F.coalesce(*[F.col(c) for c in CAUSES]).isNotNull())
+    return (reported.groupBy("carrier")
+            .agg(F.count(F.lit(1)).alias("flights"), *[F.sum(c).cast("long").alias(c) for c in CAUSES]))

@@ -16,7 +16,7 @@ from linecraft.operators import flights as ops
 from linecraft.operators.ranking import double_text, report_lines
 from linecraft.sinks import write_key_values, write_report, write_table
 from linecraft.sources import flight_row_rejects as _rejects
-from linecraft.sources import parse_flights, read_landed_lines, read_lines_table
+from linecraft.sources import parse_delay_causes, parse_flights, read_landed_lines, read_lines_table
 
 CARRIER_HEADINGS = ("The highest probability for being on schedule:",
                     "The lowest probability for being on schedule:")
@@ -91,6 +91,16 @@ def top_cancel_reason(spark: SparkSession, tables: str) -> DataFrame:
     return ops.top_cancel_reason(ops.cancel_reason_counts(_flights(spark, tables)))
 
 
+def route_on_time_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """On-time rate per origin-destination route."""
+    return ops.route_on_time_rate(_flights(spark, tables))
+
+
+def carrier_delay_cause_minutes(spark: SparkSession, tables: str) -> DataFrame:
+    """Minutes of delay per carrier split by reported cause."""
+    return ops.carrier_delay_cause_minutes(parse_delay_causes(read_lines_table(spark, tables, "flight_lines")))
+
+
 # Reports ---------------------------------------------------------------------
 
 def carrier_report(rates: DataFrame, k: int = 3) -> DataFrame:
@@ -180,7 +190,9 @@ WITH nb AS (
     coalesce(f[9], '') AS carrier, coalesce(f[15], '') AS s_arr,
     coalesce(f[17], '') AS origin, coalesce(f[18], '') AS dest,
     coalesce(f[20], '') AS s_tin, coalesce(f[21], '') AS s_tout,
-    coalesce(f[22], '') AS s_can, coalesce(f[23], '') AS cancel_code
+    coalesce(f[22], '') AS s_can, coalesce(f[23], '') AS cancel_code,
+    coalesce(f[25], '') AS s_dc, coalesce(f[26], '') AS s_dw, coalesce(f[27], '') AS s_dn,
+    coalesce(f[28], '') AS s_ds, coalesce(f[29], '') AS s_dl
   FROM d
 ), flights AS (
   SELECT file_name, byte_offset, line, nf, carrier, origin, dest,
@@ -189,6 +201,11 @@ WITH nb AS (
     CASE WHEN regexp_full_match(s_tout, '[+-]?[0-9]+') THEN TRY_CAST(s_tout AS INTEGER) END AS taxi_out,
     CASE WHEN regexp_full_match(s_can, '[+-]?[0-9]+') THEN TRY_CAST(s_can AS INTEGER) END AS cancelled,
     cancel_code,
+    CASE WHEN regexp_full_match(s_dc, '[+-]?[0-9]+') THEN TRY_CAST(s_dc AS INTEGER) END AS d_carrier,
+    CASE WHEN regexp_full_match(s_dw, '[+-]?[0-9]+') THEN TRY_CAST(s_dw AS INTEGER) END AS d_weather,
+    CASE WHEN regexp_full_match(s_dn, '[+-]?[0-9]+') THEN TRY_CAST(s_dn AS INTEGER) END AS d_nas,
+    CASE WHEN regexp_full_match(s_ds, '[+-]?[0-9]+') THEN TRY_CAST(s_ds AS INTEGER) END AS d_security,
+    CASE WHEN regexp_full_match(s_dl, '[+-]?[0-9]+') THEN TRY_CAST(s_dl AS INTEGER) END AS d_late_aircraft,
     CASE WHEN regexp_full_match(s_yr, '[+-]?[0-9]+') AND regexp_full_match(s_mo, '[+-]?[0-9]+')
           AND TRY_CAST(s_yr AS INTEGER) BETWEEN 1 AND 9999 AND TRY_CAST(s_mo AS INTEGER) BETWEEN 1 AND 12
          THEN make_date(TRY_CAST(s_yr AS INTEGER), TRY_CAST(s_mo AS INTEGER), 1) END AS flight_month
@@ -264,3 +281,15 @@ SELECT carrier, cancel_code, count(*) AS n FROM flights WHERE cancelled = 1 GROU
 
 TOP_CANCEL_REASON_SQL = PARSED_FLIGHTS_SQL + """
 SELECT cancel_code, n FROM counts ORDER BY n DESC, cancel_code LIMIT 1"""
+
+ROUTE_ON_TIME_RATE_SQL = PARSED_FLIGHTS_SQL + """
+SELECT origin, dest, count(*) AS flights, avg(CASE WHEN arr_delay <= 5 THEN 1 ELSE 0 END) AS on_time_rate
+FROM flights WHERE arr_delay IS NOT NULL GROUP BY origin, dest"""
+
+CARRIER_DELAY_CAUSE_MINUTES_SQL = PARSED_FLIGHTS_SQL + """
+SELECT carrier, count(*) AS flights, sum(d_carrier)::BIGINT AS d_carrier, sum(d_weather)::BIGINT AS d_weather,
+       sum(d_nas)::BIGINT AS d_nas, sum(d_security)::BIGINT AS d_security,
+       sum(d_late_aircraft)::BIGINT AS d_late_aircraft
+FROM flights
+WHERE coalesce(d_carrier, d_weather, d_nas, d_security, d_late_aircraft) IS NOT NULL
+GROUP BY carrier"""

@@ -1,6 +1,12 @@
 """Readers: landed line tables, raw text files, flights and key-value result files."""
 
-from linecraft.sources.flights import FLIGHT_COLUMNS, flight_data_lines, flight_row_rejects, parse_flights
+from linecraft.sources.flights import (
+    FLIGHT_COLUMNS,
+    flight_data_lines,
+    flight_row_rejects,
+    parse_delay_causes,
+    parse_flights,
+)
 from linecraft.sources.key_values import read_key_values
 from linecraft.sources.landed import (
     LINE_SCHEMA,
@@ -13,6 +19,6 @@ from linecraft.sources.landed import (
 )
 
 __all__ = [
-    "FLIGHT_COLUMNS", "LINE_SCHEMA", "landed_before", "flight_data_lines", "flight_row_rejects", "parse_flights",
+    "FLIGHT_COLUMNS", "LINE_SCHEMA", "parse_delay_causes", "landed_before", "flight_data_lines", "flight_row_rejects", "parse_flights",
     "read_key_values", "read_landed_lines", "read_lines_table", "read_table", "read_text_files", "spread",
 ]

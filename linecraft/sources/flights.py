@@ -25,6 +25,8 @@ YEAR, MONTH = 0, 1
 CARRIER, ARR_DELAY, ORIGIN, DEST = 8, 14, 16, 17
 TAXI_IN, TAXI_OUT, CANCELLED, CANCEL_CODE = 19, 20, 21, 22
 FIELD_COUNT = 29
+# Minutes of delay by cause: carrier, weather, national air system, security, late aircraft.
+DELAY_CAUSES = {"d_carrier": 24, "d_weather": 25, "d_nas": 26, "d_security": 27, "d_late_aircraft": 28}
 # Files with a blank first line are broadcast to the line scan up to this many.
 MAX_BROADCAST_FILES = 1_000_000
 
@@ -99,3 +101,14 @@ def flight_row_rejects(lines: DataFrame) -> DataFrame:
               .when(parse_int(_text(CANCELLED)).isNull(), F.lit("bad_flag")))
     return (data.select("file_name", "byte_offset", reason.alias("reason"), "line")
             .where(F.col("reason").isNotNull()))
+
+
+def parse_delay_causes(lines: DataFrame) -> DataFrame:
+    """``(file_name, byte_offset, carrier, d_carrier, d_weather, d_nas, d_security, d_late_aircraft)``.
+
+    One row per data line; each cause is INT minutes by the same strict rule
+    as the other integer fields, null when missing ('NA') or unreadable.
+    """
+    data = _with_fields(flight_data_lines(lines))
+    return data.select("file_name", "byte_offset", _text(CARRIER).alias("carrier"),
+                       *[parse_int(_text(i)).alias(name) for name, i in DELAY_CAUSES.items()])
