@@ -131,8 +131,9 @@ def test_delay_causes_and_routes(spark):
     from linecraft.sources import parse_delay_causes
     row = flight("AA", "40", "JFK", "LAX", "5", "5", "0", "").split(",")
     row[24:29] = ["10", "NA", "20", "0", "10"]
-    plain = flight("AA", "1", "JFK", "LAX", "5", "5", "0", "")
-    lines = landed(spark, {"f.csv": [HEADER, ",".join(row), plain]})
+    plain = flight("AA", "1", "JFK", "LAX", "5", "5", "0", "").split(",")
+    plain[24:29] = ["NA"] * 5
+    lines = landed(spark, {"f.csv": [HEADER, ",".join(row), ",".join(plain)]})
     got = [tuple(r) for r in ops.carrier_delay_cause_minutes(parse_delay_causes(lines)).collect()]
     assert got == [("AA", 1, 10, None, 20, 0, 10)]
     routes = [tuple(r) for r in ops.route_on_time_rate(parse_flights(lines)).collect()]
