@@ -6,8 +6,9 @@ from linecraft.sources.flights import (
     flight_row_rejects,
     parse_delay_causes,
     parse_flights,
+    read_flights,
 )
-from linecraft.sources.key_values import read_key_values
+from linecraft.sources.key_values import read_key_value_files, read_key_values
 from linecraft.sources.landed import (
     LINE_SCHEMA,
     landed_before,
@@ -19,6 +20,6 @@ from linecraft.sources.landed import (
 )
 
 __all__ = [
-    "FLIGHT_COLUMNS", "LINE_SCHEMA", "parse_delay_causes", "landed_before", "flight_data_lines", "flight_row_rejects", "parse_flights",
+    "FLIGHT_COLUMNS", "LINE_SCHEMA", "parse_delay_causes", "read_flights", "read_key_value_files", "landed_before", "flight_data_lines", "flight_row_rejects", "parse_flights",
     "read_key_values", "read_landed_lines", "read_lines_table", "read_table", "read_text_files", "spread",
 ]

@@ -112,3 +112,14 @@ def parse_delay_causes(lines: DataFrame) -> DataFrame:
     data = _with_fields(flight_data_lines(lines))
     return data.select("file_name", "byte_offset", _text(CARRIER).alias("carrier"),
                        *[parse_int(_text(i)).alias(name) for name, i in DELAY_CAUSES.items()])
+
+
+def read_flights(spark, *paths: str, raw_text: bool = False) -> DataFrame:
+    """The typed flight table of one or more inputs read as one.
+
+    Inputs are landed line tables, or with ``raw_text`` the CSV files
+    themselves (each file's lines numbered by byte offset).
+    """
+    from linecraft.sources.landed import read_landed_lines, read_text_files
+    lines = read_text_files(spark, *paths) if raw_text else read_landed_lines(spark, *paths)
+    return parse_flights(lines)

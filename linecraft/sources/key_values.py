@@ -27,3 +27,9 @@ def read_key_values(lines: DataFrame, value_type: str = "double") -> DataFrame:
             .where(F.col("value").isNotNull())
             .withColumn("value", F.col("value").cast(value_type))
             .select("file_name", "byte_offset", "key", "value", "value_text"))
+
+
+def read_key_value_files(spark, *paths: str, value_type: str = "double") -> DataFrame:
+    """``key<TAB>value`` text files (or folders of part files) as typed rows."""
+    from linecraft.sources.landed import read_text_files
+    return read_key_values(read_text_files(spark, *paths), value_type)

@@ -105,3 +105,16 @@ def test_spread_keeps_rows(spark, scratch):
     lines = read_landed_lines(spark, src)
     assert spread(lines).count() == 50
     assert spread(lines).select(F.sum("byte_offset")).first()[0] == sum(range(0, 100, 2))
+
+
+def test_path_readers(spark, scratch):
+    from linecraft.sources import read_flights, read_key_value_files
+    csv = os.path.join(scratch, "ontime.csv")
+    with open(csv, "w", encoding="utf-8") as fh:
+        fh.write("\n" + HEADER + "\n" + "\n".join(flight(*r) for r in ROWS) + "\n")
+    assert read_flights(spark, csv, raw_text=True).count() == len(ROWS)
+    out = os.path.join(scratch, "counts")
+    counts = spark.createDataFrame([("A", 3), ("", 1)], "key string, value bigint")
+    write_key_values(counts, out, "key", "value")
+    got = read_key_value_files(spark, out, value_type="bigint")
+    assert sorted((r.key, r.value) for r in got.collect()) == [("", 1), ("A", 3)]
