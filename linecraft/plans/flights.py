@@ -16,6 +16,7 @@ from linecraft.operators import flights as ops
 from linecraft.operators.ranking import double_text, report_lines
 from linecraft.sinks import write_key_values, write_report, write_table
 from linecraft.sources import flight_row_rejects as _rejects
+from linecraft.sources import file_landing_lag as _landing_lag
 from linecraft.sources import parse_delay_causes, parse_flights, read_landed_lines, read_lines_table
 
 CARRIER_HEADINGS = ("The highest probability for being on schedule:",
@@ -101,6 +102,11 @@ def carrier_delay_cause_minutes(spark: SparkSession, tables: str) -> DataFrame:
     return ops.carrier_delay_cause_minutes(parse_delay_causes(read_lines_table(spark, tables, "flight_lines")))
 
 
+def flight_file_landing_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """How late each flight file landed after the month it covers."""
+    return _landing_lag(read_lines_table(spark, tables, "flight_lines"))
+
+
 # Reports ---------------------------------------------------------------------
 
 def carrier_report(rates: DataFrame, k: int = 3) -> DataFrame:
@@ -177,15 +183,15 @@ def run_cancel_job(spark: SparkSession, inputs: Sequence[str], out: str) -> None
 
 PARSED_FLIGHTS_SQL = r"""
 WITH nb AS (
-  SELECT file_name, byte_offset, line FROM flight_lines
+  SELECT file_name, byte_offset, line, landed_at FROM flight_lines
   WHERE NOT regexp_full_match(line, '[ \t]*')
 ), hdr AS (
   SELECT file_name, min(byte_offset) AS h FROM nb GROUP BY file_name
 ), d AS (
-  SELECT nb.file_name, nb.byte_offset, nb.line, string_split(nb.line, ',') AS f
+  SELECT nb.file_name, nb.byte_offset, nb.line, nb.landed_at, string_split(nb.line, ',') AS f
   FROM nb JOIN hdr ON nb.file_name = hdr.file_name WHERE nb.byte_offset > hdr.h
 ), t AS (
-  SELECT file_name, byte_offset, line, len(f) AS nf,
+  SELECT file_name, byte_offset, line, landed_at, len(f) AS nf,
     coalesce(f[1], '') AS s_yr, coalesce(f[2], '') AS s_mo,
     coalesce(f[9], '') AS carrier, coalesce(f[15], '') AS s_arr,
     coalesce(f[17], '') AS origin, coalesce(f[18], '') AS dest,
@@ -195,7 +201,7 @@ WITH nb AS (
     coalesce(f[28], '') AS s_ds, coalesce(f[29], '') AS s_dl
   FROM d
 ), flights AS (
-  SELECT file_name, byte_offset, line, nf, carrier, origin, dest,
+  SELECT file_name, byte_offset, line, landed_at, nf, carrier, origin, dest,
     CASE WHEN regexp_full_match(s_arr, '[+-]?[0-9]+') THEN TRY_CAST(s_arr AS INTEGER) END AS arr_delay,
     CASE WHEN regexp_full_match(s_tin, '[+-]?[0-9]+') THEN TRY_CAST(s_tin AS INTEGER) END AS taxi_in,
     CASE WHEN regexp_full_match(s_tout, '[+-]?[0-9]+') THEN TRY_CAST(s_tout AS INTEGER) END AS taxi_out,
@@ -293,3 +299,17 @@ SELECT carrier, count(*) AS flights, sum(d_carrier)::BIGINT AS d_carrier, sum(d_
 FROM flights
 WHERE coalesce(d_carrier, d_weather, d_nas, d_security, d_late_aircraft) IS NOT NULL
 GROUP BY carrier"""
+
+FLIGHT_FILE_LANDING_LAG_SQL = PARSED_FLIGHTS_SQL + """
+SELECT file_name, covered_month, min(landed_at) AS landed_at,
+       CAST(date_diff('day', last_day(covered_month), CAST(min(landed_at) AS DATE)) AS INTEGER) AS lag_days,
+       count(*) AS data_lines, count(CASE WHEN flight_month < covered_month THEN 1 END) AS earlier_rows
+FROM (SELECT *,
+        CASE WHEN regexp_full_match(coalesce(string_split(file_name, '/')[2], ''), '[+-]?[0-9]+')
+              AND regexp_full_match(coalesce(string_split(file_name, '/')[3], ''), '[+-]?[0-9]+')
+              AND TRY_CAST(string_split(file_name, '/')[2] AS INTEGER) BETWEEN 1 AND 9999
+              AND TRY_CAST(string_split(file_name, '/')[3] AS INTEGER) BETWEEN 1 AND 12
+             THEN make_date(TRY_CAST(string_split(file_name, '/')[2] AS INTEGER),
+                            TRY_CAST(string_split(file_name, '/')[3] AS INTEGER), 1) END AS covered_month
+      FROM flights)
+GROUP BY file_name, covered_month"""

@@ -2,6 +2,7 @@
 
 from linecraft.sources.flights import (
     FLIGHT_COLUMNS,
+    file_landing_lag,
     flight_data_lines,
     flight_row_rejects,
     parse_delay_causes,
@@ -20,6 +21,6 @@ from linecraft.sources.landed import (
 )
 
 __all__ = [
-    "FLIGHT_COLUMNS", "LINE_SCHEMA", "parse_delay_causes", "read_flights", "read_key_value_files", "landed_before", "flight_data_lines", "flight_row_rejects", "parse_flights",
+    "FLIGHT_COLUMNS", "file_landing_lag", "LINE_SCHEMA", "parse_delay_causes", "read_flights", "read_key_value_files", "landed_before", "flight_data_lines", "flight_row_rejects", "parse_flights",
     "read_key_values", "read_landed_lines", "read_lines_table", "read_table", "read_text_files", "spread",
 ]

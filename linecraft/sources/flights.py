@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecraft.functions import is_blank, parse_int
+from linecraft.functions import is_blank, parse_int, path_segment
 
 # Field positions (0-based) in the 29-column on-time layout.
 YEAR, MONTH = 0, 1
@@ -123,3 +123,25 @@ def read_flights(spark, *paths: str, raw_text: bool = False) -> DataFrame:
     from linecraft.sources.landed import read_landed_lines, read_text_files
     lines = read_text_files(spark, *paths) if raw_text else read_landed_lines(spark, *paths)
     return parse_flights(lines)
+
+
+def file_landing_lag(lines: DataFrame) -> DataFrame:
+    """Per landed flight file: the month it covers, when it landed, and how late.
+
+    ``(file_name, covered_month, landed_at, lag_days, data_lines, earlier_rows)``.
+    The covered month comes from the path ``ontime/YYYY/MM/...`` (null when the
+    path does not say); ``lag_days`` counts days from that month's last day to
+    the landing date; ``earlier_rows`` are data lines dated before it.  One
+    two-phase aggregation by file.
+    """
+    year, month = parse_int(path_segment("file_name", 1)), parse_int(path_segment("file_name", 2))
+    covered = F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    data = _with_fields(flight_data_lines(lines))
+    per_line = data.select("file_name", "landed_at", covered.alias("covered_month"),
+                           _flight_month().alias("flight_month"))
+    per_file = (per_line.groupBy("file_name", "covered_month")
+                .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("data_lines"),
+                     F.count(F.when(F.col("flight_month") < F.col("covered_month"), 1)).alias("earlier_rows")))
+    lag = F.datediff(F.to_date("landed_at"), F.last_day("covered_month"))
+    return per_file.select("file_name", "covered_month", "landed_at", lag.alias("lag_days"),
+                           "data_lines", "earlier_rows")
