@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 
 from linecraft.functions import ascii_words
 from linecraft.operators.text import best_neighbor
+from linecraft.session import bounded_broadcast
 
 LINE_ID = ("file_name", "byte_offset")
 TOP_K = 100
@@ -170,16 +171,10 @@ def candidate_words(le: DataFrame, k: int) -> DataFrame:
     return bounds.where(F.col("upper") >= tau).select("word", "total")
 
 
-def _size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else as is."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _candidate_counts(lines: DataFrame, k: int) -> DataFrame:
     """``(word, neighbor, n, total)`` for the candidate words only."""
     le = line_entries(lines)
-    cands = _size_checked_broadcast(candidate_words(le, k), MAX_BROADCAST_WORDS)
+    cands, _ = bounded_broadcast(candidate_words(le, k), MAX_BROADCAST_WORDS)
     rows = (le.select(F.explode("e").alias("a"), "e")
             .join(cands.select(F.col("word").alias("_w")), F.col("a.word") == F.col("_w"), "left_semi"))
     return _expand(rows).join(cands, "word")

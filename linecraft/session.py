@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(app_name: str = "linecraft", master: str | None = None,
@@ -41,3 +42,18 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def fresh_folder(root: str, prefix: str) -> str:
     """A new, unique folder name under ``root`` (not created)."""
     return os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:12]}")
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """``(df, True)`` hinted for broadcast when it has at most ``max_rows`` rows, else ``(df, False)``.
+
+    The row count is checked before any broadcast, so a side that grows with
+    the data falls back to a shuffle join instead of overwhelming executors.
+    When the session has a checkpoint folder (``spark.checkpoint.dir``), the
+    side is checkpointed there first: counting and joining then read the
+    stored rows instead of recomputing them, and the lineage is cut.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        df = df.checkpoint(eager=True)
+    n = df.limit(max_rows + 1).count()
+    return (F.broadcast(df), True) if n <= max_rows else (df, False)

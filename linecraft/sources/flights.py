@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecraft.functions import is_blank, parse_int, path_segment
+from linecraft.session import bounded_broadcast
 
 # Field positions (0-based) in the 29-column on-time layout.
 YEAR, MONTH = 0, 1
@@ -48,14 +49,16 @@ def flight_data_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST
     beyond that, the same joins run as shuffle joins.
     """
     blank = is_blank(F.col("line"))
-    late_files = lines.where((F.col("byte_offset") == 0) & blank).select("file_name")
-    small = late_files.limit(max_broadcast_files + 1).count() <= max_broadcast_files
-    hint = F.broadcast if small else (lambda df: df)
+    late_files, small = bounded_broadcast(
+        lines.where((F.col("byte_offset") == 0) & blank).select("file_name"), max_broadcast_files)
     nonblank = lines.where(~blank)
-    late_headers = (nonblank.join(hint(late_files), "file_name", "left_semi")
+    late_headers = (nonblank.join(late_files, "file_name", "left_semi")
                     .groupBy("file_name").agg(F.min("byte_offset").alias("byte_offset")))
+    # At most one header per late file, so the same bound holds here.
+    if small:
+        late_headers = F.broadcast(late_headers)
     return (nonblank.where(F.col("byte_offset") > 0)
-            .join(hint(late_headers), ["file_name", "byte_offset"], "left_anti"))
+            .join(late_headers, ["file_name", "byte_offset"], "left_anti"))
 
 
 def _with_fields(data: DataFrame) -> DataFrame:
