@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linecraft.operators import scores as ops
 from linecraft.sources import read_key_values as _read_kv
