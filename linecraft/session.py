@@ -44,8 +44,10 @@ def fresh_folder(root: str, prefix: str) -> str:
     return os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """``(df, True)`` hinted for broadcast when it has at most ``max_rows`` rows, else ``(df, False)``.
+def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
+    """``(df, n)``: ``df`` hinted for broadcast when its row count ``n`` is at most ``max_rows``.
+
+    Beyond the bound ``df`` comes back unhinted and ``n`` is ``max_rows + 1``.
 
     The row count is checked before any broadcast, so a side that grows with
     the data falls back to a shuffle join instead of overwhelming executors.
@@ -56,4 +58,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     if df.sparkSession.sparkContext.getCheckpointDir():
         df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
-    return (F.broadcast(df), True) if n <= max_rows else (df, False)
+    return (F.broadcast(df), n) if n <= max_rows else (df, n)

@@ -49,13 +49,15 @@ def flight_data_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST
     beyond that, the same joins run as shuffle joins.
     """
     blank = is_blank(F.col("line"))
-    late_files, small = bounded_broadcast(
+    late_files, n_late = bounded_broadcast(
         lines.where((F.col("byte_offset") == 0) & blank).select("file_name"), max_broadcast_files)
     nonblank = lines.where(~blank)
+    if n_late == 0:
+        return nonblank.where(F.col("byte_offset") > 0)
     late_headers = (nonblank.join(late_files, "file_name", "left_semi")
                     .groupBy("file_name").agg(F.min("byte_offset").alias("byte_offset")))
     # At most one header per late file, so the same bound holds here.
-    if small:
+    if n_late <= max_broadcast_files:
         late_headers = F.broadcast(late_headers)
     return (nonblank.where(F.col("byte_offset") > 0)
             .join(late_headers, ["file_name", "byte_offset"], "left_anti"))
