@@ -79,3 +79,24 @@ def latest(spark: SparkSession, state: str, part: str, schema: str) -> DataFrame
     if not done:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(run_path(state, done[-1].run_id, part))
+
+
+def mark_base(spark: SparkSession, state: str, run_id: str, seq: int) -> bool:
+    """Publish a compacted base holding every version up to ``seq``."""
+    fs, p = _fs(spark, f"{state}/bases")
+    fs.mkdirs(p)
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{state}/bases/{seq:010d}_{run_id}")
+    return bool(fs.createNewFile(marker))
+
+
+def latest_base(spark: SparkSession, state: str) -> Commit | None:
+    """The newest published base, if any."""
+    fs, p = _fs(spark, f"{state}/bases")
+    if not fs.exists(p):
+        return None
+    found = []
+    for status in fs.listStatus(p):
+        seq, _, run_id = status.getPath().getName().partition("_")
+        if seq.isdigit() and run_id:
+            found.append(Commit(int(seq), run_id))
+    return max(found, key=lambda c: c.seq) if found else None

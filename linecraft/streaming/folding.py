@@ -68,35 +68,62 @@ def fold_stream(stream: DataFrame, state: str, checkpoint: str,
     return writer.start()
 
 
-def publish_stream(result: DataFrame, state: str, checkpoint: str,
-                   finish: Callable[[DataFrame], DataFrame] | None = None,
-                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start a streaming aggregation in complete mode and publish each trigger's result.
-
-    The running state lives in Spark's state store under ``checkpoint``.
-    Every trigger hands the whole aggregate to ``finish`` (a top-k, say) and
-    publishes the outcome as version ``batch_id + 1``; a replayed batch finds
-    its version published and is skipped.
+def publish_updates(result: DataFrame, keys: list[str], state: str, checkpoint: str, compact_every: int = 20,
+                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start a streaming aggregation (grouped by ``keys``) in update mode and publish changed rows.
+
+    The running aggregate lives in Spark's state store under ``checkpoint``.
+    Each trigger writes only the groups whose value changed, as version
+    ``batch_id + 1``; a replayed batch finds its version published and is
+    skipped.  Every ``compact_every`` versions the latest value of every
+    group is written as a base, so readers never merge more than that many
+    deltas.  Read with ``latest_values``.
     """
     spark = result.sparkSession
+    schema = result.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seq = batch_id + 1
         if any(c.seq == seq for c in log.commits(spark, state)):
             return
         run_id = log.new_run_id()
-        out = finish(batch) if finish else batch
-        out.write.mode("errorifexists").parquet(log.run_path(state, run_id, "data"))
+        batch.write.mode("errorifexists").parquet(log.run_path(state, run_id, "data"))
         if not log.commit(spark, state, run_id, seq):
             raise RuntimeError(f"version {seq} was published by another writer")
+        if seq % compact_every == 0:
+            base_id = log.new_run_id()
+            latest_values(spark, state, keys, schema).write.mode("errorifexists").parquet(
+                log.run_path(state, base_id, "base"))
+            log.mark_base(spark, state, base_id, seq)
 
-    writer = (result.writeStream.outputMode("complete").foreachBatch(handle)
+    writer = (result.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
 
 
+def latest_values(spark: SparkSession, state: str, keys: list[str], schema) -> DataFrame:
+    """Each group's latest published value: the newest base plus the deltas after it."""
+    base = log.latest_base(spark, state)
+    parts = []
+    if base is not None:
+        parts.append(spark.read.schema(schema).parquet(log.run_path(state, base.run_id, "base"))
+                     .withColumn("_seq", F.lit(base.seq)))
+    for c in log.commits(spark, state):
+        if base is None or c.seq > base.seq:
+            parts.append(spark.read.schema(schema).parquet(log.run_path(state, c.run_id, "data"))
+                         .withColumn("_seq", F.lit(c.seq)))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = union.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_seq")).alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+
+
 def current(spark: SparkSession, state: str, state_schema: str) -> DataFrame:
     """The latest published running aggregate."""
     return log.latest(spark, state, "data", state_schema)

@@ -1,42 +1,42 @@
 """Streaming corpus results: word counts and the top cleaned bigrams.
 
-Both are Spark streaming aggregations: the counts live in the state store
-of the query's checkpoint, so a restarted query resumes from them, and the
-file source's offset log makes every landed file count once.  Each trigger
-publishes the current result (see ``publish_stream``).  For the top bigrams
-the state is the full table of cleaned pair counts and the top 100 is
-recomputed from it on every trigger, so words crossing the support threshold
-and pairs entering or leaving the top are handled exactly, whatever order
-files land in.
+Both are Spark streaming aggregations in update mode: the counts live in the
+state store of the query's checkpoint, so a restarted query resumes from
+them, and the file source's offset log makes every landed file count once.
+Each trigger publishes only the counts that changed (see
+``publish_updates``), so a trigger's cost follows the newly landed files,
+not the vocabulary.  The top bigrams are derived on reading from the latest
+cleaned pair counts, so words crossing the support threshold and pairs
+entering or leaving the top are handled exactly, whatever order files land in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from linecraft.operators import text as ops
-from linecraft.streaming.folding import current, publish_stream
+from linecraft.streaming.folding import latest_values, publish_updates
 
-WORD_STATE = "word string, n bigint"
-TOP_STATE = "rank int, label string, pct double"
+WORD_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
+BIGRAM_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("neighbor", T.StringType()),
+                              T.StructField("n", T.LongType())])
 
 
 def word_count_stream(stream: DataFrame, state: str, checkpoint: str, **trigger) -> StreamingQuery:
-    return publish_stream(ops.word_count(stream), state, checkpoint, **trigger)
+    return publish_updates(ops.word_count(stream), ["word"], state, checkpoint, **trigger)
 
 
 def word_counts(spark: SparkSession, state: str) -> DataFrame:
-    return current(spark, state, WORD_STATE)
+    return latest_values(spark, state, ["word"], WORD_SCHEMA)
 
 
-def top_bigrams_stream(stream: DataFrame, state: str, checkpoint: str, k: int = ops.TOP_K,
-                       min_total: int = ops.SUPPORT_MIN_TOTAL, **trigger) -> StreamingQuery:
-    def top(counts: DataFrame) -> DataFrame:
-        return ops.top_percent_labels(ops.supported_percent(counts, min_total), k)
-    return publish_stream(ops.clean_bigram_counts(stream), state, checkpoint, finish=top, **trigger)
+def top_bigrams_stream(stream: DataFrame, state: str, checkpoint: str, **trigger) -> StreamingQuery:
+    return publish_updates(ops.clean_bigram_counts(stream), ["word", "neighbor"], state, checkpoint, **trigger)
 
 
-def top_bigrams(spark: SparkSession, state: str) -> DataFrame:
-    return current(spark, state, TOP_STATE).select("rank", "label", "pct")
-
+def top_bigrams(spark: SparkSession, state: str, k: int = ops.TOP_K,
+                min_total: int = ops.SUPPORT_MIN_TOTAL) -> DataFrame:
+    counts = latest_values(spark, state, ["word", "neighbor"], BIGRAM_SCHEMA)
+    return ops.top_percent_labels(ops.supported_percent(counts, min_total), k)

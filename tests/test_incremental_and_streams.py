@@ -76,10 +76,18 @@ def test_streams_survive_a_failed_batch(spark, scratch):
     assert got == sorted(tuple(r) for r in fops.cancel_reason_counts(parse_flights(lines)).collect())
 
 
-def test_word_count_stream(spark, scratch):
+def test_word_count_stream_with_compaction(spark, scratch):
     lines = corpus_files(spark)
     src, state, ckpt = (os.path.join(scratch, p) for p in ("in", "state", "ckpt"))
-    lines.repartition(3, "file_name").write.parquet(src)
-    st.word_count_stream(landed_lines_stream(spark, src, 1), state, ckpt).awaitTermination()
+    for name in sorted(r.file_name for r in lines.select("file_name").distinct().collect()):
+        lines.where(lines.file_name == name).coalesce(1).write.mode("append").parquet(src)
+    st.word_count_stream(landed_lines_stream(spark, src, 1), state, ckpt, compact_every=2).awaitTermination()
+    assert commits.latest_base(spark, state) is not None
     got = sorted(tuple(r) for r in st.word_counts(spark, state).collect())
     assert got == sorted(tuple(r) for r in tops.word_count(lines).collect())
+    # One more file after a restart: only its words change, and the total still matches.
+    extra = landed(spark, {"corpus/wiki/b/late.txt": ["the end"]}, {"corpus/wiki/b/late.txt": T0})
+    extra.write.mode("append").parquet(src)
+    st.word_count_stream(landed_lines_stream(spark, src, 1), state, ckpt, compact_every=2).awaitTermination()
+    got = sorted(tuple(r) for r in st.word_counts(spark, state).collect())
+    assert got == sorted(tuple(r) for r in tops.word_count(lines.unionByName(extra)).collect())
