@@ -7,9 +7,11 @@ commits it together with the list of files it took (see
 so stopping a run at any point and running again never loses or doubles a
 file.
 
-* Word counts and stripes are stored as snapshots: each run merges its
-  counts into the previous snapshot (an upsert by word) and writes the next
-  one.  The merge is a two-phase aggregation keyed by word (and neighbor).
+* Word counts and stripes are upserted: each run writes only the keys its
+  new files touch, with their new totals (old total joined to the new
+  counts), and readers take each key's latest value.  Every
+  ``COMPACT_EVERY`` runs a compacted base of all keys is written, so reads
+  merge a bounded number of versions.
 * The typed flight table is append-only: each run adds the rows of its new
   files, and the table is the union of the committed runs.
 """
@@ -23,6 +25,7 @@ from linecraft.operators import cooccurrence as co
 from linecraft.operators import text as tx
 from linecraft.sinks import commits as log
 from linecraft.sources import flight_row_rejects, landed_before, parse_flights
+from linecraft.streaming.folding import latest_values
 
 FILES_SCHEMA = "file_name string"
 WORD_COUNT_SCHEMA = "word string, n bigint"
@@ -31,6 +34,7 @@ FLIGHT_SCHEMA = ("file_name string, byte_offset bigint, carrier string, origin s
                  "arr_delay int, taxi_in int, taxi_out int, cancelled int, cancel_code string, "
                  "flight_month date")
 REJECT_SCHEMA = "file_name string, byte_offset bigint, reason string, line string"
+COMPACT_EVERY = 10
 
 
 def loaded_files(spark: SparkSession, state: str) -> DataFrame:
@@ -67,9 +71,25 @@ def _finish(spark: SparkSession, state: str, run_id: str, seq: int) -> bool:
     return True
 
 
+def _upsert(spark: SparkSession, state: str, run_id: str, seq: int, delta: DataFrame,
+            keys: list[str], schema: str) -> bool:
+    """Write the new totals of the keys in ``delta``, publish, and compact now and then."""
+    current = latest_values(spark, state, keys, spark.createDataFrame([], schema).schema)
+    changed = (delta.alias("d").join(current.alias("c"), keys, "left")
+               .select(*keys, (F.coalesce(F.col("c.n"), F.lit(0)) + F.col("d.n")).alias("n")))
+    changed.write.mode("errorifexists").parquet(log.run_path(state, run_id, "data"))
+    _finish(spark, state, run_id, seq)
+    if seq % COMPACT_EVERY == 0:
+        base_id = log.new_run_id()
+        latest_values(spark, state, keys, spark.createDataFrame([], schema).schema).write.mode(
+            "errorifexists").parquet(log.run_path(state, base_id, "base"))
+        log.mark_base(spark, state, base_id, seq)
+    return True
+
+
 def word_counts_table(spark: SparkSession, state: str) -> DataFrame:
     """The stored word counts ``(word, n)``."""
-    return log.latest(spark, state, "data", WORD_COUNT_SCHEMA)
+    return latest_values(spark, state, ["word"], spark.createDataFrame([], WORD_COUNT_SCHEMA).schema)
 
 
 def update_word_counts(spark: SparkSession, lines: DataFrame, state: str,
@@ -79,15 +99,13 @@ def update_word_counts(spark: SparkSession, lines: DataFrame, state: str,
     if begun is None:
         return False
     new, run_id, seq = begun
-    merged = (word_counts_table(spark, state).unionByName(tx.word_count(new))
-              .groupBy("word").agg(F.sum("n").alias("n")))
-    merged.write.mode("errorifexists").parquet(log.run_path(state, run_id, "data"))
-    return _finish(spark, state, run_id, seq)
+    return _upsert(spark, state, run_id, seq, tx.word_count(new), ["word"], WORD_COUNT_SCHEMA)
 
 
 def stripe_entries_table(spark: SparkSession, state: str) -> DataFrame:
     """The stored co-occurrence counts in long form ``(word, neighbor, n)``."""
-    return log.latest(spark, state, "data", STRIPE_ENTRY_SCHEMA)
+    return latest_values(spark, state, ["word", "neighbor"],
+                         spark.createDataFrame([], STRIPE_ENTRY_SCHEMA).schema)
 
 
 def stripes_table(spark: SparkSession, state: str) -> DataFrame:
@@ -107,10 +125,8 @@ def update_stripes(spark: SparkSession, lines: DataFrame, state: str,
     if begun is None:
         return False
     new, run_id, seq = begun
-    merged = (stripe_entries_table(spark, state).unionByName(co.cooccurrence_counts(new))
-              .groupBy("word", "neighbor").agg(F.sum("n").alias("n")))
-    merged.write.mode("errorifexists").parquet(log.run_path(state, run_id, "data"))
-    return _finish(spark, state, run_id, seq)
+    return _upsert(spark, state, run_id, seq, co.cooccurrence_counts(new), ["word", "neighbor"],
+                   STRIPE_ENTRY_SCHEMA)
 
 
 def flight_table(spark: SparkSession, state: str) -> DataFrame:

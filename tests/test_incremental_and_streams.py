@@ -25,6 +25,7 @@ def corpus_files(spark):
     return landed(spark, files, times)
 
 
+@mock.patch.object(inc, "COMPACT_EVERY", 2)
 def test_word_counts_resume_after_a_stop(spark, scratch):
     lines = corpus_files(spark)
     state = os.path.join(scratch, "wc")
@@ -35,6 +36,7 @@ def test_word_counts_resume_after_a_stop(spark, scratch):
     assert inc.update_word_counts(spark, lines, state, "2006-02-01")
     assert inc.update_word_counts(spark, lines, state)
     assert not inc.update_word_counts(spark, lines, state)
+    assert commits.latest_base(spark, state) is not None
     got = sorted(tuple(r) for r in inc.word_counts_table(spark, state).collect())
     assert got == sorted(tuple(r) for r in tops.word_count(lines).collect())
 
