@@ -153,11 +153,13 @@ def top_bigrams(lines: DataFrame, k: int = TOP_K, min_total: int = SUPPORT_MIN_T
     return top_percent_labels(supported_bigram_percent(lines, min_total), k)
 
 
-def distinct_words_estimate(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
+def distinct_words_estimate(lines: DataFrame, rsd: float = 0.007) -> DataFrame:
     """``(source, tokens, distinct_est)`` per source plus a corpus row with null source.
 
     HyperLogLog++ sketches merge across tasks, so the distinct estimate never
-    gathers a vocabulary in one place; rsd 0.005 keeps the error far below 3%.
+    gathers a vocabulary in one place.  rsd 0.007 gives 2^15 registers, a
+    relative standard error of about 0.6%, so a 3% error is about five
+    standard deviations away; each halving of rsd quadruples the sketch.
     """
     toks = lines.select(source_of("file_name").alias("source"), F.explode(tokens("line")).alias("w"))
     return (toks.rollup("source")
