@@ -138,3 +138,42 @@ def test_delay_causes_and_routes(spark):
     assert got == [("AA", 1, 10, None, 20, 0, 10)]
     routes = [tuple(r) for r in ops.route_on_time_rate(parse_flights(lines)).collect()]
     assert routes == [("JFK", "LAX", 2, 0.5)]
+
+
+def _py_int(text):
+    import re
+    if re.fullmatch(r"[+-]?[0-9]+", text) and -2**31 <= int(text) < 2**31:
+        return int(text)
+    return None
+
+
+def test_parser_matches_plain_python(spark):
+    import datetime as dt
+    import random
+    rnd = random.Random(5)
+    values = ["0", "5", "-7", "+3", "007", " 5", "5.0", "", "NA", "−5", "99999999999", "2147483647", "b", "ZP (1)"]
+    files = {}
+    for f in range(4):
+        body = ["" if f == 3 else HEADER] + ([HEADER] if f == 3 else [])
+        for _ in range(60):
+            n = rnd.choice([29, 29, 29, 30, 12, 1, 0])
+            body.append(" " * rnd.randint(0, 2) if n == 0 else ",".join(rnd.choice(values) for _ in range(n)))
+        files[f"ontime/2004/0{f + 1}/x.csv"] = body
+    got = {(r.file_name, r.byte_offset): tuple(r)[2:] for r in parse_flights(landed(spark, files)).collect()}
+    expected = {}
+    for name, body in files.items():
+        offset, seen_header = 0, False
+        for line in body:
+            here, offset = offset, offset + len(line.encode()) + 1
+            if line.strip(" \t") == "":
+                continue
+            if not seen_header:
+                seen_header = True
+                continue
+            f = line.split(",")
+            t = (lambda i: f[i] if i < len(f) else "")
+            y, m = _py_int(t(0)), _py_int(t(1))
+            month = dt.date(y, m, 1) if y is not None and m is not None and 1 <= y <= 9999 and 1 <= m <= 12 else None
+            expected[(name, here)] = (t(8), t(16), t(17), _py_int(t(14)), _py_int(t(19)), _py_int(t(20)),
+                                      _py_int(t(21)), t(22), month)
+    assert got == expected
