@@ -36,7 +36,7 @@ MAX_BROADCAST_WORDS = 2_000_000
 
 
 def _entries(s: Column) -> Column:
-    """Array of ``struct(word, c)`` from a non-empty sorted word array.
+    """Array of ``struct(word, c)`` from a sorted word array (callers drop lines with no words).
 
     Linear in the line length: each run of equal words becomes one entry
     whose count is the distance from its start to the next run's start.  No
