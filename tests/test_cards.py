@@ -12,6 +12,7 @@ def test_missing_cards(spark):
 
 
 def test_rejects_and_odd_suits(spark):
+    # Made-up bad card tokens for the test.
     lines = landed(spark, {"decks/t/s.txt": ["S0 S14 SK S h5 ♠7 Joker H13.0 C-1 H00\tD01"]})
     rejects = [r.token for r in ops.card_token_rejects(lines).orderBy("pos").collect()]
     assert rejects == ["S0", "S14", "SK", "S", "Joker", "H13.0", "C-1", "H00"]

@@ -17,6 +17,7 @@ def flight(carrier, arr_delay, origin, dest, taxi_in, taxi_out, cancelled, code,
     return ",".join(f)
 
 
+# Made-up flights for the test; the odd spellings (" 5", "5.0", "PA (1)") are deliberate.
 ROWS = [
     ("AA", "5", "JFK", "LAX", "4", "20", "0", ""),
     ("AA", "6", "JFK", "ORD", "0", "30", "0", ""),
@@ -73,6 +74,7 @@ def test_rejects(spark):
 
 
 def test_odd_integers_and_months(spark):
+    # Made-up malformed fields for the test.
     lines = landed(spark, {"f.csv": [HEADER,
                                      flight("AA", "+7", "X", "Y", "1", "1", "0", "", "2005", "13"),
                                      flight("AA", "99999999999", "X", "Y", "1", "1", "0", "", "x", "1"),
@@ -151,6 +153,7 @@ def test_parser_matches_plain_python(spark):
     import datetime as dt
     import random
     rnd = random.Random(5)
+    # Made-up field values for the test, malformed ones included.
     values = ["0", "5", "-7", "+3", "007", " 5", "5.0", "", "NA", "−5", "99999999999", "2147483647", "b", "ZP (1)"]
     files = {}
     for f in range(4):

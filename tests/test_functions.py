@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linecraft.functions import ascii_words, clean_token, parse_int, tokens
 
 WORD = r"[\p{L}\p{M}\p{Nd}\p{Nl}\p{Pc}\u200C\u200D]"
+# Characters of made-up random test lines, separators and marks included.
 ALPHABET = list("abcXYZ09_ .,;:!?'\"()-$") + ["\t", "\u000b", "\f", " ", "　", " ", "\u0085",
                                              "é", "é", "ß", "Ω", "д", "٣", "Ⅻ", "‍", "😀", "\r"]
 

@@ -66,6 +66,7 @@ def test_report_sink_refuses_overwrite(spark, scratch):
 
 
 def score_lines(spark):
+    # Made-up result files for the test, with an empty key and an unreadable line.
     return landed(spark, {
         "results/carrier/run_1/part-r-00000": ["AA\t0.5", "BB\t0.75", "CC\t0.5", "DD\t0.9", "\t0.1", "bad"],
         "results/airport/run_2/part-r-00000": ["JFK\t34.0"],
