@@ -32,3 +32,10 @@ def test_global_top_k_is_bounded(spark, data_root, mod, name):
 def test_text_scans_read_only_the_line(spark, data_root):
     plan = physical(text.word_count(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_per_file_top_k_is_limited_before_the_shuffle(spark, data_root):
+    df = scores.score_file_extremes(spark, os.path.join(data_root, "sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = physical(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
