@@ -119,3 +119,41 @@ def test_path_readers(spark, scratch):
     write_key_values(counts, out, "key", "value")
     got = read_key_value_files(spark, out, value_type="bigint")
     assert sorted((r.key, r.value) for r in got.collect()) == [("", 1), ("A", 3)]
+
+
+def test_every_whole_job_writes_its_outputs(spark, scratch):
+    from linecraft.plans import cards as card_jobs
+    from linecraft.plans import cooccurrence as co_jobs
+    from linecraft.plans import flights as flight_jobs
+    from linecraft.plans import text as text_jobs
+    flights_in = os.path.join(scratch, "flights")
+    landed(spark, {"ontime/a.csv": [HEADER] + [flight(*r) for r in ROWS]}).write.parquet(flights_in)
+    corpus_in = os.path.join(scratch, "corpus_lines.parquet")
+    landed(spark, {"corpus/news/b/d.txt": ["the cat, a dog", "the cat sat", "the dog"]}).write.parquet(corpus_in)
+    decks_in = os.path.join(scratch, "decks")
+    landed(spark, {"decks/t/s.txt": ["S1 S2 H3 SK"]}).write.parquet(decks_in)
+
+    flight_jobs.run_taxi_job(spark, [flights_in], os.path.join(scratch, "taxi"))
+    assert _text_lines(os.path.join(scratch, "taxi", "means")) == ["JFK\t20.0", "LAX\t6.0", "ORD\t9.0"]
+    assert _text_lines(os.path.join(scratch, "taxi", "report"))[1] == "JFK\t20.0"
+    flight_jobs.load_flight_files(spark, [flights_in], os.path.join(scratch, "load"))
+    assert spark.read.parquet(os.path.join(scratch, "load", "flights")).count() == len(ROWS)
+
+    text_jobs.run_word_count_job(spark, [corpus_in], os.path.join(scratch, "wc"))
+    assert _text_lines(os.path.join(scratch, "wc")) == ["a\t1", "cat\t1", "cat,\t1", "dog\t2", "sat\t1", "the\t3"]
+    text_jobs.run_bigram_frequency_job(spark, [corpus_in], os.path.join(scratch, "rf"))
+    assert _text_lines(os.path.join(scratch, "rf"))[0] == "a\tdog\t1\t1\t1.0"
+    text_jobs.run_top_bigrams_job(spark, [corpus_in], os.path.join(scratch, "top"))
+    assert _text_lines(os.path.join(scratch, "top")) == []
+
+    co_jobs.run_pairs_job(spark, scratch, "corpus_lines.parquet", os.path.join(scratch, "pairs"), k=2)
+    co_jobs.run_stripes_job(spark, scratch, "corpus_lines.parquet", os.path.join(scratch, "stripes"), k=2)
+    assert _text_lines(os.path.join(scratch, "pairs")) == _text_lines(os.path.join(scratch, "stripes"))
+    assert len(_text_lines(os.path.join(scratch, "pairs"))) == 2
+
+    card_jobs.run_missing_cards_job(spark, [decks_in], os.path.join(scratch, "cards"))
+    missing = _text_lines(os.path.join(scratch, "cards", "missing"))
+    assert missing[:2] == ["H\t1", "H\t2"] and missing[-1] == "S\t13" and len(missing) == 23
+    assert spark.read.parquet(os.path.join(scratch, "cards", "rejects")).count() == 1
+    with pytest.raises(AnalysisException):
+        text_jobs.run_word_count_job(spark, [corpus_in], os.path.join(scratch, "wc"))
