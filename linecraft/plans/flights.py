@@ -112,24 +112,23 @@ def flight_file_landing_lag(spark: SparkSession, tables: str) -> DataFrame:
 def carrier_report(rates: DataFrame, k: int = 3) -> DataFrame:
     """The ranked carrier report: best k, then worst k, rates as decimal text."""
     ext = double_text(ops.carrier_on_time_extremes(rates, k), "on_time_rate")
-    return report_lines([(CARRIER_HEADINGS[0], ext.where(F.col("side") == "highest")),
-                         (CARRIER_HEADINGS[1], ext.where(F.col("side") == "lowest"))],
+    return report_lines(ext, [("highest", CARRIER_HEADINGS[0]), ("lowest", CARRIER_HEADINGS[1])],
                         "carrier", "value_text")
 
 
 def airport_report(means: DataFrame, k: int = 3) -> DataFrame:
     """The ranked taxi report: longest k, then shortest k means."""
     ext = double_text(ops.airport_taxi_extremes(means, k), "mean_taxi")
-    return report_lines([(AIRPORT_HEADINGS[0], ext.where(F.col("side") == "longest")),
-                         (AIRPORT_HEADINGS[1], ext.where(F.col("side") == "shortest"))],
+    return report_lines(ext, [("longest", AIRPORT_HEADINGS[0]), ("shortest", AIRPORT_HEADINGS[1])],
                         "airport", "value_text")
 
 
 def cancel_report(counts: DataFrame) -> DataFrame:
     """The cancellation report: heading, then the most common code and its count."""
     top = (ops.top_cancel_reason(counts)
-           .select("cancel_code", F.col("n").cast("string").alias("value_text"), F.lit(1).alias("rank")))
-    return report_lines([(CANCEL_HEADING, top)], "cancel_code", "value_text")
+           .select(F.lit("top").alias("side"), F.lit(1).alias("rank"), "cancel_code",
+                   F.col("n").cast("string").alias("value_text")))
+    return report_lines(top, [("top", CANCEL_HEADING)], "cancel_code", "value_text")
 
 
 def carrier_on_time_report(spark: SparkSession, tables: str) -> DataFrame:
