@@ -38,16 +38,14 @@ def extremes(df: DataFrame, score: str, key: str, k: int = 3,
 
 
 def grouped_extremes(df: DataFrame, group: str, score: str, key: str, k: int = 3,
-                     sides: tuple[str, str] = ("highest", "lowest")) -> DataFrame:
-    """``extremes`` within each group: ``(group, side, rank, key, score)``."""
-    out = []
-    for side, order in ((sides[0], F.desc(score)), (sides[1], F.asc(score))):
-        w = Window.partitionBy(group).orderBy(order, F.asc(key))
-        out.append(df.withColumn("rank", F.row_number().over(w))
-                   .where(F.col("rank") <= k)
-                   .select(group, F.lit(side).alias("side"), F.col("rank").cast("int").alias("rank"),
-                           key, score))
-    return out[0].unionByName(out[1])
+                     sides: tuple[str, str] = ("highest", "lowest"), carry: Sequence[str] = ()) -> DataFrame:
+    """``extremes`` within each group: ``(group, side, rank, key, score, *carry)``, in one pass."""
+    both = df.select(group, key, score, *carry, F.inline(F.array(
+        F.struct(F.lit(sides[0]).alias("side"), (-F.col(score)).alias("_order")),
+        F.struct(F.lit(sides[1]).alias("side"), F.col(score).alias("_order")))))
+    w = Window.partitionBy(group, "side").orderBy(F.asc("_order"), F.asc(key))
+    return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select(group, "side", F.col("rank").cast("int").alias("rank"), key, score, *carry))
 
 
 def arg_max(df: DataFrame, score: str, key: str) -> DataFrame:

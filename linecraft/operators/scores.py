@@ -58,16 +58,13 @@ def score_file_reports(lines: DataFrame, rows: DataFrame, k: int = 3) -> DataFra
         .otherwise(F.array(F.struct(F.lit(0).alias("section"), F.lit(REASON_HEADING).alias("line"))))))
     heads = heads.select("file_name", "section", F.lit(0).alias("rank"), "line")
     ranked = rows.where(kind_of().isin("carrier", "airport"))
-    side_rows = []
-    for section, order in ((1, F.desc("value")), (3, F.asc("value"))):
-        w = Window.partitionBy("file_name").orderBy(order, F.asc("key"))
-        side_rows.append(ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                         .select("file_name", F.lit(section).alias("section"), "rank",
-                                 F.concat("key", F.lit("\t"), "value_text").alias("line")))
+    sides = grouped_extremes(ranked, "file_name", "value", "key", k, ("highest", "lowest"), carry=["value_text"])
+    side_rows = sides.select("file_name", F.when(F.col("side") == "highest", 1).otherwise(3).alias("section"),
+                             "rank", F.concat("key", F.lit("\t"), "value_text").alias("line"))
     top = (rows.where(kind_of() == "reason").groupBy("file_name")
            .agg(F.min(F.struct((-F.col("value")).alias("k"), "key", "value_text")).alias("b"))
            .select("file_name", F.lit(1).alias("section"), F.lit(1).alias("rank"),
                    F.concat(F.col("b.key"), F.lit("\t"), F.col("b.value_text")).alias("line")))
-    allrows = heads.unionByName(side_rows[0]).unionByName(side_rows[1]).unionByName(top)
+    allrows = heads.unionByName(side_rows).unionByName(top)
     w = Window.partitionBy("file_name").orderBy("section", "rank")
     return allrows.select("file_name", F.row_number().over(w).cast("int").alias("line_no"), "line")
