@@ -99,9 +99,13 @@ def cooccurrence_marginals(lines: DataFrame) -> DataFrame:
 
 
 def cooccurrence_relative_frequency(lines: DataFrame) -> DataFrame:
-    """``(word, neighbor, n, total, rf)`` for every co-occurring pair."""
+    """``(word, neighbor, n, total, rf)`` for every co-occurring pair.
+
+    The totals are the marginals, which equal the sum of each word's pair
+    counts but need no pair expansion, so the quadratic step runs once.
+    """
     counts = cooccurrence_counts(lines)
-    totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
+    totals = cooccurrence_marginals(lines).where(F.col("total") > 0)
     return (counts.join(totals, "word")
             .select("word", "neighbor", "n", "total", (F.col("n").cast("double") / F.col("total")).alias("rf")))
 

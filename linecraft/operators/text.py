@@ -56,29 +56,26 @@ def bigram_counts(lines: DataFrame) -> DataFrame:
             .groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n")))
 
 
-def with_word_totals(counts: DataFrame) -> DataFrame:
-    """Adds ``total`` = sum of n over the word's rows.
+def bigram_starts(lines: DataFrame) -> DataFrame:
+    """``(word, total)``: bigrams each raw token starts (every token but a line's last)."""
+    toks = lines.select(tokens("line").alias("t"))
+    firsts = F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(0)))
+    return (toks.select(F.explode(firsts).alias("word"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("total")))
 
-    The totals are a second, tiny aggregation joined back on ``word``; unlike
-    a window partitioned by word, the join can be split by adaptive execution
-    when one word owns a huge share of the pairs.
-    """
-    totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
-    return counts.join(totals, "word")
 
+def bigram_relative_frequency(lines: DataFrame) -> DataFrame:
+    """Raw bigrams relative to all bigrams their first token starts.
 
-def relative_frequency(counts: DataFrame) -> DataFrame:
-    """``(word, neighbor, n, total, rf)`` with ``rf = n / total`` as a double."""
-    return (with_word_totals(counts)
+    The totals come straight from the token arrays, so the pair counts are
+    aggregated once rather than summed a second time.
+    """
+    counts = bigram_counts(lines)
+    return (counts.join(bigram_starts(lines), "word")
             .select("word", "neighbor", "n", "total",
                     (F.col("n").cast("double") / F.col("total")).alias("rf")))
 
 
-def bigram_relative_frequency(lines: DataFrame) -> DataFrame:
-    """Raw bigrams relative to all bigrams their first token starts."""
-    return relative_frequency(bigram_counts(lines))
-
-
 def best_neighbor(counts: DataFrame) -> DataFrame:
     """Per word, the neighbor with the largest n (ties to the smallest neighbor).
 
