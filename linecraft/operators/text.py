@@ -111,29 +111,43 @@ def clean_word_count(lines: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def clean_bigram_counts(lines: DataFrame) -> DataFrame:
-    """``(word, neighbor, n)``: adjacent accepted tokens; a rejected token breaks the chain."""
+def _clean_pairs(lines: DataFrame) -> DataFrame:
+    """``(word, neighbor)`` for adjacent accepted tokens; a rejected token breaks the chain."""
     toks = lines.select(_clean_array().alias("t"))
     return (toks.select(F.inline(_adjacent(F.col("t"))))
-            .where((F.col("word") != "") & (F.col("neighbor") != ""))
-            .groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n")))
+            .where((F.col("word") != "") & (F.col("neighbor") != "")))
 
 
-def supported_percent(counts: DataFrame, min_total: int = SUPPORT_MIN_TOTAL) -> DataFrame:
+def clean_bigram_counts(lines: DataFrame) -> DataFrame:
+    """``(word, neighbor, n)``: adjacent accepted tokens; a rejected token breaks the chain."""
+    return _clean_pairs(lines).groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+
+
+def supported_percent(counts: DataFrame, min_total: int = SUPPORT_MIN_TOTAL,
+                      totals: DataFrame | None = None) -> DataFrame:
     """``(word, neighbor, n, total, pct)`` for first words starting at least ``min_total`` pairs.
 
     The threshold filters the per-word totals before the join, so it never
     changes a total, and the join only carries well-supported words.
+    ``totals`` (``word, total``) may be given when computed elsewhere;
+    otherwise they are summed from ``counts``.
     """
-    totals = (counts.groupBy("word").agg(F.sum("n").alias("total"))
-              .where(F.col("total") >= min_total))
+    if totals is None:
+        totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
+    totals = totals.where(F.col("total") >= min_total)
     return (counts.join(totals, "word")
             .select("word", "neighbor", "n", "total",
                     (F.col("n").cast("double") * 100 / F.col("total")).alias("pct")))
 
 
 def supported_bigram_percent(lines: DataFrame, min_total: int = SUPPORT_MIN_TOTAL) -> DataFrame:
-    return supported_percent(clean_bigram_counts(lines), min_total)
+    """Cleaned pairs scored against their first word's pair total.
+
+    The totals count the pairs per first word straight from the token
+    arrays, so the pair counts are not aggregated a second time.
+    """
+    totals = _clean_pairs(lines).groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+    return supported_percent(clean_bigram_counts(lines), min_total, totals)
 
 
 def top_percent_labels(scored: DataFrame, k: int = TOP_K) -> DataFrame:
