@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm import decontamination, licenses, line_dedup, quality, secret_scan, simhash, token_codec, toxicity, vector_search
+from linecraft.llm import decontamination, licenses, line_dedup, quality, repeated_text, secret_scan, simhash, token_codec, toxicity, vector_search
 from linecraft.llm.common import table
 
 
@@ -20,6 +20,13 @@ def tokenizer(name: str = "piece_bpe_32k.model") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How many bytes of each document repeat earlier text of 100 bytes or more, and a digest of the rest."""
+    cut = repeated_text.drop_repeated_text(table(spark, tables, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def shared_lines(spark: SparkSession, tables: str) -> DataFrame:
     """How many lines each document loses because at least five documents share them, and a digest of the rest."""
     docs = table(spark, tables, "documents")
