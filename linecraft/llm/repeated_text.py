@@ -13,6 +13,7 @@ lengths it passes on tell which windows are equal to the right of the anchor; so
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,7 +74,7 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def repeated_anchors(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and its anchors whose gram the corpus holds more than once: ``gram`` and ``place`` (position and offsets) arrays."""
+    """``doc_id`` and its anchors whose gram the corpus holds more than once, as an array ``places`` (position and offsets)."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,7 +101,7 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
     rows = "gram long, doc_id long, place long"
     found = docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInPandas(find, rows)
     return (found.repartition("gram").sortWithinPartitions("gram").mapInPandas(neighbours, rows)
-            .groupBy("doc_id").agg(F.collect_list("gram").alias("gram"), F.collect_list("place").alias("place")))
+            .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
 
 
 def common(a: bytes, b: bytes, at: int) -> int:
@@ -218,16 +219,17 @@ def repeated_spans(docs: DataFrame, part_items: int = 100_000) -> DataFrame:
     About ``part_items`` anchors meet in one part.
     """
     places = stored(repeated_anchors(docs))
-    parts = int((places.agg(F.sum(F.size("gram"))).first()[0] or 0) // part_items + 1)
+    parts = int((places.agg(F.sum(F.size("places"))).first()[0] or 0) // part_items + 1)
 
     def sort_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 runs: dict[int, list] = {}
-                for doc_id, data, grams, places in batch[start:start + 2000][["doc_id", "packed", "gram", "place"]].itertuples(index=False):
+                for doc_id, data, places in batch[start:start + 2000][["doc_id", "packed", "places"]].itertuples(index=False):
                     text = zstandard.decompress(data)
-                    for part, place in zip((grams % parts).tolist(), places.tolist()):
+                    for place in places.tolist():
                         at, least, most = place >> 16, place >> 8 & 255, place & 255
+                        part = zlib.crc32(text[at:at + GRAM]) % parts
                         runs.setdefault(part, []).append((text[at:at + WINDOW - least], text[at - most:at], least, most, doc_id, at))
                 yield pd.DataFrame({"part": list(runs), "run": [encode_run(items) for items in runs.values()]})
 
