@@ -26,6 +26,8 @@ from linecraft.llm.common import stored
 
 WINDOW, GRAM = 100, 32
 GRAMS = WINDOW - GRAM + 1
+#: Marks on a place: its gram is known to repeat; it need not meet the gram's other places.
+KNOWN, APART = 1 << 61, 1 << 62
 #: Positions take the low bits while the smallest hash is sought, so the leftmost of equals wins.
 PLACE_BITS = 26
 PIECE = 1 << 25
@@ -82,7 +84,11 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
                 some = batch[start:start + 500]
                 found = [anchors((text or "").encode()) for text in some["text"]]
                 gram, at, least, most = (np.concatenate([f[i] for f in found]) for i in range(4))
-                yield pd.DataFrame({"gram": gram, "doc_id": np.repeat(some["doc_id"].to_numpy(), [len(f[0]) for f in found]), "place": at << 16 | least << 8 | most})
+                # Only the first of a gram's places among these texts has to meet those from elsewhere.
+                _, first, which, count = np.unique(gram, return_index=True, return_inverse=True, return_counts=True)
+                apart = np.where(first[which] == np.arange(len(gram)), 0, APART)
+                place = at << 16 | least << 8 | most | apart | np.where(count[which] > 1, KNOWN, 0)
+                yield pd.DataFrame({"gram": gram, "doc_id": np.repeat(some["doc_id"].to_numpy(), [len(f[0]) for f in found]), "place": place})
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows come sorted by gram; the last one waits for the next batch."""
@@ -92,7 +98,7 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
                 continue
             rows = batch if held is None else pd.concat([held, batch])
             same = rows["gram"].to_numpy()[1:] == rows["gram"].to_numpy()[:-1]
-            keep = np.append(again, same) | np.append(same, False)
+            keep = np.append(again, same) | np.append(same, False) | (rows["place"].to_numpy() & KNOWN > 0)
             yield rows[:-1][keep[:-1]]
             held, again = rows[-1:], bool(keep[-1])
         if held is not None and again:
@@ -100,8 +106,10 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
 
     rows = "gram long, doc_id long, place long"
     found = docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInPandas(find, rows)
-    return (found.repartition("gram").sortWithinPartitions("gram").mapInPandas(neighbours, rows)
-            .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    meeting = F.when(F.col("place") >= APART, F.xxhash64("doc_id", "place")).otherwise(F.col("gram"))
+    place = F.col("place").bitwiseAND(F.lit(KNOWN - 1))
+    return (found.repartition(meeting).sortWithinPartitions("gram").mapInPandas(neighbours, rows)
+            .groupBy("doc_id").agg(F.collect_list(place).alias("places")))
 
 
 def common(a: bytes, b: bytes, at: int) -> int:
