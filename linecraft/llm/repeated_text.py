@@ -62,7 +62,8 @@ def anchors_of_piece(text: bytes, base: int) -> tuple[np.ndarray, np.ndarray, np
     first = np.flatnonzero(np.diff(at, prepend=-1))
     last = np.append(first[1:], len(at)) - 1
     own = at[first]
-    return hashes[own].view(np.int64), own + base, own - last, own - first
+    # 48 bits travel; grams that fall together by chance are told apart by their bytes later.
+    return hashes[own].view(np.int64) >> 16, own + base, own - last, own - first
 
 
 def packed(docs: DataFrame) -> DataFrame:
