@@ -1,7 +1,7 @@
 """Toxic passages: maximal scoring segments over word log-odds, calibrated as extreme values.
 
 Training counts in how many toxic and clean documents each word occurs and turns the
-counts into log-odds under a Dirichlet prior.  Words with a certain lean get a weight;
+counts into log-odds under a Dirichlet prior.  Words that surely lean to toxic documents get a weight;
 every other word costs a little.  A linear-time scan of a text then finds all maximal
 scoring segments.  Under the clean documents' weight distribution the best segment of a
 random text follows an extreme-value law, so segment scores of texts of any length
@@ -26,6 +26,8 @@ from linecraft.llm.common import per_text, whole_rows
 
 WORD = re.compile(r"\w+")
 STEM = 6
+#: Toxic documents are longer on average, which lifts the log-odds of all words a little.
+MARGIN = 1.0
 #: Evidence beyond this is certain either way and must not flatten the calibration curve.
 CERTAIN = 8.0
 SCHEMA = "score double, predicted int, n_passages int, passages array<struct<start:int,end:int,evidence:double>>"
@@ -119,12 +121,12 @@ def score_text(model: ToxicityModel, text: str) -> tuple:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000, max_words: int = 50_000,
-                   certainty: float = 2.5, neutral: float = 0.3) -> ToxicityModel:
+                   certainty: float = 4.0, neutral: float = 0.3) -> ToxicityModel:
     """Fit on ``labels`` (doc_id, toxic).
 
     At most ``max_labels`` labelled documents take part, chosen by a hash of doc_id, so the model
-    costs the same at any corpus size.  A word gets a weight if its log-odds are ``certainty``
-    standard deviations from zero; the ``max_words`` surest are kept.  Null labels are left out.
+    costs the same at any corpus size.  A word gets a weight if its log-odds exceed
+    ``MARGIN`` and lie ``certainty`` standard deviations above zero; the ``max_words`` surest are kept.  Null labels are left out.
     Without labels of both classes every text scores below 0.5.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -141,9 +143,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000,
     t, c = F.col("t") + 10 * share / 5, F.col("c") + 10 * (1 - share) / 5
     odds = F.log(t / (toxic + 2 - t + 1)) - F.log(c / (clean + 2 - c + 1))
     sure = (counts.where("t + c >= 3").select("key", "c", odds.alias("odds"), (odds / F.sqrt(1 / t + 1 / c)).alias("z"))
-            .where(F.abs("z") >= certainty).orderBy(F.desc(F.abs("z")), "key").limit(max_words).collect())
-    weights = {row["key"]: round(row["odds"], 4) for row in sure}
-    model = ToxicityModel(weights, neutral, decay_rate([(row["odds"], row["c"] / clean) for row in sure], neutral), 1.0, 0.0)
+            .where((F.col("z") >= certainty) & (F.col("odds") > MARGIN)).orderBy(F.desc("z"), "key").limit(max_words).collect())
+    weights = {row["key"]: round(row["odds"] - MARGIN, 4) for row in sure}
+    model = ToxicityModel(weights, neutral, decay_rate([(row["odds"] - MARGIN, row["c"] / clean) for row in sure], neutral), 1.0, 0.0)
     rows = known.select(per_text("value double, size int", partial(partial, evidence_only, model))("text")["value"].alias("value"),
                         "toxic").toPandas()
     slope, offset = logistic(rows["value"].to_numpy(), rows["toxic"].to_numpy())
@@ -155,11 +157,11 @@ def evidence_only(model: ToxicityModel, text: str) -> tuple[float, int]:
 
 
 def decay_rate(rates: list[tuple[float, float]], neutral: float) -> float:
-    """The positive x at which the mean of exp(x * weight) over a clean document's words is one."""
+    """The x from 0.5 to 3 at which the mean of exp(x * weight) over a clean document's words, a hundred or so, is one."""
     weights = np.array([weight for weight, _ in rates] or [0.0])
     share = np.array([rate for _, rate in rates] or [0.0]) / 100
     rest = max(0.0, 1 - share.sum())
-    low, high = 1e-3, 3.0
+    low, high = 0.5, 3.0
     for _ in range(60):
         mid = (low + high) / 2
         mean = float((share * np.exp(mid * weights)).sum() + rest * math.exp(-mid * neutral))
