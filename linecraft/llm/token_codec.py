@@ -13,6 +13,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 MARK = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
 #: Words in a task's table before it starts afresh; a word costs about 250 bytes.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
 
 
 class WordTable:
@@ -103,9 +104,17 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``ids``, their number ``n_tokens`` and the ``text`` decoded from them, for every whole text."""
-    both = over_texts(model_file, "ids array<int>, n_tokens long, text string",
-                      lambda table, joined, ids: (ids, len(ids), table.model.decode(ids) if ids else ""))
-    return docs.select("doc_id", both("text").alias("result")).select("doc_id", "result.*")
+
+    def both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = WordTable(model_file)
+        for batch in batches:
+            for start in range(0, len(batch), 200):  # ids take several times the room of their text
+                some = batch[start:start + 200]
+                ids = [table.encode(text or "")[1] for text in some["text"]]
+                yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "ids": [np.array(i, np.int32) for i in ids],
+                                    "n_tokens": [len(i) for i in ids], "text": [table.model.decode(i) if i else "" for i in ids]})
+
+    return docs.select("doc_id", "text").mapInPandas(both, "doc_id long, ids array<int>, n_tokens long, text string")
 
 
 def round_trip(table: WordTable, joined: str, ids: list[int]) -> tuple:
