@@ -1,7 +1,8 @@
 """Command line for the whole jobs: ``python -m linecraft <job> ...``.
 
 Inputs are landed line tables (Parquet folders with file_name, byte_offset,
-line, landed_at); several inputs are read as one.  Every job refuses to write
+line, landed_at), which ``land-text`` makes from text files; several inputs are
+read as one.  The flight reports also take the table that ``load-flights`` wrote.  Every job refuses to write
 into an existing output folder.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from linecraft.plans import cards, cooccurrence, flights, incremental, text
+from linecraft.plans import cards, cooccurrence, flights, incremental, scores, text
 from linecraft.session import build_session
 from linecraft.sources import read_landed_lines
 from linecraft.streaming import flights as flight_streams
@@ -17,6 +18,8 @@ from linecraft.streaming import text as text_streams
 from linecraft.streaming.folding import landed_lines_stream
 
 JOBS = {
+    "land-text": (text.land_text_files, "text files or folders as one line table"),
+    "score-reports": (scores.run_score_reports_job, "a ranked report for every stored result file"),
     "load-flights": (flights.load_flight_files, "typed flight table and quarantined lines"),
     "carrier-report": (flights.run_carrier_job, "on-time rate per carrier and the best/worst report"),
     "taxi-report": (flights.run_taxi_job, "mean taxi time per airport and the longest/shortest report"),

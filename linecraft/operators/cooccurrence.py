@@ -218,16 +218,21 @@ def top_cooccurrence_stripes(lines: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def top_cooccurrence_pairs_sampled(lines: DataFrame, fraction: float = 0.1, seed: int = 7,
-                                   k: int = TOP_K) -> DataFrame:
+                                   k: int = TOP_K, min_total: int = 30) -> DataFrame:
     """Approximate top-k pairs by rf from a Bernoulli sample of lines.
 
     Sampling is the point of this operator: the pair expansion shrinks with
     the sample.  ``n`` and ``total`` are the counts within the sample; ``rf``
-    estimates the corpus share.
+    estimates the corpus share.  Pairs rank by the lower end of the 95% Wilson interval
+    of their share, among words with at least ``min_total`` neighbors in the sample: shares
+    of rarer words cannot be told from a sample, so only the exact job ranks those.
     """
     sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
     counts = cooccurrence_counts(sample)
     totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
     scored = counts.join(totals, "word").select(
         "word", "neighbor", "n", "total", (F.col("n").cast("double") / F.col("total")).alias("rf"))
-    return _rank_top(scored, k).withColumnRenamed("n", "n_sampled").withColumnRenamed("total", "total_sampled")
+    p, n, z = F.col("rf"), F.col("total"), 1.96
+    lower = (p + z * z / (2 * n) - z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+    top = scored.where(n >= min_total).orderBy(F.desc(lower), "word", "neighbor").limit(k)
+    return _rank_top(top, k).withColumnRenamed("n", "n_sampled").withColumnRenamed("total", "total_sampled")

@@ -173,9 +173,11 @@ def distinct_words_estimate(lines: DataFrame, rsd: float = 0.007) -> DataFrame:
     standard deviations away; each halving of rsd quadruples the sketch.
     """
     toks = lines.select(source_of("file_name").alias("source"), F.explode(tokens("line")).alias("w"))
+    # A file outside any source folder counts in the total alone.
     return (toks.rollup("source")
             .agg(F.count(F.lit(1)).alias("tokens"),
-                 F.approx_count_distinct("w", rsd).alias("distinct_est")))
+                 F.approx_count_distinct("w", rsd).alias("distinct_est"), F.grouping_id().alias("level"))
+            .where("level = 1 or source is not null").drop("level"))
 
 
 def frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:

@@ -87,10 +87,6 @@ def stripes_as_text(stripes: DataFrame) -> DataFrame:
         F.transform(entries, lambda e: F.concat(e["key"], F.lit(":"), e["value"].cast("string"))), ","))
 
 
-def run_line_words(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
-    return ops.line_words(read_landed_lines(spark, *inputs))
-
-
 # DuckDB statements of the same results -----------------------------------------
 
 LINE_WORDS_BASE_SQL = r"""

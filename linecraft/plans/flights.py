@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linecraft.operators import flights as ops
 from linecraft.operators.ranking import double_text, report_lines
-from linecraft.sinks import write_key_values, write_report, write_table
+from linecraft.sinks import require_new, write_key_values, write_report, write_table
 from linecraft.sources import flight_row_rejects as _rejects
 from linecraft.sources import file_landing_lag as _landing_lag
 from linecraft.sources import parse_delay_causes, parse_flights, read_landed_lines, read_lines_table
@@ -147,35 +147,52 @@ def cancel_reason_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def load_flight_files(spark: SparkSession, inputs: Sequence[str], out: str) -> None:
     """Parse landed flight line tables into ``out/flights`` and quarantine ``out/rejects``."""
+    require_new(spark, out)
     lines = read_landed_lines(spark, *inputs)
     write_table(parse_flights(lines), f"{out}/flights")
     write_table(_rejects(lines), f"{out}/rejects")
 
 
+def read_flight_inputs(spark: SparkSession, inputs: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Typed flights, and the lines they were parsed from.
+
+    ``inputs`` are line tables, or typed tables that ``load_flight_files`` wrote; those
+    have no lines any more, and a job reads just the columns that it needs.
+    """
+    if "carrier" in spark.read.parquet(inputs[0]).columns:
+        return spark.read.parquet(*inputs), None
+    lines = read_landed_lines(spark, *inputs)
+    return parse_flights(lines), lines
+
+
+def read_scores(spark: SparkSession, path: str, key: str, value: str, kind: str) -> DataFrame:
+    """``key<TAB>value`` lines as written; an empty key stays an empty string."""
+    parts = F.split("value", "\t", -1)
+    return spark.read.text(path).select(F.get(parts, 0).alias(key), F.get(parts, 1).cast(kind).alias(value))
+
+
 def run_carrier_job(spark: SparkSession, inputs: Sequence[str], out: str) -> None:
     """Rates per carrier to ``out/rates`` and the ranked report to ``out/report``."""
-    rates = ops.carrier_on_time_rate(parse_flights(read_landed_lines(spark, *inputs)))
-    write_key_values(rates, f"{out}/rates", "carrier", "on_time_rate")
-    write_report(carrier_report(spark.read.schema("carrier string, on_time_rate double")
-                                .csv(f"{out}/rates", sep="\t", quote="", escape="")), f"{out}/report")
+    require_new(spark, out)
+    write_key_values(ops.carrier_on_time_rate(read_flight_inputs(spark, inputs)[0]), f"{out}/rates", "carrier", "on_time_rate")
+    write_report(carrier_report(read_scores(spark, f"{out}/rates", "carrier", "on_time_rate", "double")), f"{out}/report")
 
 
 def run_taxi_job(spark: SparkSession, inputs: Sequence[str], out: str) -> None:
     """Means per airport to ``out/means`` and the ranked report to ``out/report``."""
-    means = ops.airport_taxi_mean(parse_flights(read_landed_lines(spark, *inputs)))
-    write_key_values(means, f"{out}/means", "airport", "mean_taxi")
-    write_report(airport_report(spark.read.schema("airport string, mean_taxi double")
-                                .csv(f"{out}/means", sep="\t", quote="", escape="")), f"{out}/report")
+    require_new(spark, out)
+    write_key_values(ops.airport_taxi_mean(read_flight_inputs(spark, inputs)[0]), f"{out}/means", "airport", "mean_taxi")
+    write_report(airport_report(read_scores(spark, f"{out}/means", "airport", "mean_taxi", "double")), f"{out}/report")
 
 
 def run_cancel_job(spark: SparkSession, inputs: Sequence[str], out: str) -> None:
-    """Counts per code to ``out/counts`` and the report to ``out/report``."""
-    counts = ops.cancel_reason_counts(parse_flights(read_landed_lines(spark, *inputs)))
-    write_key_values(counts, f"{out}/counts", "cancel_code", "n")
-    stored = (spark.read.text(f"{out}/counts")
-              .select(F.split("value", "\t", -1).alias("p"))
-              .select(F.get("p", 0).alias("cancel_code"), F.get("p", 1).cast("long").alias("n")))
-    write_report(cancel_report(stored), f"{out}/report")
+    """Counts per code to ``out/counts``, the report to ``out/report`` and, from line tables, rejected lines to ``out/rejects``."""
+    require_new(spark, out)
+    flights, lines = read_flight_inputs(spark, inputs)
+    write_key_values(ops.cancel_reason_counts(flights), f"{out}/counts", "cancel_code", "n")
+    if lines is not None:
+        write_table(_rejects(lines), f"{out}/rejects")
+    write_report(cancel_report(read_scores(spark, f"{out}/counts", "cancel_code", "n", "long")), f"{out}/report")
 
 
 # DuckDB statements of the same results -----------------------------------------

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linecraft.operators import scores as ops
 from linecraft.sources import read_key_values as _read_kv
-from linecraft.sources import read_lines_table
+from linecraft.sources import read_landed_lines, read_lines_table
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,6 +32,12 @@ def score_file_reports(spark: SparkSession, tables: str) -> DataFrame:
     return ops.score_file_reports(lines, _read_kv(lines))
 
 
+def run_score_reports_job(spark: SparkSession, inputs: Sequence[str], out: str) -> None:
+    """The ranked report of every stored result file in ``inputs``, which are line tables."""
+    lines = read_landed_lines(spark, *inputs)
+    write_score_file_reports(ops.score_file_reports(lines, _read_kv(lines)), out)
+
+
 def write_score_file_reports(reports: DataFrame, out: str) -> None:
     """One report text file per result file, under ``out/file_name=<escaped name>/``.
 

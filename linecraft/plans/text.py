@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.operators import text as ops
-from linecraft.sinks import write_key_values
-from linecraft.sources import read_landed_lines, read_lines_table
+from linecraft.sinks import require_new, write_key_values, write_table
+from linecraft.sources import read_landed_lines, read_lines_table, read_text_files
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,6 +94,12 @@ def run_top_bigrams_job(spark: SparkSession, inputs: Sequence[str], out: str) ->
     write_key_values(top, out, "label", "pct", order=["rank"])
 
 
+def land_text_files(spark: SparkSession, inputs: Sequence[str], out: str) -> None:
+    """Text files, or folders of them, as one line table in ``out``: the input of all other jobs."""
+    require_new(spark, out)
+    write_table(read_text_files(spark, *inputs), out)
+
+
 # DuckDB statements of the same results -----------------------------------------
 
 TOKENS_SQL = r"""

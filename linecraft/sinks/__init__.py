@@ -1,5 +1,5 @@
 """Writers for key-value result files, ranked text reports and tables."""
 
-from linecraft.sinks.text import write_key_values, write_report, write_table
+from linecraft.sinks.text import require_new, write_key_values, write_report, write_table
 
-__all__ = ["write_key_values", "write_report", "write_table"]
+__all__ = ["require_new", "write_key_values", "write_report", "write_table"]

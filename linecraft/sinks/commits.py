@@ -1,7 +1,8 @@
 """A minimal commit log for tables that grow run after run.
 
 A run writes its output under ``<state>/runs/<run_id>/`` and publishes it by
-creating the empty marker ``<state>/commits/<seq>_<run_id>``.  Readers only
+creating the marker ``<state>/commits/<seq>``, which holds the run id.  Only
+one writer can create a marker, so a sequence number is published once.  Readers only
 look at runs with a marker, so a run stopped at any point leaves nothing
 visible and the next run simply starts over under a new run id.  Markers go
 through Hadoop's FileSystem API, so the state folder may live on any store
@@ -13,6 +14,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,12 +42,20 @@ def commits(spark: SparkSession, state: str) -> list[Commit]:
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        seq, _, run_id = name.partition("_")
-        if seq.isdigit() and run_id:
-            out.append(Commit(int(seq), run_id))
+        run_id = _marker_text(spark, fs, status.getPath()) if name.isdigit() else ""
+        if run_id:
+            out.append(Commit(int(name), run_id))
     return sorted(out, key=lambda c: c.seq)
 
 
+def _marker_text(spark: SparkSession, fs, path) -> str:
+    stream = fs.open(path)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex[:16]
 
@@ -58,11 +68,20 @@ def commit(spark: SparkSession, state: str, run_id: str, seq: int) -> bool:
     """Publish a run; False when another run already took sequence number ``seq``."""
     fs, p = _fs(spark, f"{state}/commits")
     fs.mkdirs(p)
-    taken = any(c.seq == seq for c in commits(spark, state))
-    if taken:
+    if any(c.seq == seq for c in commits(spark, state)):
         return False
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{state}/commits/{seq:010d}_{run_id}")
-    return bool(fs.createNewFile(marker))
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{state}/commits/{seq:010d}")
+    # An empty marker is left by a writer that stopped while publishing; its run counts as not published.
+    unfinished = fs.exists(marker) and fs.getFileStatus(marker).getLen() == 0
+    try:
+        stream = fs.create(marker, bool(unfinished))
+    except Py4JJavaError:
+        if fs.exists(marker):
+            return False
+        raise
+    stream.writeBytes(run_id)
+    stream.close()
+    return True
 
 
 def committed_union(spark: SparkSession, state: str, part: str, schema: str) -> DataFrame:

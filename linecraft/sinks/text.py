@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,13 @@ def write_key_values(df: DataFrame, path: str, key: str, value: str | Column,
      .write.mode("errorifexists").text(path))
 
 
+def require_new(spark: SparkSession, out: str) -> None:
+    """Fail before any work if the output folder ``out`` exists."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(out)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        raise FileExistsError(f"output folder {out} exists")
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """A ranked report ``(line_no, line)`` as one text file in line order.
 

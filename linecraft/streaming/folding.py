@@ -85,6 +85,8 @@ def publish_updates(result: DataFrame, keys: list[str], state: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         seq = batch_id + 1
         if any(c.seq == seq for c in log.commits(spark, state)):
+            # The state store commits a batch only if the batch runs.
+            batch.write.format("noop").mode("overwrite").save()
             return
         run_id = log.new_run_id()
         batch.write.mode("errorifexists").parquet(log.run_path(state, run_id, "data"))

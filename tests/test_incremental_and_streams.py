@@ -93,3 +93,26 @@ def test_word_count_stream_with_compaction(spark, scratch):
     st.word_count_stream(landed_lines_stream(spark, src, 1), state, ckpt, compact_every=2).awaitTermination()
     got = sorted(tuple(r) for r in st.word_counts(spark, state).collect())
     assert got == sorted(tuple(r) for r in tops.word_count(lines.unionByName(extra)).collect())
+
+
+def test_word_count_stream_restarts_after_a_stop_behind_publishing(spark, scratch):
+    lines = corpus_files(spark)
+    src, state, ckpt = (os.path.join(scratch, p) for p in ("in", "state", "ckpt"))
+    lines.coalesce(1).write.parquet(src)
+    publish = commits.commit
+
+    def publish_and_stop(*args):
+        publish(*args)
+        raise RuntimeError("stopped")
+
+    with mock.patch.object(commits, "commit", publish_and_stop), pytest.raises(StreamingQueryException):
+        st.word_count_stream(landed_lines_stream(spark, src), state, ckpt).awaitTermination()
+    st.word_count_stream(landed_lines_stream(spark, src), state, ckpt).awaitTermination()
+    assert sorted(map(tuple, st.word_counts(spark, state).collect())) == sorted(map(tuple, tops.word_count(lines).collect()))
+
+
+def test_one_of_two_writers_publishes(spark, scratch):
+    state = os.path.join(scratch, "state")
+    with mock.patch.object(commits, "commits", return_value=[]):
+        assert [commits.commit(spark, state, run, 1) for run in ("a", "b")] == [True, False]
+    assert commits.commits(spark, state) == [commits.Commit(1, "a")]

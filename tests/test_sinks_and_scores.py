@@ -157,3 +157,36 @@ def test_every_whole_job_writes_its_outputs(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "cards", "rejects")).count() == 1
     with pytest.raises(AnalysisException):
         text_jobs.run_word_count_job(spark, [corpus_in], os.path.join(scratch, "wc"))
+
+
+def test_flight_jobs_from_lines_and_from_the_typed_table(spark, scratch):
+    from linecraft.plans import flights as jobs
+    row = flight(*ROWS[0]).split(",")
+    nameless, odd_flag = list(row), list(row)
+    nameless[8], odd_flag[21] = "", "1.0"  # made-up faults: no carrier code, a flag that is no integer
+    source, table = os.path.join(scratch, "in"), os.path.join(scratch, "typed")
+    landed(spark, {"ontime/a.csv": [HEADER, *(flight(*r) for r in ROWS), ",".join(nameless), ",".join(odd_flag)]}).write.parquet(source)
+    jobs.load_flight_files(spark, [source], table)
+    for name, job in (("carrier", jobs.run_carrier_job), ("taxi", jobs.run_taxi_job), ("cancel", jobs.run_cancel_job)):
+        reports = []
+        for kind, data in (("lines", source), ("table", f"{table}/flights")):
+            out = os.path.join(scratch, f"{name}-{kind}")
+            job(spark, [data], out)
+            reports.append(_text_lines(os.path.join(out, "report")))
+            with pytest.raises(FileExistsError):
+                job(spark, [data], out)
+        assert reports[0] == reports[1]
+        if name == "carrier":
+            assert sum(line.startswith("\t") for line in reports[0]) >= 1 and "" not in reports[0]
+    assert spark.read.parquet(os.path.join(scratch, "cancel-lines", "rejects")).count() == 1
+
+
+def test_text_folder_to_word_counts(spark, scratch):
+    from linecraft.__main__ import JOBS
+    folder = os.path.join(scratch, "texts")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as file:
+        file.write("the cat\nthe dog\n")
+    JOBS["land-text"][0](spark, [folder], os.path.join(scratch, "lines"))
+    JOBS["word-count"][0](spark, [os.path.join(scratch, "lines")], os.path.join(scratch, "counts"))
+    assert _text_lines(os.path.join(scratch, "counts")) == ["cat\t1", "dog\t1", "the\t2"]

@@ -65,8 +65,9 @@ def test_taxi_percentile_ranks(spark, tables):
 
 def test_sampled_top_pairs_are_real_pairs(spark, tables):
     got = cooccurrence.top_cooccurrence_pairs_approx(spark, tables).collect()
-    exact = {(r.word, r.neighbor) for r in cooccurrence.cooccurrence_counts(spark, tables).collect()}
-    assert len(got) == 100 and all((r.word, r.neighbor) in exact for r in got)
+    exact = {(r.word, r.neighbor): r.rf for r in cooccurrence.cooccurrence_relative_frequency(spark, tables).collect()}
+    errors = [abs(r.rf - exact[r.word, r.neighbor]) for r in got]
+    assert len(got) == 100 and sum(error <= 0.1 for error in errors) >= 70
     assert [r.rank for r in got] == list(range(1, 101))
 
 
