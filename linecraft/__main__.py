@@ -21,12 +21,16 @@ JOBS = {
     "land-text": (text.land_text_files, "text files or folders as one line table"),
     "score-reports": (scores.run_score_reports_job, "a ranked report for every stored result file"),
     "load-flights": (flights.load_flight_files, "typed flight table and quarantined lines"),
+    "distinct-flights": (flights.write_distinct_flights, "clean flight table holding each flight once"),
+    "flight-reports": (flights.run_flight_reports_job, "the carrier, taxi and cancellation reports at once"),
     "carrier-report": (flights.run_carrier_job, "on-time rate per carrier and the best/worst report"),
     "taxi-report": (flights.run_taxi_job, "mean taxi time per airport and the longest/shortest report"),
     "cancel-report": (flights.run_cancel_job, "cancellations per code and the most common one"),
     "word-count": (text.run_word_count_job, "word<TAB>count sorted by word"),
     "bigram-frequency": (text.run_bigram_frequency_job, "raw bigram relative frequencies"),
     "top-bigrams": (text.run_top_bigrams_job, "top 100 cleaned bigrams as label<TAB>pct"),
+    "store-stripes": (cooccurrence.store_stripes, "co-occurrence stripes as a table"),
+    "rank-stripes": (cooccurrence.run_stored_stripes_job, "top 100 same-line pairs of stored stripe tables"),
     "missing-cards": (cards.run_missing_cards_job, "missing ranks per suit and rejected tokens"),
 }
 UPDATE_JOBS = {

@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from linecraft.functions import ascii_words
 from linecraft.operators.text import best_neighbor
-from linecraft.session import bounded_broadcast
+from linecraft.session import bounded_broadcast, stored
 
 LINE_ID = ("file_name", "byte_offset")
 TOP_K = 100
@@ -131,21 +131,69 @@ def stripe_total(stripe: Column) -> Column:
     return F.aggregate(F.map_values(stripe), F.lit(0).cast("long"), lambda acc, x: acc + x)
 
 
+def _merged_entries(*stripes: DataFrame) -> DataFrame:
+    """``(word, neighbor, n)`` summed over all stripes."""
+    union = stripes[0].select("word", "stripe")
+    for s in stripes[1:]:
+        union = union.unionByName(s.select("word", "stripe"))
+    return (union.select("word", F.explode("stripe").alias("neighbor", "n"))
+            .groupBy("word", "neighbor").agg(F.sum("n").alias("n")))
+
+
 def merge_stripes(*stripes: DataFrame) -> DataFrame:
     """``(word, stripe, total)``: entry-wise sums of the stripes of each word.
 
     Entries are summed as a two-phase aggregation on ``(word, neighbor)``
     before the maps are rebuilt, so shards of any size merge the same way.
     """
-    union = stripes[0].select("word", "stripe")
-    for s in stripes[1:]:
-        union = union.unionByName(s.select("word", "stripe"))
-    entries = (union.select("word", F.explode("stripe").alias("neighbor", "n"))
-               .groupBy("word", "neighbor").agg(F.sum("n").alias("n")))
-    merged = stripes_from_counts(entries)
+    merged = stripes_from_counts(_merged_entries(*stripes))
     return merged.select("word", "stripe", stripe_total(F.col("stripe")).alias("total"))
 
 
+def top_pairs_of_stripes(*stripes: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` pairs with the highest share in the merged ``stripes``, ranked like ``top_cooccurrence_pairs``.
+
+    Counts stay one row per pair, so a frequent word never needs its whole map in one place.
+    """
+    return _rank_counts(stored(_merged_entries(*stripes), "stripe-entries"), k)
+
+
+def _rank_counts(counts: DataFrame, k: int) -> DataFrame:
+    totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
+    return _rank_top(counts.join(totals, "word").withColumn("rf", F.col("n").cast("double") / F.col("total")), k)
+
+
+def word_associations(lines: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``(rank, word, neighbor, lines_word, lines_neighbor, lines_both, score)``: pairs that share lines most beyond chance.
+
+    The score is the log-likelihood ratio of the pair's two-by-two table of lines, to three
+    decimals, so words seen once or twice do not lead as they do by plain shares.
+    """
+    held = line_entries(lines).select(F.transform("e", lambda x: x["word"]).alias("ws"))
+    total = held.count()
+    alone = held.select(F.explode("ws").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("lines"))
+    alone = stored(alone, "word-lines")
+    # Words are sorted within a line: those after a word give each pair once.
+    pairs = (held.select("ws", F.posexplode("ws").alias("at", "word"))
+             .select("word", F.explode(F.expr("slice(ws, at + 2, size(ws))")).alias("neighbor")))
+    both = pairs.groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("lines_both"))
+    table = (both.join(alone.withColumnRenamed("lines", "lines_word"), "word")
+             .join(alone.select(F.col("word").alias("neighbor"), F.col("lines").alias("lines_neighbor")), "neighbor"))
+    a, b, ab, n = F.col("lines_word"), F.col("lines_neighbor"), F.col("lines_both"), F.lit(total)
+
+    def cell(seen: Column, row: Column, column: Column) -> Column:
+        expected = row.cast("double") * column / n
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    score = 2 * (cell(ab, a, b) + cell(a - ab, a, n - b) + cell(b - ab, n - a, b) + cell(n - a - b + ab, n - a, n - b))
+    wide = "decimal(18,0)"
+    scored = table.where(ab.cast(wide) * n.cast(wide) > a.cast(wide) * b.cast(wide)).withColumn("score", F.round(score, 3))
+    order = [F.desc("score"), F.asc("word"), F.asc("neighbor")]
+    top = scored.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "word", "neighbor", "lines_word", "lines_neighbor", "lines_both", "score")
+
+
 # Exact top-k with pruning -------------------------------------------------------
 
 def word_bounds(le: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from linecraft.functions import clean_token, path_segment, tokens
+from linecraft.session import stored
 
 LINE_ID = ("file_name", "byte_offset")
 SUPPORT_MIN_TOTAL = 150  # bigrams a first word must start to be scored
@@ -56,22 +57,13 @@ def bigram_counts(lines: DataFrame) -> DataFrame:
             .groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n")))
 
 
-def bigram_starts(lines: DataFrame) -> DataFrame:
-    """``(word, total)``: bigrams each raw token starts (every token but a line's last)."""
-    toks = lines.select(tokens("line").alias("t"))
-    firsts = F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(0)))
-    return (toks.select(F.explode(firsts).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("total")))
-
-
 def bigram_relative_frequency(lines: DataFrame) -> DataFrame:
     """Raw bigrams relative to all bigrams their first token starts.
 
-    The totals come straight from the token arrays, so the pair counts are
-    aggregated once rather than summed a second time.
+    The pair counts are stored once; the totals are summed from them, not from the text.
     """
-    counts = bigram_counts(lines)
-    return (counts.join(bigram_starts(lines), "word")
+    counts = stored(bigram_counts(lines), "bigram-counts")
+    return (counts.join(counts.groupBy("word").agg(F.sum("n").alias("total")), "word")
             .select("word", "neighbor", "n", "total",
                     (F.col("n").cast("double") / F.col("total")).alias("rf")))
 
@@ -111,43 +103,29 @@ def clean_word_count(lines: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _clean_pairs(lines: DataFrame) -> DataFrame:
-    """``(word, neighbor)`` for adjacent accepted tokens; a rejected token breaks the chain."""
-    toks = lines.select(_clean_array().alias("t"))
-    return (toks.select(F.inline(_adjacent(F.col("t"))))
-            .where((F.col("word") != "") & (F.col("neighbor") != "")))
-
-
 def clean_bigram_counts(lines: DataFrame) -> DataFrame:
     """``(word, neighbor, n)``: adjacent accepted tokens; a rejected token breaks the chain."""
-    return _clean_pairs(lines).groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+    toks = lines.select(_clean_array().alias("t"))
+    return (toks.select(F.inline(_adjacent(F.col("t"))))
+            .where((F.col("word") != "") & (F.col("neighbor") != ""))
+            .groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n")))
 
 
-def supported_percent(counts: DataFrame, min_total: int = SUPPORT_MIN_TOTAL,
-                      totals: DataFrame | None = None) -> DataFrame:
+def supported_percent(counts: DataFrame, min_total: int = SUPPORT_MIN_TOTAL) -> DataFrame:
     """``(word, neighbor, n, total, pct)`` for first words starting at least ``min_total`` pairs.
 
     The threshold filters the per-word totals before the join, so it never
     changes a total, and the join only carries well-supported words.
-    ``totals`` (``word, total``) may be given when computed elsewhere;
-    otherwise they are summed from ``counts``.
     """
-    if totals is None:
-        totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
-    totals = totals.where(F.col("total") >= min_total)
+    totals = counts.groupBy("word").agg(F.sum("n").alias("total")).where(F.col("total") >= min_total)
     return (counts.join(totals, "word")
             .select("word", "neighbor", "n", "total",
                     (F.col("n").cast("double") * 100 / F.col("total")).alias("pct")))
 
 
 def supported_bigram_percent(lines: DataFrame, min_total: int = SUPPORT_MIN_TOTAL) -> DataFrame:
-    """Cleaned pairs scored against their first word's pair total.
-
-    The totals count the pairs per first word straight from the token
-    arrays, so the pair counts are not aggregated a second time.
-    """
-    totals = _clean_pairs(lines).groupBy("word").agg(F.count(F.lit(1)).alias("total"))
-    return supported_percent(clean_bigram_counts(lines), min_total, totals)
+    """Cleaned pairs scored against their first word's pair total, from pair counts stored once."""
+    return supported_percent(stored(clean_bigram_counts(lines), "bigram-counts"), min_total)
 
 
 def top_percent_labels(scored: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -190,3 +168,19 @@ def frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     total = lines.select(F.sum(F.size(tokens("line"))).alias("N")).scalar()
     return (counts.where(F.col("n") >= F.lit(share) * total)
             .select("word", F.col("n").alias("n_est")))
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``(file_name, rank, word, n, files, score)``: the ``k`` words that most set each file apart.
+
+    A word scores its count in the file times the log of all files over those holding it, to six
+    decimals; words found in every file score nothing and never appear.
+    """
+    words = lines.select("file_name", F.explode(_clean_array()).alias("word")).where(F.col("word") != "")
+    counts = stored(words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n")), "file-words")
+    held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = lines.select("file_name").distinct().count()
+    score = F.round(F.col("n") * F.log(F.lit(float(all_files)) / F.col("files")), 6)
+    scored = counts.join(held, "word").withColumn("score", score).where(F.col("score") > 0)
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("file_name", "rank", "word", "n", "files", "score")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.operators import cooccurrence as ops
-from linecraft.sinks import write_key_values
+from linecraft.sinks import require_new, write_key_values, write_table
 from linecraft.sources import landed_before, read_landed_lines, read_lines_table
 
 # Landing time that splits the corpus into two shards for the stripe merge.
@@ -66,6 +66,11 @@ def top_cooccurrence_pairs_approx(spark: SparkSession, tables: str) -> DataFrame
     return ops.top_cooccurrence_pairs_sampled(_lines(spark, tables))
 
 
+def word_associations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 100 pairs of words that share lines most beyond chance."""
+    return ops.word_associations(_lines(spark, tables))
+
+
 # Whole jobs with outputs ------------------------------------------------------
 
 def run_pairs_job(spark: SparkSession, folder: str, name: str, out: str, k: int = ops.TOP_K) -> None:
@@ -80,6 +85,18 @@ def run_stripes_job(spark: SparkSession, folder: str, name: str, out: str, k: in
     write_key_values(top, out, "word", "neighbor", order=["rank"])
 
 
+def run_stored_stripes_job(spark: SparkSession, inputs: Sequence[str], out: str, k: int = ops.TOP_K) -> None:
+    """Top-k pairs of stored stripe tables ``(word, stripe)``, merged, as ``word<TAB>neighbor`` lines in rank order."""
+    require_new(spark, out)
+    top = ops.top_pairs_of_stripes(*[spark.read.parquet(path) for path in inputs], k=k)
+    write_key_values(top, out, "word", "neighbor", order=["rank"])
+
+
+def store_stripes(spark: SparkSession, inputs: Sequence[str], out: str) -> None:
+    """The stripes of line tables as a table that later jobs merge and rank."""
+    write_table(ops.cooccurrence_stripes(read_landed_lines(spark, *inputs)), out)
+
+
 def stripes_as_text(stripes: DataFrame) -> DataFrame:
     """A stripe map rendered as key-sorted ``b:3,c:2`` text, for stable comparisons."""
     entries = F.array_sort(F.map_entries("stripe"))
@@ -127,3 +144,25 @@ SELECT CAST(row_number() OVER (ORDER BY rf DESC, word DESC, neighbor DESC) AS IN
 FROM (SELECT * FROM crf ORDER BY rf DESC, word DESC, neighbor DESC LIMIT 100)"""
 
 TOP_COOCCURRENCE_STRIPES_SQL = TOP_COOCCURRENCE_PAIRS_SQL
+
+WORD_ASSOCIATIONS_SQL = LINE_WORDS_BASE_SQL + """
+, n AS (SELECT count(*) AS n FROM w WHERE len(ws) > 0
+), one AS (SELECT word, count(*) AS k FROM lw GROUP BY word
+), two AS (
+  SELECT a.word AS word, b.word AS neighbor, count(*) AS ab
+  FROM lw a JOIN lw b ON a.file_name = b.file_name AND a.byte_offset = b.byte_offset AND a.word < b.word
+  GROUP BY a.word, b.word
+), t AS (
+  SELECT two.word, two.neighbor, x.k AS a, y.k AS b, ab, n
+  FROM two JOIN one x ON x.word = two.word JOIN one y ON y.word = two.neighbor, n
+  WHERE CAST(ab AS HUGEINT) * n > CAST(x.k AS HUGEINT) * y.k
+), s AS (
+  SELECT word, neighbor, a AS lines_word, b AS lines_neighbor, ab AS lines_both, round(2 * (
+    ab * ln(ab / (CAST(a AS DOUBLE) * b / n))
+    + CASE WHEN a > ab THEN (a - ab) * ln((a - ab) / (CAST(a AS DOUBLE) * (n - b) / n)) ELSE 0 END
+    + CASE WHEN b > ab THEN (b - ab) * ln((b - ab) / (CAST(n - a AS DOUBLE) * b / n)) ELSE 0 END
+    + CASE WHEN n - a - b + ab > 0 THEN (n - a - b + ab) * ln((n - a - b + ab) / (CAST(n - a AS DOUBLE) * (n - b) / n)) ELSE 0 END), 3) AS score
+  FROM t
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, word, neighbor) AS INTEGER) AS rank, *
+FROM (SELECT * FROM s ORDER BY score DESC, word, neighbor LIMIT 100)"""

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.operators import flights as ops
+from linecraft.operators import forecast, network
 from linecraft.operators.ranking import double_text, report_lines
 from linecraft.sinks import require_new, write_key_values, write_report, write_table
 from linecraft.sources import flight_row_rejects as _rejects
+from linecraft.session import stored
+from linecraft.sources import check_flights, distinct_flights, parse_delay_causes, parse_flights, parse_plans, read_landed_lines, read_lines_table, rejects_of
 from linecraft.sources import file_landing_lag as _landing_lag
-from linecraft.sources import parse_delay_causes, parse_flights, read_landed_lines, read_lines_table
 
 CARRIER_HEADINGS = ("The highest probability for being on schedule:",
                     "The lowest probability for being on schedule:")
@@ -107,6 +109,22 @@ def flight_file_landing_lag(spark: SparkSession, tables: str) -> DataFrame:
     return _landing_lag(read_lines_table(spark, tables, "flight_lines"))
 
 
+def flight_table_deduplicated(spark: SparkSession, tables: str) -> DataFrame:
+    """Each flight once, although feeds repeat lines and send files again."""
+    return distinct_flights(read_lines_table(spark, tables, "flight_lines"))
+
+
+def airport_importance(spark: SparkSession, tables: str) -> DataFrame:
+    """How central each airport is in the network of flights that took place."""
+    checked = check_flights(read_lines_table(spark, tables, "flight_lines"))
+    return network.airport_importance(checked.where(F.col("reason").isNull() & (F.col("cancelled") != 1)))
+
+
+def late_arrival_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each flight of a month's last days is on time, learned from the days before."""
+    return forecast.late_arrival_forecast(parse_plans(read_lines_table(spark, tables, "flight_lines")))
+
+
 # Reports ---------------------------------------------------------------------
 
 def carrier_report(rates: DataFrame, k: int = 3) -> DataFrame:
@@ -143,14 +161,45 @@ def cancel_reason_report(spark: SparkSession, tables: str) -> DataFrame:
     return cancel_report(ops.cancel_reason_counts(_flights(spark, tables)))
 
 
+def flight_reports(flights: DataFrame) -> dict[str, DataFrame]:
+    """The carrier, taxi and cancellation reports of one typed flight table."""
+    return {"carrier": carrier_report(ops.carrier_on_time_rate(flights)),
+            "taxi": airport_report(ops.airport_taxi_mean(flights)),
+            "cancel": cancel_report(ops.cancel_reason_counts(flights))}
+
+
+def flight_reports_from_table(spark: SparkSession, tables: str) -> DataFrame:
+    """``(report, line_no, line)``: the text is parsed and stored once, then answers all three reports."""
+    reports = flight_reports(stored(_flights(spark, tables), "flights"))
+    carrier, taxi, cancel = [report.select(F.lit(name).alias("report"), "line_no", "line") for name, report in reports.items()]
+    return carrier.unionByName(taxi).unionByName(cancel)
+
+
 # Whole jobs with outputs ------------------------------------------------------
 
 def load_flight_files(spark: SparkSession, inputs: Sequence[str], out: str) -> None:
-    """Parse landed flight line tables into ``out/flights`` and quarantine ``out/rejects``."""
+    """Parse landed flight line tables into ``out/flights`` and quarantine ``out/rejects``.
+
+    The lines are parsed once: rejected rows carry their reason and text in the flight
+    table, and the quarantine is read from there.
+    """
     require_new(spark, out)
-    lines = read_landed_lines(spark, *inputs)
-    write_table(parse_flights(lines), f"{out}/flights")
-    write_table(_rejects(lines), f"{out}/rejects")
+    write_table(check_flights(read_landed_lines(spark, *inputs)), f"{out}/flights")
+    write_table(rejects_of(spark.read.parquet(f"{out}/flights")), f"{out}/rejects")
+
+
+def write_distinct_flights(spark: SparkSession, inputs: Sequence[str], out: str) -> None:
+    """The clean flight table that holds each flight once."""
+    require_new(spark, out)
+    write_table(distinct_flights(read_landed_lines(spark, *inputs)), out)
+
+
+def run_flight_reports_job(spark: SparkSession, inputs: Sequence[str], out: str) -> None:
+    """All three reports as text files ``out/carrier``, ``out/taxi`` and ``out/cancel``, from typed tables or lines."""
+    require_new(spark, out)
+    flights, lines = read_flight_inputs(spark, inputs)
+    for name, report in flight_reports(flights if lines is None else stored(flights, "flights")).items():
+        write_report(report, f"{out}/{name}")
 
 
 def read_flight_inputs(spark: SparkSession, inputs: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -257,6 +306,13 @@ SELECT file_name, byte_offset,
        CASE WHEN nf < 29 THEN 'short' ELSE 'bad_flag' END AS reason, line
 FROM flights WHERE nf < 29 OR cancelled IS NULL"""
 
+FLIGHT_TABLE_DEDUPLICATED_SQL = PARSED_FLIGHTS_SQL + """
+SELECT file_name, byte_offset, carrier, origin, dest, arr_delay, taxi_in, taxi_out, cancelled, cancel_code, flight_month, copies
+FROM (SELECT *, count(*) OVER (PARTITION BY line) AS copies,
+             row_number() OVER (PARTITION BY line ORDER BY landed_at, file_name, byte_offset) AS r
+      FROM flights WHERE nf >= 29 AND cancelled IS NOT NULL)
+WHERE r = 1"""
+
 ON_TIME_FLAGS_SQL = PARSED_FLIGHTS_SQL + """
 SELECT file_name, byte_offset, carrier, CASE WHEN arr_delay <= 5 THEN 1 ELSE 0 END AS on_time
 FROM flights WHERE arr_delay IS NOT NULL"""

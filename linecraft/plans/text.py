@@ -72,6 +72,11 @@ def frequent_words_approx(spark: SparkSession, tables: str) -> DataFrame:
     return ops.frequent_words(_lines(spark, tables))
 
 
+def file_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten words that most set each corpus file apart from the others."""
+    return ops.file_keywords(_lines(spark, tables))
+
+
 # Whole jobs with outputs ------------------------------------------------------
 
 def run_word_count_job(spark: SparkSession, inputs: Sequence[str], out: str) -> None:
@@ -172,3 +177,15 @@ SELECT CAST(row_number() OVER (ORDER BY pct DESC, label DESC) AS INTEGER) AS ran
 FREQUENT_WORDS_APPROX_SQL = TOKENS_SQL + """
 SELECT token AS word, count(*) AS n_est FROM tok GROUP BY token
 HAVING count(*) >= 0.001 * (SELECT count(*) FROM tok)"""
+
+FILE_KEYWORDS_SQL = CLEAN_SQL + """
+, fw AS (SELECT file_name, token AS word, count(*) AS n FROM ctok WHERE token <> '' GROUP BY ALL
+), df AS (SELECT word, count(*) AS files FROM fw GROUP BY word
+), s AS (
+  SELECT file_name, word, n, files, round(n * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / CAST(files AS DOUBLE)), 6) AS score
+  FROM fw JOIN df USING (word)
+), r AS (
+  SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, files, score
+  FROM s WHERE score > 0
+)
+SELECT * FROM r WHERE rank <= 10"""

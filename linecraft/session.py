@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,30 @@ def fresh_folder(root: str, prefix: str) -> str:
     return os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate tables, which driver and executors share.
+
+    Only a local session may leave ``spark.checkpoint.dir`` unset; it gets a folder of its own.
+    """
+    root = checkpoint_root(spark)
+    if root is None:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="linecraft-")
+    return root
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read from there.
+
+    Steps that use it several times then do not compute it again, a lost executor
+    costs no earlier work, and Spark knows its true size when it picks a join.
+    """
+    path = fresh_folder(shared_root(df.sparkSession), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
     """``(df, n)``: ``df`` hinted for broadcast when its row count ``n`` is at most ``max_rows``.
 

@@ -8,9 +8,8 @@ odd values literally ('NA', '', case and spaces); integer columns are null
 unless the field is an optional sign followed only by ASCII digits that fit
 32 bits.
 
-Header detection needs cross-row work only for files whose first line is
-blank (see ``flight_data_lines``); the data lines themselves are never
-shuffled to find their header.
+One pass over the lines finds each file's header; only headers below a blank first
+line are kept and joined, so the data lines are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecraft.functions import is_blank, parse_int, path_segment
-from linecraft.session import bounded_broadcast
+from linecraft.session import stored
 
 # Field positions (0-based) in the 29-column on-time layout.
 YEAR, MONTH = 0, 1
@@ -28,8 +27,9 @@ TAXI_IN, TAXI_OUT, CANCELLED, CANCEL_CODE = 19, 20, 21, 22
 FIELD_COUNT = 29
 # Minutes of delay by cause: carrier, weather, national air system, security, late aircraft.
 DELAY_CAUSES = {"d_carrier": 24, "d_weather": 25, "d_nas": 26, "d_security": 27, "d_late_aircraft": 28}
-# Files with a blank first line are broadcast to the line scan up to this many.
-MAX_BROADCAST_FILES = 1_000_000
+# Fields known before departure, as the forecast uses them.
+PLANNED = {"month": 1, "weekday": 3, "departure": 5, "carrier": 8, "duration": 12, "origin": 16, "dest": 17}
+DAY = 2
 
 FLIGHT_COLUMNS = [
     "file_name", "byte_offset", "carrier", "origin", "dest", "arr_delay",
@@ -37,30 +37,18 @@ FLIGHT_COLUMNS = [
 ]
 
 
-def flight_data_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+def flight_data_lines(lines: DataFrame) -> DataFrame:
     """The data lines of landed flight files: headers and blank lines removed.
 
-    A file's header is its first non-blank line.  When a file's line at
-    offset 0 is not blank, that line is the header and no cross-row work is
-    needed.  Only files whose first line is blank need their smallest
-    non-blank offset, computed by a two-phase aggregation over just those
-    files' lines.  That set of files is counted first and broadcast when it
-    holds at most ``max_broadcast_files`` files (it bounds both joins below);
-    beyond that, the same joins run as shuffle joins.
+    A file's header is its first non-blank line.  That is the line at offset 0 in nearly all
+    files; the headers further down are stored first, so Spark knows how many there are
+    when it chooses the join.
     """
-    blank = is_blank(F.col("line"))
-    late_files, n_late = bounded_broadcast(
-        lines.where((F.col("byte_offset") == 0) & blank).select("file_name"), max_broadcast_files)
-    nonblank = lines.where(~blank)
-    if n_late == 0:
-        return nonblank.where(F.col("byte_offset") > 0)
-    late_headers = (nonblank.join(late_files, "file_name", "left_semi")
-                    .groupBy("file_name").agg(F.min("byte_offset").alias("byte_offset")))
-    # At most one header per late file, so the same bound holds here.
-    if n_late <= max_broadcast_files:
-        late_headers = F.broadcast(late_headers)
+    nonblank = lines.where(~is_blank(F.col("line")))
+    late_headers = (nonblank.groupBy("file_name").agg(F.min("byte_offset").alias("byte_offset"))
+                    .where(F.col("byte_offset") > 0))
     return (nonblank.where(F.col("byte_offset") > 0)
-            .join(late_headers, ["file_name", "byte_offset"], "left_anti"))
+            .join(stored(late_headers, "late-headers"), ["file_name", "byte_offset"], "left_anti"))
 
 
 def _with_fields(data: DataFrame) -> DataFrame:
@@ -77,12 +65,10 @@ def _flight_month() -> F.Column:
     return F.when(ok, F.make_date(year, month, F.lit(1)))
 
 
-def parse_flights(lines: DataFrame) -> DataFrame:
-    """Typed flight table, one row per data line (repeated lines and re-sent files stay)."""
-    data = _with_fields(flight_data_lines(lines))
-    return data.select(
-        "file_name",
-        "byte_offset",
+def _typed() -> list[F.Column]:
+    return [
+        F.col("file_name"),
+        F.col("byte_offset"),
         _text(CARRIER).alias("carrier"),
         _text(ORIGIN).alias("origin"),
         _text(DEST).alias("dest"),
@@ -92,7 +78,31 @@ def parse_flights(lines: DataFrame) -> DataFrame:
         parse_int(_text(CANCELLED)).alias("cancelled"),
         _text(CANCEL_CODE).alias("cancel_code"),
         _flight_month().alias("flight_month"),
-    )
+    ]
+
+
+def _reason() -> F.Column:
+    return (F.when(F.size("_f") < FIELD_COUNT, F.lit("short"))
+            .when(parse_int(_text(CANCELLED)).isNull(), F.lit("bad_flag")))
+
+
+def parse_flights(lines: DataFrame) -> DataFrame:
+    """Typed flight table, one row per data line (repeated lines and re-sent files stay)."""
+    return _with_fields(flight_data_lines(lines)).select(*_typed())
+
+
+def check_flights(lines: DataFrame) -> DataFrame:
+    """The typed flight table with ``reason`` and ``line`` filled for rejected lines, null for all others.
+
+    One pass gives both the table and its rejects.
+    """
+    data = _with_fields(flight_data_lines(lines)).withColumn("reason", _reason())
+    return data.select(*_typed(), "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
+
+
+def rejects_of(checked: DataFrame) -> DataFrame:
+    """``(file_name, byte_offset, reason, line)`` of the rejected rows of a checked flight table."""
+    return checked.where(F.col("reason").isNotNull()).select("file_name", "byte_offset", "reason", "line")
 
 
 def flight_row_rejects(lines: DataFrame) -> DataFrame:
@@ -101,11 +111,35 @@ def flight_row_rejects(lines: DataFrame) -> DataFrame:
     'short': fewer than 29 comma-separated fields; else 'bad_flag': the
     cancelled field is not an integer.  Other oddities are not rejects.
     """
-    data = _with_fields(flight_data_lines(lines))
-    reason = (F.when(F.size("_f") < FIELD_COUNT, F.lit("short"))
-              .when(parse_int(_text(CANCELLED)).isNull(), F.lit("bad_flag")))
-    return (data.select("file_name", "byte_offset", reason.alias("reason"), "line")
-            .where(F.col("reason").isNotNull()))
+    return rejects_of(_with_fields(flight_data_lines(lines)).withColumn("reason", _reason()))
+
+
+def distinct_flights(lines: DataFrame) -> DataFrame:
+    """The typed flight table with each flight once, and its number of ``copies``.
+
+    Feeds repeat lines and send whole files again; lines of the same text report the same
+    flight.  The copy that landed first stays (ties: smallest file name, then offset).
+    Rejected lines are left out.  Copies combine in each task before the shuffle.
+    """
+    place = F.struct("landed_at", "file_name", "byte_offset")
+    once = (flight_data_lines(lines).groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+            .select("line", "first.file_name", "first.byte_offset", "copies"))
+    return _with_fields(once).where(_reason().isNull()).select(*_typed(), "copies")
+
+
+def parse_plans(lines: DataFrame) -> DataFrame:
+    """``(file_name, byte_offset, day, arr_delay)`` and what is known before departure.
+
+    ``month``, ``weekday``, ``departure`` (scheduled hour), ``carrier``, ``duration`` (planned half hours), ``origin`` and ``dest`` are text.
+    Rejected lines and flights without an arrival delay are left out.
+    """
+    data = _with_fields(flight_data_lines(lines)).where(_reason().isNull())
+    planned = {name: _text(i) for name, i in PLANNED.items()}
+    planned["departure"] = F.floor(parse_int(planned["departure"]) / 100).cast("string")
+    planned["duration"] = F.floor(parse_int(planned["duration"]) / 30).cast("string")
+    rows = data.select("file_name", "byte_offset", parse_int(_text(DAY)).alias("day"), parse_int(_text(ARR_DELAY)).alias("arr_delay"),
+                       *[F.coalesce(value, F.lit("")).alias(name) for name, value in planned.items()])
+    return rows.where(F.col("arr_delay").isNotNull())
 
 
 def parse_delay_causes(lines: DataFrame) -> DataFrame:

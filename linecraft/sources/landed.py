@@ -40,44 +40,45 @@ def read_landed_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """Raw text files (or folders of them) as a landed line table.
+    """UTF-8 text files (or folders of them) as a landed line table.
 
-    Each file is read whole, split on line feeds (a trailing carriage return is
-    dropped with its line feed, counting one byte per break as the line table
-    does) and numbered by byte offset; ``landed_at`` is the file's modification
-    time.  A file is the unit of landing, so a file is never split across tasks.
+    A line ends at a line feed, a carriage return, or both together.  ``byte_offset`` counts
+    all bytes before the line, line ends and a byte order mark included; ``landed_at`` is the file's
+    modification time.  Spark splits large files: offsets are summed within each split, and a
+    first pass over the files gives the bytes before every split.
     """
     if not paths:
         raise ValueError("at least one input path is required")
-    files = (spark.read.text(list(paths), wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("landed_at"),
-                     F.col("value")))
-    # A final line break does not start another line.
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select("file_name", "landed_at",
-                         F.posexplode(F.split(body, "\n", -1)).alias("pos", "raw"))
-    lines = lines.where(~((F.col("pos") == 0) & (F.col("raw") == "") & (F.length(body) == 0)))
-    # Bytes before a line: running sum of the previous lines' lengths plus breaks.
-    w = Window.partitionBy("file_name").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum(F.octet_length("raw") + 1).over(w), F.lit(0)).cast("long")
-    return lines.select(
-        "file_name",
-        offset.alias("byte_offset"),
-        F.regexp_replace("raw", r"\r\z", "").alias("line"),
-        "landed_at",
-    )
+    files = spark.read.text(list(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size").alias("file_size"), F.col("_metadata.file_modification_time").alias("landed_at"), "value")
+    splits = files.groupBy("file_name", "split", "file_size").agg(F.sum(F.octet_length("value") + 1).alias("size"))
+    in_file = Window.partitionBy("file_name")
+    earlier = F.sum("size").over(in_file.orderBy("split")) - F.col("size")
+    # The reader drops a byte order mark; the file is then longer than its lines.
+    mark = F.when(F.col("file_size") - F.sum("size").over(in_file) >= 2, 3).otherwise(0)
+    starts = splits.select("file_name", "split", (earlier + mark).alias("start"))
+    ends_in_return = F.col("value").endswith("\r")
+    body = F.when(ends_in_return, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    parts = files.select("file_name", "split", "landed_at", F.monotonically_increasing_id().alias("nth"), ends_in_return.cast("int").alias("extra"),
+                         F.split(body, "\r", -1).alias("lines"))
+    lines = parts.select("file_name", "split", "landed_at", "nth", "extra", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "line"))
+    size = F.octet_length("line") + 1 + F.when(F.col("pos") == F.col("n") - 1, F.col("extra")).otherwise(0)
+    before = Window.partitionBy("file_name", "split").orderBy("nth", "pos").rowsBetween(Window.unboundedPreceding, -1)
+    placed = lines.withColumn("before", F.coalesce(F.sum(size).over(before), F.lit(0)))
+    return (placed.join(starts, ["file_name", "split"])
+            .select("file_name", (F.col("start") + F.col("before")).cast("long").alias("byte_offset"), "line", "landed_at"))
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Spread a line table over all task slots when its scan yields fewer splits.
+    """Spread a line table over all task slots when its scan yields far fewer splits.
 
     Per-line work (tokenizing, regex cleaning, per-line word counts) is CPU
-    bound; a small table stored as one row group would otherwise run in one
-    task.  Large tables already scan as many splits, and are returned as is.
+    bound; a table stored as one row group would otherwise run in one
+    task.  The shuffle pays only if it gives at least four times the tasks.
     """
     slots = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= slots:
+    if lines.rdd.getNumPartitions() * 4 > slots:
         return lines
     return lines.repartition(slots)
 
