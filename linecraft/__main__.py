@@ -12,7 +12,6 @@ import argparse
 
 from linecraft.plans import cards, cooccurrence, flights, incremental, scores, text
 from linecraft.session import build_session
-from linecraft.sources import read_landed_lines
 from linecraft.streaming import flights as flight_streams
 from linecraft.streaming import text as text_streams
 from linecraft.streaming.folding import landed_lines_stream
@@ -84,8 +83,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job in UPDATE_JOBS:
         if len(args.inputs) < 2:
             parser.error("give at least one input table and the state folder")
-        lines = read_landed_lines(spark, *args.inputs[:-1])
-        UPDATE_JOBS[args.job][0](spark, lines, args.inputs[-1], args.landed_before)
+        UPDATE_JOBS[args.job][0](spark, args.inputs[:-1], args.inputs[-1], args.landed_before)
     elif args.job in STREAM_JOBS:
         stream = landed_lines_stream(spark, args.landing, args.max_files)
         trigger = {"available_now": args.every is None, "processing_time": args.every}

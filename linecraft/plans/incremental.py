@@ -14,17 +14,23 @@ file.
   merge a bounded number of versions.
 * The typed flight table is append-only: each run adds the rows of its new
   files, and the table is the union of the committed runs.
+
+Finding new files reads only the names of landed files; text is then read only from
+the Parquet files that hold new ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.operators import cooccurrence as co
 from linecraft.operators import text as tx
 from linecraft.sinks import commits as log
-from linecraft.sources import flight_row_rejects, landed_before, parse_flights
+from linecraft.sources import check_flights, landed_before, rejects_of, spread
 from linecraft.streaming.folding import latest_values
 
 FILES_SCHEMA = "file_name string"
@@ -38,36 +44,47 @@ COMPACT_EVERY = 10
 
 
 def loaded_files(spark: SparkSession, state: str) -> DataFrame:
-    """``(file_name)`` of every file a committed run has taken."""
-    return log.committed_union(spark, state, "files", FILES_SCHEMA)
+    """``(file_name)`` of every file a committed run has taken: the newest base's list and the runs after it."""
+    base = log.latest_base(spark, state)
+    paths = [log.run_path(state, base.run_id, "files")] if base else []
+    paths += [log.run_path(state, c.run_id, "files") for c in log.commits(spark, state) if base is None or c.seq > base.seq]
+    return spark.read.schema(FILES_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], FILES_SCHEMA)
 
 
-def pending_lines(spark: SparkSession, lines: DataFrame, state: str,
-                  cutoff: str | None = None) -> DataFrame:
-    """Lines of landed files that no committed run has taken yet (landed before ``cutoff``)."""
-    if cutoff is not None:
-        lines = lines.where(landed_before(lines, cutoff))
-    return lines.join(loaded_files(spark, state), "file_name", "left_anti")
+def new_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The lines of landed ``files`` (file_name, part), read from the Parquet files that hold them."""
+    parts = [unquote(row["part"]) for row in files.select("part").distinct().collect()]
+    return spread(spark.read.parquet(*parts)).join(files.select("file_name").distinct(), "file_name", "left_semi")
 
 
-def _begin(spark: SparkSession, lines: DataFrame, state: str, cutoff: str | None):
-    """New lines, their file list and the run's bookkeeping, or None if nothing landed."""
-    new = pending_lines(spark, lines, state, cutoff)
+def _begin(spark: SparkSession, inputs: Sequence[str], state: str, cutoff: str | None):
+    """New lines and the run's bookkeeping, or None if nothing landed."""
+    landed = spark.read.parquet(*inputs).withColumn("part", F.col("_metadata.file_path"))
+    if cutoff is not None:
+        landed = landed.where(landed_before(landed, cutoff))
     run_id = log.new_run_id()
     files_path = log.run_path(state, run_id, "files")
-    new.select("file_name").distinct().write.mode("errorifexists").parquet(files_path)
-    files = spark.read.schema(FILES_SCHEMA).parquet(files_path)
+    (landed.select("file_name", "part").distinct().join(loaded_files(spark, state), "file_name", "left_anti")
+     .write.mode("errorifexists").parquet(files_path))
+    files = spark.read.schema(FILES_SCHEMA + ", part string").parquet(files_path)
     if files.isEmpty():
         return None
     done = log.commits(spark, state)
     seq = done[-1].seq + 1 if done else 1
-    # Only the files listed for this run are processed, even if more land meanwhile.
-    return new.join(files, "file_name", "left_semi"), run_id, seq
+    return new_lines(spark, files), run_id, seq
 
 
-def _finish(spark: SparkSession, state: str, run_id: str, seq: int) -> bool:
+def _finish(spark: SparkSession, state: str, run_id: str, seq: int, keys: Sequence[str] = (), schema: str = "") -> bool:
+    """Publish the run; now and then also a base with all files taken and, for upserts, all latest values."""
     if not log.commit(spark, state, run_id, seq):
         raise RuntimeError(f"another run committed sequence {seq} first; run again")
+    if seq % COMPACT_EVERY == 0:
+        base_id = log.new_run_id()
+        loaded_files(spark, state).write.mode("errorifexists").parquet(log.run_path(state, base_id, "files"))
+        if keys:
+            latest_values(spark, state, list(keys), spark.createDataFrame([], schema).schema).write.mode(
+                "errorifexists").parquet(log.run_path(state, base_id, "base"))
+        log.mark_base(spark, state, base_id, seq)
     return True
 
 
@@ -78,13 +95,7 @@ def _upsert(spark: SparkSession, state: str, run_id: str, seq: int, delta: DataF
     changed = (delta.alias("d").join(current.alias("c"), keys, "left")
                .select(*keys, (F.coalesce(F.col("c.n"), F.lit(0)) + F.col("d.n")).alias("n")))
     changed.write.mode("errorifexists").parquet(log.run_path(state, run_id, "data"))
-    _finish(spark, state, run_id, seq)
-    if seq % COMPACT_EVERY == 0:
-        base_id = log.new_run_id()
-        latest_values(spark, state, keys, spark.createDataFrame([], schema).schema).write.mode(
-            "errorifexists").parquet(log.run_path(state, base_id, "base"))
-        log.mark_base(spark, state, base_id, seq)
-    return True
+    return _finish(spark, state, run_id, seq, keys, schema)
 
 
 def word_counts_table(spark: SparkSession, state: str) -> DataFrame:
@@ -92,10 +103,10 @@ def word_counts_table(spark: SparkSession, state: str) -> DataFrame:
     return latest_values(spark, state, ["word"], spark.createDataFrame([], WORD_COUNT_SCHEMA).schema)
 
 
-def update_word_counts(spark: SparkSession, lines: DataFrame, state: str,
+def update_word_counts(spark: SparkSession, inputs: Sequence[str], state: str,
                        cutoff: str | None = None) -> bool:
     """Fold the counts of newly landed files into the stored table; False if none landed."""
-    begun = _begin(spark, lines, state, cutoff)
+    begun = _begin(spark, inputs, state, cutoff)
     if begun is None:
         return False
     new, run_id, seq = begun
@@ -114,14 +125,14 @@ def stripes_table(spark: SparkSession, state: str) -> DataFrame:
     return stripes.select("word", "stripe", co.stripe_total(F.col("stripe")).alias("total"))
 
 
-def update_stripes(spark: SparkSession, lines: DataFrame, state: str,
+def update_stripes(spark: SparkSession, inputs: Sequence[str], state: str,
                    cutoff: str | None = None) -> bool:
     """Merge the stripes of newly landed files into the stored stripes; False if none landed.
 
     Stripes are stored in long form (one row per word and neighbor), which
     is what the entry-wise merge needs; maps are built on reading.
     """
-    begun = _begin(spark, lines, state, cutoff)
+    begun = _begin(spark, inputs, state, cutoff)
     if begun is None:
         return False
     new, run_id, seq = begun
@@ -136,16 +147,15 @@ def flight_table(spark: SparkSession, state: str) -> DataFrame:
 
 def flight_rejects_table(spark: SparkSession, state: str) -> DataFrame:
     """The quarantined flight lines of every committed load."""
-    return log.committed_union(spark, state, "rejects", REJECT_SCHEMA)
+    return rejects_of(log.committed_union(spark, state, "data", REJECT_SCHEMA))
 
 
-def load_new_flight_files(spark: SparkSession, lines: DataFrame, state: str,
+def load_new_flight_files(spark: SparkSession, inputs: Sequence[str], state: str,
                           cutoff: str | None = None) -> bool:
     """Append the typed rows (and rejects) of newly landed flight files; False if none landed."""
-    begun = _begin(spark, lines, state, cutoff)
+    begun = _begin(spark, inputs, state, cutoff)
     if begun is None:
         return False
     new, run_id, seq = begun
-    parse_flights(new).write.mode("errorifexists").parquet(log.run_path(state, run_id, "data"))
-    flight_row_rejects(new).write.mode("errorifexists").parquet(log.run_path(state, run_id, "rejects"))
+    check_flights(new).write.mode("errorifexists").parquet(log.run_path(state, run_id, "data"))
     return _finish(spark, state, run_id, seq)

@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linecraft.operators import flights as ops
+from linecraft.operators.forecast import late_arrival_forecast
+from linecraft.operators.network import airport_importance
 from linecraft.plans.flights import airport_report, cancel_report, carrier_report
 from linecraft.sources import flight_row_rejects, parse_flights
 from tests.helpers import landed
@@ -47,6 +49,45 @@ def test_headers_and_blank_lines_are_dropped(flights):
     assert parse_flights(flights).count() == 11
 
 
+def test_late_headers_without_broadcast(spark, flights):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert parse_flights(flights).count() == 11
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_airport_importance_equals_power_iteration(spark):
+    routes = [("A", "B"), ("A", "B"), ("A", "C"), ("B", "A"), ("C", "C"), ("C", "A"), ("B", "D"), ("", "A")]
+    names = sorted({name for route in routes for name in route})
+    share = dict.fromkeys(names, 1 / len(names))
+    for _ in range(300):
+        new = dict.fromkeys(names, 0.0)
+        for name in names:
+            onward = [dest for origin, dest in routes if origin == name]
+            for dest in onward:
+                new[dest] += 0.85 * share[name] / len(onward)
+            for dest in names:
+                new[dest] += (0.15 if onward else 1.0) * share[name] / len(names)
+        share = new
+    got = airport_importance(spark.createDataFrame(routes, "origin string, dest string"))
+    assert {row.airport: row.importance for row in got.collect()} == pytest.approx(share, rel=1e-6)
+    assert airport_importance(spark.createDataFrame([], "origin string, dest string")).count() == 0
+
+
+def test_forecast_learns_from_earlier_days_and_knows_no_airport_list(spark):
+    # Made-up plans: flights from one airport are always late.
+    plans = [("f", i, i % 31 + 1, 60 if i % 2 else 0, "1", "2", "8", "AA", "3", "BAD" if i % 2 else "OK", "X") for i in range(620)]
+    plans.append(("f", 999, 25, 0, "1", "2", "8", "new", "3", "new", "new"))
+    schema = "file_name string, byte_offset long, day int, arr_delay int, month string, weekday string, departure string, carrier string, duration string, origin string, dest string"
+    got = {row.byte_offset: row for row in late_arrival_forecast(spark.createDataFrame(plans, schema)).collect()}
+    assert set(got) == {i for i in range(620) if i % 31 + 1 > 21} | {999}
+    assert all((row.p_on_time > 0.5) == (row.on_time == 1) for i, row in got.items() if i != 999) and 0 < got[999].p_on_time < 1
+    nothing = late_arrival_forecast(spark.createDataFrame(plans[-1:], schema)).collect()
+    assert [row.p_on_time for row in nothing] == [0.5]
+
+
 def test_carrier_rates(flights):
     got = {r.carrier: r.on_time_rate for r in ops.carrier_on_time_rate(parse_flights(flights)).collect()}
     assert got == pytest.approx({"AA": 2 / 3, "UA": 1.0, "PA (1)": 0.0})

@@ -25,17 +25,23 @@ def corpus_files(spark):
     return landed(spark, files, times)
 
 
+def table_of(lines, scratch, parts=1):
+    path = os.path.join(scratch, "landed lines")
+    lines.repartition(parts, "file_name").write.parquet(path)
+    return [path]
+
+
 @mock.patch.object(inc, "COMPACT_EVERY", 2)
 def test_word_counts_resume_after_a_stop(spark, scratch):
     lines = corpus_files(spark)
-    state = os.path.join(scratch, "wc")
-    assert inc.update_word_counts(spark, lines, state, "2006-01-15")
+    state, table = os.path.join(scratch, "wc"), table_of(lines, scratch)
+    assert inc.update_word_counts(spark, table, state, "2006-01-15")
     with mock.patch.object(commits, "commit", side_effect=RuntimeError("stopped")):
         with pytest.raises(RuntimeError):
-            inc.update_word_counts(spark, lines, state, "2006-02-01")
-    assert inc.update_word_counts(spark, lines, state, "2006-02-01")
-    assert inc.update_word_counts(spark, lines, state)
-    assert not inc.update_word_counts(spark, lines, state)
+            inc.update_word_counts(spark, table, state, "2006-02-01")
+    assert inc.update_word_counts(spark, table, state, "2006-02-01")
+    assert inc.update_word_counts(spark, table, state)
+    assert not inc.update_word_counts(spark, table, state)
     assert commits.latest_base(spark, state) is not None
     got = sorted(tuple(r) for r in inc.word_counts_table(spark, state).collect())
     assert got == sorted(tuple(r) for r in tops.word_count(lines).collect())
@@ -45,19 +51,33 @@ def test_flight_load_appends_each_file_once(spark, scratch):
     files = {f"ontime/2005/0{i}/f.csv": [HEADER] + [flight(*r) for r in ROWS] for i in range(1, 5)}
     times = {name: T0 + dt.timedelta(days=i) for i, name in enumerate(files)}
     lines = landed(spark, files, times)
-    state = os.path.join(scratch, "fl")
-    inc.load_new_flight_files(spark, lines, state, "2006-01-02 12:00:00")
-    inc.load_new_flight_files(spark, lines, state)
-    inc.load_new_flight_files(spark, lines, state)
+    state, table = os.path.join(scratch, "fl"), table_of(lines, scratch)
+    inc.load_new_flight_files(spark, table, state, "2006-01-02 12:00:00")
+    inc.load_new_flight_files(spark, table, state)
+    inc.load_new_flight_files(spark, table, state)
     got = sorted(tuple(r) for r in inc.flight_table(spark, state).collect())
     assert got == sorted(tuple(r) for r in parse_flights(lines).collect())
 
 
+def test_a_run_reads_text_only_where_new_files_lie(spark, scratch):
+    first, second = (os.path.join(scratch, name) for name in ("one", "two"))
+    lines = corpus_files(spark)
+    lines.where("file_name < 'corpus/news/b/doc_3'").coalesce(1).write.parquet(first)
+    lines.where("file_name >= 'corpus/news/b/doc_3'").coalesce(1).write.parquet(second)
+    state, read = os.path.join(scratch, "wc"), []
+    inc.update_word_counts(spark, [first], state)
+    count = tops.word_count
+    with mock.patch.object(tops, "word_count", lambda new: read.extend(new.inputFiles()) or count(new)):
+        inc.update_word_counts(spark, [first, second], state)
+    assert any("/two/" in path for path in read) and not any("/one/" in path for path in read)
+    assert sorted(map(tuple, inc.word_counts_table(spark, state).collect())) == sorted(map(tuple, count(lines).collect()))
+
+
 def test_stripes_upsert(spark, scratch):
     lines = corpus_files(spark)
-    state = os.path.join(scratch, "st")
-    inc.update_stripes(spark, lines, state, "2006-01-25")
-    inc.update_stripes(spark, lines, state)
+    state, table = os.path.join(scratch, "st"), table_of(lines, scratch)
+    inc.update_stripes(spark, table, state, "2006-01-25")
+    inc.update_stripes(spark, table, state)
     got = {r.word: (dict(r.stripe), r.total) for r in inc.stripes_table(spark, state).collect()}
     assert got["the"][1] == sum(got["the"][0].values())
     assert got["dog"][0] == {"the": 12}

@@ -39,3 +39,8 @@ def test_per_file_top_k_is_limited_before_the_shuffle(spark, data_root):
     df.write.format("noop").mode("overwrite").save()
     plan = physical(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["top_bigrams", "bigram_relative_frequency", "supported_bigram_percent"])
+def test_shares_come_from_stored_pair_counts(spark, data_root, name):
+    assert "corpus_lines" not in physical(getattr(text, name)(spark, os.path.join(data_root, "sf0.001")))

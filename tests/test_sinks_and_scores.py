@@ -43,6 +43,39 @@ def test_text_files_get_byte_offsets(spark, scratch):
     assert rows == [(0, "é a"), (5, ""), (6, "b")]
 
 
+def test_line_ends_marks_and_split_files(spark, scratch):
+    files = {"ends.txt": b"a\rb\r\n\r\n\x0bc\xe2\x80\xa8d\n\re\r", "mark.txt": b"\xef\xbb\xbfa\nb", "empty.txt": b"",
+             "long.txt": "".join(f"é{i}\n" * (i % 3 + 1) for i in range(3000)).encode()}
+    for name, data in files.items():
+        with open(os.path.join(scratch, name), "wb") as file:
+            file.write(data)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        got = {name: [] for name in files}
+        for row in read_text_files(spark, scratch).orderBy("byte_offset").collect():
+            got[os.path.basename(row.file_name)].append((row.byte_offset, row.line))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got["ends.txt"] == [(0, "a"), (2, "b"), (5, ""), (7, "\x0bc\u2028d"), (14, ""), (15, "e")]
+    assert got["mark.txt"] == [(3, "a"), (5, "b")] and got["empty.txt"] == []
+    assert len(got["long.txt"]) == 6000
+    assert all(files["long.txt"][at:at + len(line.encode()) + 1] == f"{line}\n".encode() for at, line in got["long.txt"])
+
+
+def test_stored_stripes_are_ranked_like_the_corpus(spark, scratch):
+    from linecraft.plans import cooccurrence as jobs
+    texts = {"one": ["the cat sat", "a cat"], "two": ["the dog sat", "a dog a cat"]}
+    for name, lines in texts.items():
+        landed(spark, {f"corpus/{name}/b/d.txt": lines}).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+        jobs.store_stripes(spark, [os.path.join(scratch, f"{name}.parquet")], os.path.join(scratch, f"{name}-stripes"))
+    jobs.run_stored_stripes_job(spark, [os.path.join(scratch, f"{name}-stripes") for name in texts], os.path.join(scratch, "top"))
+    landed(spark, {f"{name}.txt": lines for name, lines in texts.items()}).write.parquet(os.path.join(scratch, "all"))
+    jobs.run_pairs_job(spark, scratch, "all", os.path.join(scratch, "pairs"))
+    assert _text_lines(os.path.join(scratch, "top")) == _text_lines(os.path.join(scratch, "pairs")) != []
+    with pytest.raises(FileExistsError):
+        jobs.run_stored_stripes_job(spark, [os.path.join(scratch, "one-stripes")], os.path.join(scratch, "top"))
+
+
 def test_whole_jobs_write_results_and_reports(spark, scratch):
     src = os.path.join(scratch, "in1")
     landed(spark, {"ontime/a.csv": [HEADER] + [flight(*r) for r in ROWS]}).write.parquet(src)
