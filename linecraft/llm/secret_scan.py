@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +36,12 @@ def candidates(text: str) -> tuple[list[dict]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    taken = [(first, last) for first, _, last, _ in found]
+    found.sort()
+    starts, ends = [first for first, *_ in found], list(accumulate((last for _, _, last, _ in found), max))
     for m in OPAQUE.finditer(text):
-        if re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[0-9]", m[0]) and not any(a < m.end() and m.start() < b for a, b in taken):
+        before = bisect_left(starts, m.end())
+        free = before == 0 or ends[before - 1] <= m.start()
+        if free and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[0-9]", m[0]):
             found.append((m.start(), 3, m.end(), m[0]))
     return ([{"first": a, "kind": kind, "last": b, "value": hashlib.sha256(value.encode()).hexdigest()[:32]} for a, kind, b, value in sorted(found)],)
 
@@ -46,17 +51,20 @@ def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 1) ->
 
     Each secret has ``first``, ``last``, ``kind`` (an index into ``KINDS``), ``value`` (a hash), ``n_uses``, ``n_owners`` and ``live``: at most
     ``max_owners`` hold it.  Pattern matches always stay; random-looking strings stay only if live.
-    A null owner counts as one owner, a null text as empty.  Values are counted in
-    two steps, first per owner, so a value copied everywhere costs one row per task and owner.
+    A null owner counts as one owner, a null text as empty; repeated rows and rows without a doc_id get the secrets of their own text.
+    Values are counted in two steps, first per owner, so a value copied everywhere costs one row per task and owner.
     """
     scan = per_text(CANDIDATES, lambda: candidates)
-    found = docs.select("doc_id", F.coalesce(F.col(f"`{owner}`").cast("string"), F.lit("")).alias("owner"), scan("text")["candidates"].alias("candidates"))
-    each = stored(found.select("doc_id", "owner", F.explode("candidates").alias("c")).select("doc_id", "owner", "c.*"))
+    found = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce(F.col(f"`{owner}`").cast("string"), F.lit("")).alias("owner"),
+                               scan("text")["candidates"].alias("candidates")))
+    each = found.select("doc_id", "text_key", "owner", F.explode("candidates").alias("c")).select("doc_id", "text_key", "owner", "c.*")
     per_owner = each.groupBy("value", "owner").agg(F.count("*").alias("n"))
     held = per_owner.groupBy("value").agg(F.sum("n").alias("n_uses"), F.count("*").alias("n_owners"))
     judged = (each.join(held, "value").withColumn("live", F.col("n_owners") <= max_owners).where("kind < 3 or live")
-              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "kind", "last", "value", "n_uses", "n_owners", "live"))).alias("secrets")))
-    return docs.select("doc_id").join(judged, "doc_id", "left").withColumn("secrets", F.coalesce("secrets", F.array()))
+              .groupBy(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"))
+              .agg(F.sort_array(F.collect_set(F.struct("first", "kind", "last", "value", "n_uses", "n_owners", "live"))).alias("secrets")))
+    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key"))
+    return found.join(judged, same, "left").select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
 def listed(secrets: Column) -> Column:
