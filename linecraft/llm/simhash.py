@@ -128,7 +128,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` with only the row of each component's smallest doc_id; its columns stay as they are."""
-    kept = near_duplicates(docs, shingle, distance).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = whole_rows(docs)
-    return rows.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").select("row.*")
+    """``docs`` with only the smallest doc_id of each component; its columns stay as they are.
+
+    Rows that repeat a doc_id are one document and stay or go together.  Rows without a doc_id stay.
+    """
+    gone = near_duplicates(docs, shingle, distance).where("doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct()
+    return whole_rows(docs).join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti").select("row.*")
