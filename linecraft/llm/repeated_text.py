@@ -127,13 +127,15 @@ def encode_run(items: list[tuple]) -> bytes:
     """``items`` are (suffix, left side, least and greatest offset, doc_id, position).
 
     Sorted and front-coded.  Items equal but for their place travel as one, the earliest; ``copies`` lists the others.
+    An item given twice, from a repeated row, counts once.
     """
     items.sort()
     shared, tails, kept, copies = [], [], [], []
     before: tuple = (b"",)
     for item in items:
         if item[:4] == before[:4]:
-            copies.append(item[2:])
+            if item[4:] != before[4:]:
+                copies.append(item[2:])
             continue
         length = common(before[0], item[0], 0)
         shared.append(length)
@@ -208,6 +210,8 @@ def repeated_windows(share: np.ndarray, left: list[bytes], least: np.ndarray, mo
     differ = sides[order][1:] != sides[order][:-1]
     left_share = np.append(0, np.where(differ.any(axis=1), differ.argmax(axis=1), 72))
     by_place = np.lexsort((at, doc))
+    # A repeated row brings the same places again, which are not earlier ones.
+    by_place = by_place[np.append(True, (np.diff(doc[by_place]) != 0) | (np.diff(at[by_place]) != 0))]
     low, high = np.full(n, WINDOW), np.full(n, -1)
     for offset in range(GRAMS):
         has = by_place[(least[by_place] <= offset) & (offset <= most[by_place])]
@@ -261,7 +265,7 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, the ``kept`` bytes and the removed ``spans`` (start, end), which neither touch nor overlap.
 
     A byte goes if some 100 bytes around it also start earlier: in a smaller doc_id, or before in the same text.
-    Null texts count as empty; rows without a doc_id keep their text and take no part.
+    Null texts count as empty; rows without a doc_id keep their text and take no part.  Repeated rows are one document, given back as often.
     """
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
 

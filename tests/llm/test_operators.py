@@ -182,6 +182,20 @@ def test_learned_scores_on_held_out_rows(spark, data_root):
         assert all(row["share"] > 0.8 for row in right), (label, right)
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    """A row stored twice is no copy of itself, and a row without a doc_id is not lost.  The password is made up."""
+    rng = random.Random(8)
+    one, other = words(rng, 60) + " password = abcd1234efgh", words(rng, 60)
+    rows = [(1, one), (1, one), (2, f"{other} {one}"), (None, other), (None, other + " token: 99887766aa"), (3, None), (3, None)]
+    docs = spark.createDataFrame([(i, text, "s") for i, text in rows], "doc_id long, text string, source string").repartition(4)
+    n_bytes, start = len(one.encode()), len(other.encode()) + 1
+    cut = sorted(((row["doc_id"] or 0, [tuple(span) for span in row["spans"]]) for row in repeated_text.drop_repeated_text(docs).collect()))
+    assert cut == [(0, []), (0, []), (1, []), (1, []), (2, [(start, start + n_bytes)]), (3, []), (3, [])]
+    found = sorted((row["doc_id"] or 0, len(row["secrets"])) for row in secret_scan.scan_secrets(docs).collect())
+    assert found == [(0, 0), (0, 1), (1, 1), (1, 1), (2, 1), (3, 0), (3, 0)]
+    assert sorted(row["doc_id"] or 0 for row in simhash.one_of_each(docs).collect()) == [0, 0, 1, 1, 2, 3, 3]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id string, text string")
