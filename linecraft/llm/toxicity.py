@@ -121,7 +121,7 @@ def score_text(model: ToxicityModel, text: str) -> tuple:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000, max_words: int = 50_000,
-                   certainty: float = 4.0, neutral: float = 0.3) -> ToxicityModel:
+                   certainty: float = 3.0, neutral: float = 0.3) -> ToxicityModel:
     """Fit on ``labels`` (doc_id, toxic).
 
     At most ``max_labels`` labelled documents take part, chosen by a hash of doc_id, so the model
