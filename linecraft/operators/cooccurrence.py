@@ -26,13 +26,10 @@ from pyspark.sql.window import Window
 
 from linecraft.functions import ascii_words
 from linecraft.operators.text import best_neighbor
-from linecraft.session import bounded_broadcast, stored
+from linecraft.session import stored
 
 LINE_ID = ("file_name", "byte_offset")
 TOP_K = 100
-# Candidate words are broadcast to the line scan when at most this many;
-# beyond it the same join runs as a shuffle join.
-MAX_BROADCAST_WORDS = 2_000_000
 
 
 def _entries(s: Column) -> Column:
@@ -224,9 +221,13 @@ def candidate_words(le: DataFrame, k: int) -> DataFrame:
 
 
 def _candidate_counts(lines: DataFrame, k: int) -> DataFrame:
-    """``(word, neighbor, n, total)`` for the candidate words only."""
+    """``(word, neighbor, n, total)`` for the candidate words only.
+
+    The candidates are stored first, so Spark knows their size in bytes and sends them to the line
+    scan only if they fit under its broadcast threshold.
+    """
     le = line_entries(lines)
-    cands, _ = bounded_broadcast(candidate_words(le, k), MAX_BROADCAST_WORDS)
+    cands = stored(candidate_words(le, k), "candidate-words")
     rows = (le.select(F.explode("e").alias("a"), "e")
             .join(cands.select(F.col("word").alias("_w")), F.col("a.word") == F.col("_w"), "left_semi"))
     return _expand(rows).join(cands, "word")

@@ -67,20 +67,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(shared_root(df.sparkSession), name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
-    """``(df, n)``: ``df`` hinted for broadcast when its row count ``n`` is at most ``max_rows``.
-
-    Beyond the bound ``df`` comes back unhinted and ``n`` is ``max_rows + 1``.
-
-    The row count is checked before any broadcast, so a side that grows with
-    the data falls back to a shuffle join instead of overwhelming executors.
-    When the session has a checkpoint folder (``spark.checkpoint.dir``), the
-    side is checkpointed there first: counting and joining then read the
-    stored rows instead of recomputing them, and the lineage is cut.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        df = df.checkpoint(eager=True)
-    n = df.limit(max_rows + 1).count()
-    return (F.broadcast(df), n) if n <= max_rows else (df, n)

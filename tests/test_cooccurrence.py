@@ -97,3 +97,18 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(tuple(r) for r in ops.cooccurrence_counts(lines.coalesce(1)).collect())
     many = sorted(tuple(r) for r in ops.cooccurrence_counts(lines.repartition(7)).collect())
     assert one == many
+
+
+def test_top_pairs_are_the_same_without_broadcasts(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    rng = random.Random(4)
+    lines = [" ".join(rng.choices("abcdefgh", k=6)) for _ in range(60)]
+    spark.conf.set(setting, "-1")
+    try:
+        top = ops.top_cooccurrence_pairs(corpus(spark, lines), 9)
+        got = [tuple(row) for row in top.collect()]
+        assert "BroadcastHashJoin" not in top._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert got == brute_force(lines, 9)[0]
