@@ -89,12 +89,16 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     marked = made.select("template", "license", "wanted", "width", F.explode(bands(F.col("wanted"))).alias("b")).select("*", "b.*").drop("b")
     met = (windows.select("*", F.explode(bands(F.col("window"))).alias("b")).select("doc_id", "width", "start", "window", "b.*")
            .join(F.broadcast(marked), ["width", "band", "least"]))
-    shared = F.size(F.array_intersect("window", "wanted")) / F.size("wanted")
-    found = (met.select("doc_id", "license", "start", "width", shared.alias("containment")).where(F.col("containment") >= share)
-             .groupBy("doc_id", "license", "start").agg(F.max("containment").alias("containment"), F.max("width").alias("width")))
-    # Notices of two versions share most words: at one place only the fullest match counts.
-    there = found.groupBy("doc_id").agg(F.collect_list(F.struct("license", "start", "width", "containment")).alias("all"))
-    beaten = lambda m: lambda o: (o["containment"] > m["containment"]) & (F.abs(o["start"] - m["start"]) <= F.greatest(o["width"], m["width"]))
+    full = F.size(F.array_intersect("window", "wanted")) / F.size("wanted")
+    places = F.filter(F.sequence(F.lit(0), F.size("window") - 1), lambda i: F.array_contains("wanted", F.get("window", i)))
+    found = (met.select("doc_id", "license", "template", "start", "window", "wanted", full.alias("containment")).where(F.col("containment") >= share)
+             .dropDuplicates(["doc_id", "template", "start"])
+             .select("doc_id", "license", "start", "containment", F.array_intersect("window", "wanted").alias("shared"),
+                     F.transform(places, lambda i: i + F.col("start")).alias("places")))
+    # Notices of two versions share most words: a match counts only if a fuller one at its place leaves some of its shingles unexplained.
+    there = found.groupBy("doc_id").agg(F.collect_list(F.struct("license", "start", "containment", "shared", "places")).alias("all"))
+    beaten = lambda m: lambda o: ((o["containment"] > m["containment"]) & F.arrays_overlap(o["places"], m["places"])
+                                  & (F.size(F.array_except(m["shared"], o["shared"])) == 0))
     best = there.select("doc_id", F.inline(F.filter("all", lambda m: ~F.exists("all", beaten(m)))))
     return (best.groupBy("doc_id", "license")
             .agg(F.max("containment").alias("containment"), F.max_by("start", F.struct("containment", -F.col("start"))).alias("first_word")))

@@ -151,6 +151,15 @@ def test_licenses(spark):
     assert {(row["doc_id"], row["license"]) for row in licenses.find_licenses(table).collect()} == {(0, "MIT"), (1, "GPL-3.0")}
 
 
+def test_neighbouring_notices_of_two_licenses(spark):
+    mit = ("Permission is granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+           " (the Software), to deal in the Software without restriction")
+    gpl = "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"
+    texts = [f"The text is licensed under CC BY 4.0. For the code: {mit}.", f"You may share {gpl}, or any later version. See the GNU General Public License."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(row["doc_id"], row["license"]) for row in licenses.find_licenses(table).collect()} == {(0, "MIT"), (0, "CC-BY-4.0"), (1, "GPL-3.0")}
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(500)] + [(500 + i, [0.5] * 6) for i in range(40)]
