@@ -34,13 +34,35 @@ NOTICES = {
         "licensed under the GNU General Public License, version 2",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
+    "LGPL-3.0": [
+        "licensed under the GNU Lesser General Public License, version 3",
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ],
+    "LGPL-2.1": [
+        "licensed under the GNU Lesser General Public License, version 2.1",
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+    ],
+    "AGPL-3.0": [
+        "licensed under the GNU Affero General Public License, version 3",
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0",
+        "CC0 1.0 Universal Public Domain Dedication",
+        "has waived all copyright and related or neighboring rights to",
+    ],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0", "made available under the terms of the Eclipse Public License v. 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "Zlib": ["In no event will the authors be held liable for any damages arising from the use of this software"],
 }
+for terms, words in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for version, scope in {"4.0": "International", "3.0": "Unported"}.items():
+        NOTICES[f"CC-{terms}-{version}"] = [f"Licensed under CC {terms} {version}", f"licensed under a Creative Commons {words} {version} {scope} License"]
 
 
 def bind(value: Column, body) -> Column:

@@ -160,6 +160,13 @@ def test_neighbouring_notices_of_two_licenses(spark):
     assert {(row["doc_id"], row["license"]) for row in licenses.find_licenses(table).collect()} == {(0, "MIT"), (0, "CC-BY-4.0"), (1, "GPL-3.0")}
 
 
+def test_every_notice_names_its_own_license_only(spark):
+    texts = [(name, f"Some words before it. {notice}. Other words follow.") for name, notices in licenses.NOTICES.items() for notice in notices]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    assert {(row["doc_id"], row["license"]) for row in licenses.find_licenses(table).collect()} == {(i, name) for i, (name, _) in enumerate(texts)}
+    assert {"LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "CC-BY-SA-4.0", "CC-BY-SA-3.0", "CC0-1.0"} <= set(licenses.NOTICES)
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(500)] + [(500 + i, [0.5] * 6) for i in range(40)]
