@@ -8,10 +8,14 @@ from the anchor on, front-codes the sorted run (each suffix as the length it sha
 rest) and sends it to the gram's part.  There a loser tree merges the runs.  It knows how long a
 prefix each suffix shares with the last one it put out, so it never compares those bytes again, and the shared
 lengths it passes on tell which windows are equal to the right of the anchor; sorting the left sides tells the rest.
+
+A gram of a very common passage would bring one part more anchors than a task can hold.  The windows of such grams
+are dealt out one by one instead, each by a hash of its bytes, and a task sends only the earliest place of each.
 """
 
 from __future__ import annotations
 
+import hashlib
 import pickle
 import zlib
 from collections.abc import Iterator
@@ -77,7 +81,7 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def repeated_anchors(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and its anchors whose gram the corpus holds more than once, as an array ``places`` (position and offsets)."""
+    """``doc_id`` and its anchors whose gram the corpus holds more than once: the arrays ``grams`` and ``places`` (position and offsets)."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -110,7 +114,8 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
     meeting = F.when(F.col("place") >= APART, F.xxhash64("doc_id", "place")).otherwise(F.col("gram"))
     place = F.col("place").bitwiseAND(F.lit(KNOWN - 1))
     return (found.repartition(meeting).sortWithinPartitions("gram").mapInPandas(neighbours, rows)
-            .groupBy("doc_id").agg(F.collect_list(place).alias("places")))
+            .groupBy("doc_id").agg(F.collect_list(F.struct("gram", place.alias("place"))).alias("anchors"))
+            .select("doc_id", F.col("anchors.gram").alias("grams"), F.col("anchors.place").alias("places")))
 
 
 def common(a: bytes, b: bytes, at: int) -> int:
@@ -123,35 +128,71 @@ def common(a: bytes, b: bytes, at: int) -> int:
     return min(at, end)
 
 
-def encode_run(items: list[tuple]) -> bytes:
-    """``items`` are (suffix, left side, least and greatest offset, doc_id, position).
+def unlike(items: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """``items``, sorted, without those equal to another but for their place; and the repeated spans (doc_id, start, end) of these.
 
-    Sorted and front-coded.  Items equal but for their place travel as one, the earliest; ``copies`` lists the others.
+    ``items`` are (suffix, left side, least and greatest offset, doc_id, position).  The earliest of equals stays.
     An item given twice, from a repeated row, counts once.
     """
     items.sort()
-    shared, tails, kept, copies = [], [], [], []
-    before: tuple = (b"",)
+    kept, spans = [], []
+    before: tuple = ()
     for item in items:
-        if item[:4] == before[:4]:
-            if item[4:] != before[4:]:
-                copies.append(item[2:])
-            continue
-        length = common(before[0], item[0], 0)
-        shared.append(length)
-        tails.append(item[0][length:])
-        kept.append(item[1:])
+        if item[:4] != before[:4]:
+            kept.append(item)
+        elif item[4:] != before[4:]:
+            _, _, least, most, doc_id, at = item
+            spans.append((doc_id, at - most, at - least + WINDOW))
         before = item
-    return zstandard.compress(pickle.dumps((shared, tails, kept, copies)), 3)
+    return kept, spans
+
+
+def earliest_windows(windows: Iterator[tuple]) -> tuple[dict, list[tuple]]:
+    """The earliest place (doc_id, start) of each window, given as (key, place), and the spans of its other places."""
+    first, spans = {}, []
+    for key, place in windows:
+        other = first.setdefault(key, place)
+        if other != place:
+            first[key], (doc_id, start) = min(other, place), max(other, place)
+            spans.append((doc_id, start, start + WINDOW))
+    return first, spans
+
 
+def windows_of(items: list[tuple]) -> Iterator[tuple]:
+    """Every window that names one of the anchors, as (bytes, place)."""
+    for suffix, left, least, most, doc_id, at in items:
+        around = left + suffix
+        for start in range(most - least + 1):
+            yield around[start:start + WINDOW], (doc_id, at - most + start)
 
-def decode_run(run: bytes) -> tuple[list[bytes], list[int], list[tuple], list[tuple]]:
-    shared, tails, kept, copies = pickle.loads(zstandard.decompress(run))
+
+def packed_rows(rows: list) -> bytes:
+    return zstandard.compress(pickle.dumps(rows), 3)
+
+
+def unpacked_rows(data: bytes) -> list:
+    return pickle.loads(zstandard.decompress(data))
+
+
+def encode_run(items: list[tuple]) -> bytes:
+    """Items as in ``unlike``, sorted and front-coded."""
+    items.sort()
+    shared, tails, before = [], [], b""
+    for suffix, *_ in items:
+        length = common(before, suffix, 0)
+        shared.append(length)
+        tails.append(suffix[length:])
+        before = suffix
+    return packed_rows([shared, tails, [item[1:] for item in items]])
+
+
+def decode_run(run: bytes) -> tuple[list[bytes], list[int], list[tuple]]:
+    shared, tails, kept = unpacked_rows(run)
     suffixes, before = [], b""
     for length, tail in zip(shared, tails):
         before = before[:length] + tail
         suffixes.append(before)
-    return suffixes, shared, kept, copies
+    return suffixes, shared, kept
 
 
 def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int, int, int]]:
@@ -226,39 +267,74 @@ def repeated_windows(share: np.ndarray, left: list[bytes], least: np.ndarray, mo
     return low, high
 
 
-def repeated_spans(docs: DataFrame, part_items: int = 100_000) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of byte runs that lie in repeated windows; runs may overlap.
+def dealt_anchors(docs: DataFrame, part_items: int) -> DataFrame:
+    """What has to meet in each ``part``, as ``data`` of a ``kind``: a sorted "run" of anchors, "windows" of common grams, or "spans" already found.
 
-    About ``part_items`` anchors meet in one part.
+    A gram is common if it has more than ``part_items`` anchors.
     """
     places = stored(repeated_anchors(docs))
-    parts = int((places.agg(F.sum(F.size("places"))).first()[0] or 0) // part_items + 1)
+    total = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    # Either way gives the same spans, so a sample of about a thousand anchors for each common gram is enough to choose.
+    rate = min(1.0, 1000 / part_items)
+    sampled = places.select(F.explode("grams").alias("gram")).where(F.rand(1) < rate).groupBy("gram").count()
+    often = {row["gram"]: row["count"] / rate for row in sampled.where(F.col("count") > part_items * rate).collect()} if total > part_items else {}
+    # About every 35th window names a new anchor.
+    parts = int((total + GRAMS // 2 * sum(often.values())) // part_items + 1)
 
     def sort_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 runs: dict[int, list] = {}
-                for doc_id, data, places in batch[start:start + 2000][["doc_id", "packed", "places"]].itertuples(index=False):
+                common_items: list[tuple] = []
+                for doc_id, data, grams, places in batch[start:start + 2000][["doc_id", "packed", "grams", "places"]].itertuples(index=False):
                     text = zstandard.decompress(data)
-                    for place in places.tolist():
+                    for gram, place in zip(grams.tolist(), places.tolist()):
                         at, least, most = place >> 16, place >> 8 & 255, place & 255
-                        part = zlib.crc32(text[at:at + GRAM]) % parts
-                        runs.setdefault(part, []).append((text[at:at + WINDOW - least], text[at - most:at], least, most, doc_id, at))
-                yield pd.DataFrame({"part": list(runs), "run": [encode_run(items) for items in runs.values()]})
+                        items = common_items if gram in often else runs.setdefault(zlib.crc32(text[at:at + GRAM]) % parts, [])
+                        items.append((text[at:at + WINDOW - least], text[at - most:at], least, most, doc_id, at))
+                rows, spans = [], []
+                for part, items in runs.items():
+                    kept, copies = unlike(items)
+                    rows.append((part, "run", encode_run(kept)))
+                    spans += copies
+                kept, copies = unlike(common_items)
+                first, others = earliest_windows(windows_of(kept))
+                dealt: dict[int, list] = {}
+                for window, place in first.items():
+                    key = hashlib.blake2b(window, digest_size=16).digest()
+                    dealt.setdefault(int.from_bytes(key[:8]) % parts, []).append((key, place))
+                rows += [(part, "windows", packed_rows(windows)) for part, windows in dealt.items()]
+                # Copies met here are known to repeat; any part can pass them on.
+                if spans := spans + copies + others:
+                    data = packed_rows(spans)
+                    rows.append((zlib.crc32(data) % parts, "spans", data))
+                yield pd.DataFrame(rows, columns=["part", "kind", "data"])
+
+    return packed(docs).join(places, "doc_id").mapInPandas(sort_runs, "part int, kind string, data binary")
+
+
+def repeated_spans(docs: DataFrame, part_items: int = 100_000) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of byte runs that lie in repeated windows; runs may overlap.
+
+    About ``part_items`` anchors or windows meet in one part.
+    """
 
     def merge(batch: pd.DataFrame) -> pd.DataFrame:
-        runs = [decode_run(run) for run in batch["run"]]
-        rows = [(share, *runs[run][2][i]) for run, i, share in merge_runs([run[:2] for run in runs])]
-        share, left, *numbers = zip(*rows)
-        least, most, doc, at = (np.array(column, np.int64) for column in numbers)
-        low, high = repeated_windows(np.array(share), left, least, most, doc, at)
-        copies = np.array([copy for run in runs for copy in run[3]], np.int64).reshape(-1, 4)
-        low, high, doc, at = (np.append(a, b) for a, b in zip((low, high, doc, at), copies.T))
-        hit = low <= high
-        return pd.DataFrame({"doc_id": doc[hit], "start": (at - high)[hit], "end": (at - low)[hit] + WINDOW})
-
-    return (packed(docs).join(places, "doc_id").mapInPandas(sort_runs, "part int, run binary")
-            .groupBy("part").applyInPandas(merge, "doc_id long, start long, end long"))
+        of_kind = lambda kind: batch["data"][batch["kind"] == kind]
+        spans = [span for data in of_kind("spans") for span in unpacked_rows(data)]
+        spans += earliest_windows(window for data in of_kind("windows") for window in unpacked_rows(data))[1]
+        found = [np.array(spans, np.int64).reshape(-1, 3)]
+        runs = [decode_run(data) for data in of_kind("run")]
+        if runs:
+            rows = [(share, *runs[run][2][i]) for run, i, share in merge_runs([run[:2] for run in runs])]
+            share, left, *numbers = zip(*rows)
+            least, most, doc, at = (np.array(column, np.int64) for column in numbers)
+            low, high = repeated_windows(np.array(share), left, least, most, doc, at)
+            hit = low <= high
+            found.append(np.column_stack((doc[hit], (at - high)[hit], (at - low)[hit] + WINDOW)))
+        return pd.DataFrame(np.concatenate(found), columns=["doc_id", "start", "end"])
+
+    return dealt_anchors(docs, part_items).groupBy("part").applyInPandas(merge, "doc_id long, start long, end long")
 
 
 def drop_repeated_text(docs: DataFrame) -> DataFrame:

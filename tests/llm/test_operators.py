@@ -50,6 +50,22 @@ def test_repeated_text_equals_brute_force(docs, rows):
     assert got == expected and any(len(got[i]) < len((text or "").encode()) for i, text, *_ in rows)
 
 
+def test_common_passage_is_dealt_out(spark):
+    """No part gets an anchor from each copy of the passage, and the spans stay the same."""
+    rng = random.Random(4)
+    passage = words(rng, 60)
+    texts = [f"{words(rng, 20)} {passage} {words(rng, 20)}" for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    covered = lambda spans: {(row["doc_id"], i) for row in spans.collect() for i in range(row["start"], row["end"])}
+    dealt, expected = covered(repeated_text.repeated_spans(docs, part_items=100)), covered(repeated_text.repeated_spans(docs))
+    n_bytes = len(passage.encode())
+    assert dealt == expected and len(dealt) >= 299 * n_bytes
+    anchors = defaultdict(int)
+    for row in repeated_text.dealt_anchors(docs, part_items=100).where("kind = 'run'").collect():
+        anchors[row["part"]] += len(repeated_text.decode_run(row["data"])[0])
+    assert max(anchors.values(), default=0) < 200
+
+
 def test_merged_runs_are_sorted_with_right_shares():
     rng = random.Random(1)
     runs = []
