@@ -250,9 +250,9 @@ def repeated_windows(share: np.ndarray, left: list[bytes], least: np.ndarray, mo
     order = np.lexsort(sides.view(">u8").T[::-1])
     differ = sides[order][1:] != sides[order][:-1]
     left_share = np.append(0, np.where(differ.any(axis=1), differ.argmax(axis=1), 72))
-    by_place = np.lexsort((at, doc))
-    # A repeated row brings the same places again, which are not earlier ones.
-    by_place = by_place[np.append(True, (np.diff(doc[by_place]) != 0) | (np.diff(at[by_place]) != 0))]
+    by_place = np.lexsort((least, at, doc))
+    # A repeated row brings the same places again, which are not earlier ones.  An anchor at the edge of two pieces comes twice, with other offsets.
+    by_place = by_place[np.append(True, np.any([np.diff(column[by_place]) != 0 for column in (doc, at, least, most)], axis=0))]
     low, high = np.full(n, WINDOW), np.full(n, -1)
     for offset in range(GRAMS):
         has = by_place[(least[by_place] <= offset) & (offset <= most[by_place])]

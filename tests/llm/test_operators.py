@@ -77,6 +77,16 @@ def test_merged_runs_are_sorted_with_right_shares():
     assert all(share == len(os.path.commonprefix([a, b])) for (a, _), (b, share) in zip(merged, merged[1:]))
 
 
+def test_anchor_at_the_edge_of_two_pieces_keeps_all_its_windows():
+    """The second document's anchor comes once for each piece, with the offsets of the windows there."""
+    text = words(random.Random(6), 40).encode()
+    items = [(1, 0, 60, 100), (2, 0, 30, 100), (2, 31, 60, 100)]
+    left, share = [text[100 - most:100] for _, _, most, _ in items], np.array([0, 100, 69])
+    doc, least, most, at = np.array(items).T
+    low, high = repeated_text.repeated_windows(share, left, least, most, doc, at)
+    assert list(zip(low.tolist(), high.tolist()))[1:] == [(0, 30), (31, 60)]
+
+
 def kept_lines(rows):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").encode().lower() if len(line.strip(" \t\n\x0b\x0c\r")) >= 40 else None
     holders = defaultdict(set)
