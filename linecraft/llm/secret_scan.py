@@ -1,9 +1,9 @@
-"""Secrets in texts, told apart from copied examples by how many owners hold them.
+"""Secrets in texts, told apart from copied examples by how many owners and repositories hold them.
 
 Patterns find assigned passwords and tokens, access keys and long hexadecimal strings.  Strings
 that only look random are candidates too.  The corpus decides about those: a hash of each
-candidate's value is counted over the whole corpus and by distinct owners.  A value that many owners hold is
-an example that people copy; one that a single owner holds looks live and is reported as well.
+candidate's value is counted over the whole corpus, by distinct owners and by distinct repositories.  A value that many
+owners or many repositories hold is an example that people copy; one that few hold looks live and is reported as well.
 """
 
 from __future__ import annotations
@@ -46,23 +46,29 @@ def candidates(text: str) -> tuple[list[dict]]:
     return ([{"first": a, "kind": kind, "last": b, "value": hashlib.sha256(value.encode()).hexdigest()[:32]} for a, kind, b, value in sorted(found)],)
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 1) -> DataFrame:
+def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 1, repository: str = "doc_id", max_repositories: int = 5) -> DataFrame:
     """One row per document: ``doc_id`` and ``secrets``, an array ordered by position.
 
-    Each secret has ``first``, ``last``, ``kind`` (an index into ``KINDS``), ``value`` (a hash), ``n_uses``, ``n_owners`` and ``live``: at most
-    ``max_owners`` hold it.  Pattern matches always stay; random-looking strings stay only if live.
-    A null owner counts as one owner, a null text as empty; repeated rows and rows without a doc_id get the secrets of their own text.
-    Values are counted in two steps, first per owner, so a value copied everywhere costs one row per task and owner.
+    Each secret has ``first``, ``last``, ``kind`` (an index into ``KINDS``), ``value`` (a hash), ``n_uses``, ``n_owners``, ``n_repositories`` and
+    ``live``: at most ``max_owners`` and at most ``max_repositories`` hold it.  Pattern matches always stay; random-looking strings stay only if live.
+    Without a column of repositories each document stands for one; a live key may then lie in a few files of its project.
+    A null owner counts as one owner, a text without a repository as its own, a null text as empty; repeated rows and rows without a doc_id
+    get the secrets of their own text.  Values are counted in steps, first per repository, then per owner, so no task meets all uses of a value.
     """
     scan = per_text(CANDIDATES, lambda: candidates)
     found = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce(F.col(f"`{owner}`").cast("string"), F.lit("")).alias("owner"),
+                               F.coalesce(F.col(f"`{repository}`").cast("string"), F.concat(F.lit("text "), F.xxhash64("text"))).alias("repository"),
                                scan("text")["candidates"].alias("candidates")))
-    each = found.select("doc_id", "text_key", "owner", F.explode("candidates").alias("c")).select("doc_id", "text_key", "owner", "c.*")
-    per_owner = each.groupBy("value", "owner").agg(F.count("*").alias("n"))
-    held = per_owner.groupBy("value").agg(F.sum("n").alias("n_uses"), F.count("*").alias("n_owners"))
-    judged = (each.join(held, "value").withColumn("live", F.col("n_owners") <= max_owners).where("kind < 3 or live")
+    each = found.select("doc_id", "text_key", "owner", "repository", F.explode("candidates").alias("c")).select("doc_id", "text_key", "owner", "repository", "c.*")
+    # A repository that several owners share counts with one of them only.
+    per_repository = each.groupBy("value", "repository").agg(F.count("*").alias("n"), F.collect_set("owner").alias("owners"))
+    per_owner = (per_repository.select("value", F.posexplode("owners").alias("nth", "owner"), "n")
+                 .groupBy("value", "owner").agg(F.sum(F.when(F.col("nth") == 0, F.col("n"))).alias("n"), F.count_if(F.col("nth") == 0).alias("n_repositories")))
+    held = per_owner.groupBy("value").agg(F.sum("n").alias("n_uses"), F.count("*").alias("n_owners"), F.sum("n_repositories").alias("n_repositories"))
+    live = (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)
+    judged = (each.join(held, "value").withColumn("live", live).where("kind < 3 or live")
               .groupBy(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"))
-              .agg(F.sort_array(F.collect_set(F.struct("first", "kind", "last", "value", "n_uses", "n_owners", "live"))).alias("secrets")))
+              .agg(F.sort_array(F.collect_set(F.struct("first", "kind", "last", "value", "n_uses", "n_owners", "n_repositories", "live"))).alias("secrets")))
     same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key"))
     return found.join(judged, same, "left").select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
 

@@ -171,6 +171,16 @@ def test_secrets_copied_by_many_owners_are_examples(spark):
     assert got == {0: "opaque:4:26", 1: "", 2: "", 3: "assign:0:19,access:34:50,hex:51:83", 4: ""}
 
 
+def test_secrets_copied_within_one_source_are_examples(spark):
+    """All credentials here are made up."""
+    live, example = "Zx9Kq2LmN8pR4tV6wY1bC3", "Aa1Bb2Cc3Dd4Ee5Ff6Gg7Hh8"
+    rows = [(i, f"text {i} {example}", "forum", i // 10) for i in range(20)] + [(i, f"file {i} {live}", "forum", 7) for i in (20, 21)]
+    table = spark.createDataFrame(rows + rows[-1:] * 9, "doc_id long, text string, source string, project long")
+    for options, found in (({}, {20, 21}), ({"repository": "project", "max_repositories": 1}, {20, 21}), ({"max_repositories": 20}, set(range(22)))):
+        secrets = secret_scan.scan_secrets(table, **options).where(F.exists("secrets", lambda s: s["live"]))
+        assert {row["doc_id"] for row in secrets.select("doc_id").collect()} == found
+
+
 def test_licenses(spark):
     texts = ["x " * 50 + "Released under the MIT\nlicense. more", "licensed under the GNU General Public License, version 3.", "the license is under review", None, ""]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
