@@ -12,12 +12,14 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linecraft.llm.common import whole_rows
+from linecraft.llm.common import stored, whole_rows
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WINDOW = 13
@@ -94,6 +96,16 @@ def search_for(part: list[tuple[str, str]]) -> Callable[..., Column]:
     return search
 
 
+def either(hits: Column) -> Column:
+    """The marks of several passes over one text as one."""
+
+    @F.pandas_udf("binary")
+    def merge(several: pd.Series) -> pd.Series:
+        return several.map(lambda hits: np.bitwise_or.reduce([np.frombuffer(hit, np.uint8) for hit in hits]).tobytes())
+
+    return merge(hits)
+
+
 def benchmark_parts(benchmark: DataFrame, pass_bytes: int) -> Iterator[list[tuple[str, str]]]:
     """The benchmark in parts of about ``pass_bytes``, so that neither the driver nor a task holds more at once."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text is not null")
@@ -107,13 +119,24 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PASS
     """Each input row in ``row``, with ``hit`` (one byte per word, 1 inside a window) and ``items`` (ids found, sorted).
 
     ``benchmark`` has (item_id, text).  Null texts have no words; a null item_id counts as the
-    empty id.  Every pass searches whole texts for one part of the benchmark and adds to the marks.
+    empty id.  Every pass searches whole texts for one part of the benchmark.  What a pass finds is stored before the
+    next, so a task holds the patterns of one part only; the last pass adds its own to the marks of the others.
     """
     rows = whole_rows(docs).withColumns({"hit": F.lit(None).cast("binary"), "items": F.lit(None).cast("array<string>")})
+    keyed = rows.withColumn("text_key", F.xxhash64("text"))
+    marks, last = [], []
     for part in benchmark_parts(benchmark, pass_bytes):
-        rows = (rows.withColumn("found", search_for(part)("text", "hit", "items"))
-                .select("row", "doc_id", "text", "found.hit", "found.items"))
-    return rows.select("row", "doc_id", "hit", "items")
+        if last and part:
+            found = keyed.select("doc_id", "text_key", search_for(last)("text", "hit", "items").alias("found"))
+            marks.append(stored(found.select("doc_id", "text_key", "found.*").where(F.size("items") > 0)))
+        last = part or last
+    if marks:
+        earlier = (reduce(DataFrame.union, marks).groupBy(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"))
+                   .agg(either(F.collect_list("hit")).alias("hit"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")))
+        same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key"))
+        rows = keyed.drop("hit", "items").join(earlier, same, "left")
+    return (rows.select("row", "doc_id", search_for(last)("text", "hit", "items").alias("found"))
+            .select("row", "doc_id", "found.hit", "found.items"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, share: int = 20, pass_bytes: int = PASS_BYTES) -> DataFrame:

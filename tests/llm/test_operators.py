@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -148,6 +149,8 @@ def test_benchmark_passages(spark, docs, rows):
     assert sum(row["n_hit"] > 0 for row in got.values()) == 1 and got[36]["n_words"] == 0
     in_parts = {row["doc_id"]: row for row in decontamination.contamination(docs, benchmark, pass_bytes=60).collect()}
     assert in_parts == got
+    plan = decontamination.find_benchmark(docs, benchmark, pass_bytes=60)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(set(re.findall(r"search\(.*?\)#(\d+)", plan))) == 1, "one plan holds the patterns of several passes"
     assert decontamination.without_contaminated(docs, benchmark).columns == docs.columns
 
 
