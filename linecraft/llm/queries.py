@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm import decontamination, licenses, line_dedup, quality, repeated_text, secret_scan, simhash, token_codec, toxicity, vector_search
+from linecraft.llm import (collocations, decontamination, licenses, line_dedup, quality, repeated_text, secret_scan, simhash, token_alignment, token_codec,
+                           toxicity, vector_search)
 from linecraft.llm.common import table
 
 
@@ -90,3 +91,13 @@ def toxic_texts(spark: SparkSession, tables: str) -> DataFrame:
     docs = table(spark, tables, "documents")
     scored = toxicity.score_toxicity(docs, toxicity_model(docs, tables))
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted", "n_passages")
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut each text, and how far the tokens that end together are usual partners."""
+    return token_alignment.compare_tokenizers(table(spark, tables, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer())
+
+
+def common_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, tables, "documents"), least=100, longest=5, top=2000)
