@@ -2,7 +2,7 @@
 
 The phrases are the nodes of a suffix tree over words, cut off at a few words' depth.  The tree is never
 in one place.  Every word position is a leaf: the words from there on, up to the depth or to
-the first word too rare for any phrase.  Equal leaves are added up, then sorted and dealt out by ranges, so each task
+the first pair of words too rare for any phrase.  Equal leaves are added up, then sorted and dealt out by ranges, so each task
 holds the prefixes that fit its share; a prefix too frequent for one share is cut at longer prefixes.
 Each share builds its own subtree, in parts of one batch, and reads a phrase's count from its
 leaves.  Only the outermost branches of a part may go on in the next one; they are added up at the end.
@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,10 +25,12 @@ from linecraft.session import stored
 
 #: Characters that end a phrase.
 BREAKS = r"[.,;:!?\n-\r]+"
-#: Hashed word counts kept while looking for rare words: 4 MB, however many words there are.
-BUCKETS = 1 << 22
+#: Bits that flag frequent pairs of words: 16 MB, however many there are.  When most are set, leaves grow longer, not wrong.
+FLAGS = 1 << 27
 #: Leaves in one task's share of the tree.
 SHARE = 1_000_000
+#: Parts in which a language's phrases are ranked first.
+PARTS = 64
 #: Bytes of text that a task splits at once.
 TEXT_BYTES = 4_000_000
 
@@ -45,49 +48,62 @@ def words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
                 yield lang, found.filter(pc.not_equal(found, "")).dictionary_encode()
 
 
-def bucket(lang: str, words: pa.StringArray) -> np.ndarray:
-    seed = zlib.crc32(lang.encode())
-    return np.array([zlib.crc32(word.encode(), seed) for word in words.to_pylist()], np.int64) % BUCKETS
+def pair_hashes(lang: str, words: pa.DictionaryArray) -> np.ndarray:
+    """A number for every word with the one after it; of equal pairs, the same in every task."""
+    of_word = pd.util.hash_array(np.array(words.dictionary.to_pylist(), object), categorize=False)[words.indices.to_numpy()]
+    return ((of_word[:-1] ^ np.uint64(zlib.crc32(lang.encode()))) * np.uint64(0x9E3779B97F4A7C15) ^ of_word[1:]).view(np.int64)
 
 
-def maybe_frequent(texts: DataFrame, least: int) -> np.ndarray:
-    """One flag per bucket of words: whether its words occur ``least`` times in all.  A word in any other bucket is too rare."""
+def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """``FLAGS`` flags; that of every pair of words which occurs ``least`` times is set, and by chance a few others.
+
+    All phrases are made of such pairs.  The flags' size is fixed, so they can go to every task.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
         for lang, words in words_by_language(batches):
-            np.add.at(total, bucket(lang, words.dictionary), np.bincount(words.indices, minlength=len(words.dictionary)))
-        used = np.flatnonzero(total)
-        for some in np.array_split(used, len(used) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(total[some])], ["bucket", "n"])
-
-    counted = texts.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    flags = np.zeros(BUCKETS, bool)
-    flags[counted.where(F.col("n") >= least).select("bucket").toPandas()["bucket"]] = True
+            found, n = np.unique(pair_hashes(lang, words)[~next_to_break(words)], return_counts=True)
+            for some in range(0, len(found), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(found[some:some + 100_000]), pa.array(n[some:some + 100_000])], ["pair", "n"])
+
+    counted = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    flag = counted.select((F.col("pair").bitwiseAND(FLAGS - 1)).alias("flag"))
+    set_bits = flag.groupBy(F.shiftright("flag", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(flag & 63 as int)))").alias("bits")).toPandas()
+    flags = np.zeros(FLAGS // 64, np.int64)
+    flags[set_bits["at"]] = set_bits["bits"]
     return flags
 
 
+def next_to_break(words: pa.DictionaryArray) -> np.ndarray:
+    """Whether the word or the one after it is the end of a phrase, for all words but the last."""
+    is_break = pc.equal(words.dictionary, "\n").to_numpy(zero_copy_only=False)[words.indices.to_numpy()]
+    return is_break[:-1] | is_break[1:]
+
+
 def leaves(texts: DataFrame, least: int, depth: int) -> DataFrame:
-    """``lang``, ``leaf`` and ``n``.  Every word of a leaf is followed by a space; positions of a rare word are the empty leaf."""
-    flags = texts.sparkSession.sparkContext.broadcast(maybe_frequent(texts, least))
+    """``lang``, ``leaf`` and ``n``: the words from every position on, up to ``depth`` or to the first pair too rare for a phrase.
+
+    A space follows every word, so leaves under one node stand side by side when sorted.
+    """
+    flags = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch = lambda lang, leaf, n: pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pc.binary_join_element_wise(leaf, "", " "), pa.array(n, pa.int64())], ["lang", "leaf", "n"])
         for lang, words in words_by_language(batches):
-            place, is_break = words.indices.to_numpy(), pc.equal(words.dictionary, "\n").to_numpy(zero_copy_only=False)
-            goes_on = (flags.value[bucket(lang, words.dictionary)] & ~is_break)[place]
-            stops = np.where(goes_on, len(place), np.arange(len(place)))
-            until = np.minimum.accumulate(stops[::-1])[::-1]
-            starts = np.flatnonzero(goes_on)
-            length = np.minimum(until[starts] - starts, depth)
-            rare = int((~goes_on).sum() - is_break[place].sum())
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([""]), pa.array([rare], pa.int64())], ["lang", "leaf", "n"])
+            place, bit = words.indices.to_numpy(), pair_hashes(lang, words) & (FLAGS - 1)
+            joined = (flags.value[bit >> 6] >> (bit & 63) & 1).astype(bool) & ~next_to_break(words)
+            stops = np.append(np.where(joined, len(place), np.arange(len(joined))), len(joined))
+            length = np.minimum(np.minimum.accumulate(stops[::-1])[::-1] - np.arange(len(place)) + 1, depth)
+            alone = np.bincount(place[length == 1], minlength=len(words.dictionary))
+            alone[pc.index(words.dictionary, "\n").as_py()] = 0
+            yield batch(lang, words.dictionary.take(pa.array(np.flatnonzero(alone))), alone[alone > 0])
+            starts = np.flatnonzero(length > 1)
             for some in range(0, len(starts), 100_000):
-                n = length[some:some + 100_000]
+                n = length[starts[some:some + 100_000]]
                 ends = np.cumsum(n)
                 at = np.repeat(starts[some:some + 100_000] - ends + n, n) + np.arange(ends[-1])
                 spaced = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), words.dictionary.take(pa.array(place[at])))
-                leaf = pc.binary_join_element_wise(pc.binary_join(spaced, " "), "", " ")
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), leaf, pa.array(np.ones(len(n), np.int64))], ["lang", "leaf", "n"])
+                yield batch(lang, pc.binary_join(spaced, " "), np.ones(len(n), np.int64))
 
     return texts.mapInArrow(cut, "lang string, leaf string, n long").groupBy("lang", "leaf").agg(F.sum("n").alias("n"))
 
@@ -124,7 +140,7 @@ def frequent_phrases(found: DataFrame, least: int, depth: int) -> DataFrame:
             if len(batch):
                 yield subtree(batch, least, depth)
 
-    nodes = (found.where("leaf != ''").repartitionByRange(shares, "lang", "leaf").sortWithinPartitions("lang", "leaf")
+    nodes = (found.repartitionByRange(shares, "lang", "leaf").sortWithinPartitions("lang", "leaf")
              .mapInArrow(count, "lang string, phrase string, n long"))
     return nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
@@ -160,5 +176,8 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
               .join(found.groupBy("lang").agg(F.sum("n").alias("n")), "lang")
               .withColumn("score", F.expr("(cast(1000 as decimal(38,0)) * a * n) div (cast(l as decimal(38,0)) * r)")))
     weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    return weakest.withColumn("rank", place).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    order = (F.desc("cut.score"), F.desc("a"), "phrase")
+    place = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    # The best of every part of a language first, so that ranking a language takes few rows.
+    best = weakest.withColumn("part", F.pmod(F.hash("phrase"), F.lit(PARTS))).withColumn("rank", place("lang", "part")).where(F.col("rank") <= top)
+    return best.withColumn("rank", place("lang")).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
