@@ -42,3 +42,42 @@ def airport_importance(flights: DataFrame, damping: float = 0.85, precision: flo
         if seen.get["change"] <= enough:
             break
     return shares.select("airport", "importance")
+
+
+def fastest_itineraries(flights: DataFrame, change: int = 45) -> DataFrame:
+    """``(origin, dest, minutes, flights, airports)``: the fastest way between every two airports that flights join.
+
+    A leg takes the shortest planned ``duration`` of its flights (null or not above 0: left out), and each change of plane ``change`` minutes.  Of equally fast
+    ways, the one with fewer flights counts.  ``airports`` lists the stops of one such way.
+
+    Flights shrink to legs first.  Every step adds one leg to the ways that the step before made faster,
+    and stops when none got faster.  Time and number of flights are one whole number until then, so steps sort nothing; the stops are
+    filled in at the end, from the airport before the last.
+    """
+    legs = stored(flights.where((F.col("origin") != F.col("dest")) & (F.col("duration") > 0))
+                  .groupBy("origin", "dest").agg(F.min("duration").cast("long").alias("leg")), "legs")
+    # Minutes, then 15 bits of flights, then whether the way is new; of equal ways the known one stays.
+    cost = lambda minutes: minutes * 2 ** 16 + 2
+    best = legs.select("origin", "dest", cost(F.col("leg")).alias("cost"))
+    onward = legs.select(F.col("origin").alias("at"), F.col("dest").alias("next"), cost(F.col("leg") + change).alias("more"))
+    one_more = lambda ways: (ways.join(onward, F.col("dest") == F.col("at")).where(F.col("next") != F.col("origin"))
+                             .select("origin", F.col("next").alias("dest"), "at", (F.col("cost") + F.col("more")).alias("cost")))
+    faster = best
+    while not faster.isEmpty():
+        longer = one_more(faster).select("origin", "dest", (F.col("cost") + 1).alias("cost"))
+        step = stored(best.select("origin", "dest", "cost").unionByName(longer).groupBy("origin", "dest").agg(F.min("cost").alias("cost")), "ways")
+        is_new = F.col("cost") % 2
+        best = step.select("origin", "dest", (F.col("cost") - is_new).alias("cost"), (is_new == 1).alias("new"))
+        faster = best.where("new")
+
+    flights_of = F.shiftright("cost", 1).bitwiseAND(2 ** 15 - 1).cast("int")
+    found = best.select("origin", "dest", F.shiftright("cost", 16).alias("minutes"), flights_of.alias("flights"), "cost")
+    before = one_more(best).join(best, ["origin", "dest", "cost"], "left_semi").groupBy("origin", "dest").agg(F.min("at").alias("at"))
+    changing = stored(found.join(before, ["origin", "dest"]).drop("cost"), "changes")
+    result = part = found.where("flights = 1").select("origin", "dest", "minutes", "flights", F.array("origin", "dest").alias("airports"))
+    for flights_taken in range(2, (changing.agg(F.max("flights")).first()[0] or 1) + 1):
+        start = part.select("origin", F.col("dest").alias("at"), "airports")
+        part = stored(changing.where(F.col("flights") == flights_taken).join(start, ["origin", "at"])
+                      .select("origin", "dest", "minutes", "flights", F.concat("airports", F.array("dest")).alias("airports")), "itineraries")
+        result = result.unionByName(part)
+    return result

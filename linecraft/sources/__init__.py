@@ -12,6 +12,7 @@ from linecraft.sources.flights import (
     parse_plans,
     read_flights,
     rejects_of,
+    scheduled_flights,
 )
 from linecraft.sources.key_values import read_key_value_files, read_key_values
 from linecraft.sources.landed import (
@@ -25,6 +26,6 @@ from linecraft.sources.landed import (
 )
 
 __all__ = [
-    "FLIGHT_COLUMNS", "check_flights", "distinct_flights", "parse_plans", "rejects_of", "file_landing_lag", "LINE_SCHEMA", "parse_delay_causes", "read_flights", "read_key_value_files", "landed_before", "flight_data_lines", "flight_row_rejects", "parse_flights",
+    "FLIGHT_COLUMNS", "check_flights", "distinct_flights", "parse_plans", "scheduled_flights", "rejects_of", "file_landing_lag", "LINE_SCHEMA", "parse_delay_causes", "read_flights", "read_key_value_files", "landed_before", "flight_data_lines", "flight_row_rejects", "parse_flights",
     "read_key_values", "read_landed_lines", "read_lines_table", "read_table", "read_text_files", "spread",
 ]

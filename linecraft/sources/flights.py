@@ -22,7 +22,7 @@ from linecraft.session import stored
 
 # Field positions (0-based) in the 29-column on-time layout.
 YEAR, MONTH = 0, 1
-CARRIER, ARR_DELAY, ORIGIN, DEST = 8, 14, 16, 17
+CARRIER, ARR_DELAY, DEP_DELAY, ORIGIN, DEST = 8, 14, 15, 16, 17
 TAXI_IN, TAXI_OUT, CANCELLED, CANCEL_CODE = 19, 20, 21, 22
 FIELD_COUNT = 29
 # Minutes of delay by cause: carrier, weather, national air system, security, late aircraft.
@@ -114,17 +114,37 @@ def flight_row_rejects(lines: DataFrame) -> DataFrame:
     return rejects_of(_with_fields(flight_data_lines(lines)).withColumn("reason", _reason()))
 
 
+def _first_copies(lines: DataFrame) -> DataFrame:
+    """``_f`` (fields), ``file_name``, ``byte_offset`` and ``copies`` of every distinct accepted line.  Copies combine in each task before the shuffle."""
+    place = F.struct("landed_at", "file_name", "byte_offset")
+    once = (flight_data_lines(lines).groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+            .select("line", "first.file_name", "first.byte_offset", "copies"))
+    return _with_fields(once).where(_reason().isNull())
+
+
 def distinct_flights(lines: DataFrame) -> DataFrame:
     """The typed flight table with each flight once, and its number of ``copies``.
 
     Feeds repeat lines and send whole files again; lines of the same text report the same
     flight.  The copy that landed first stays (ties: smallest file name, then offset).
-    Rejected lines are left out.  Copies combine in each task before the shuffle.
+    Rejected lines are left out.
     """
-    place = F.struct("landed_at", "file_name", "byte_offset")
-    once = (flight_data_lines(lines).groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
-            .select("line", "first.file_name", "first.byte_offset", "copies"))
-    return _with_fields(once).where(_reason().isNull()).select(*_typed(), "copies")
+    return _first_copies(lines).select(*_typed(), "copies")
+
+
+def scheduled_flights(lines: DataFrame) -> DataFrame:
+    """Each flight once with its planned times, in minutes since 1970 by the airports' own clocks.
+
+    ``(file_name, byte_offset, origin, dest, cancelled, arr_delay, dep_delay, duration, departs, arrives)``.  ``departs`` is null without a
+    real date and clock time; ``arrives``, ``duration`` (planned minutes) later, also without a duration.
+    """
+    day = F.format_string("%04d-%02d-%02d", *[parse_int(_text(i)) for i in (YEAR, MONTH, DAY)]).try_cast("date")
+    clock = parse_int(_text(PLANNED["departure"]))
+    minute = F.when(clock.between(0, 2359) & (clock % 100 < 60), F.floor(clock / 100) * 60 + clock % 100)
+    timed = _first_copies(lines).withColumn("departs", (F.unix_date(day).cast("long") * 1440 + minute)).withColumn("duration", parse_int(_text(PLANNED["duration"])))
+    return timed.select("file_name", "byte_offset", _text(ORIGIN).alias("origin"), _text(DEST).alias("dest"), parse_int(_text(CANCELLED)).alias("cancelled"),
+                        parse_int(_text(ARR_DELAY)).alias("arr_delay"), parse_int(_text(DEP_DELAY)).alias("dep_delay"), "duration", "departs",
+                        (F.col("departs") + F.col("duration")).alias("arrives"))
 
 
 def parse_plans(lines: DataFrame) -> DataFrame:
