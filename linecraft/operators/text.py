@@ -86,26 +86,26 @@ def most_likely_next_word(lines: DataFrame) -> DataFrame:
     return best_neighbor(bigram_counts(lines))
 
 
-def _clean_array(line: str = "line") -> Column:
+def clean_array(line: str = "line") -> Column:
     return F.transform(tokens(line), clean_token)
 
 
 def clean_tokens(lines: DataFrame) -> DataFrame:
     """``(file_name, byte_offset, pos, token)``: cleaned tokens; rejected ones leave a gap."""
-    return (lines.select(*LINE_ID, F.posexplode(_clean_array()).alias("pos", "token"))
+    return (lines.select(*LINE_ID, F.posexplode(clean_array()).alias("pos", "token"))
             .where(F.col("token") != ""))
 
 
 def clean_word_count(lines: DataFrame) -> DataFrame:
     """``(word, n)``: occurrences of each cleaned token."""
-    return (lines.select(F.explode(_clean_array()).alias("word"))
+    return (lines.select(F.explode(clean_array()).alias("word"))
             .where(F.col("word") != "")
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
 def clean_bigram_counts(lines: DataFrame) -> DataFrame:
     """``(word, neighbor, n)``: adjacent accepted tokens; a rejected token breaks the chain."""
-    toks = lines.select(_clean_array().alias("t"))
+    toks = lines.select(clean_array().alias("t"))
     return (toks.select(F.inline(_adjacent(F.col("t"))))
             .where((F.col("word") != "") & (F.col("neighbor") != ""))
             .groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n")))
@@ -176,7 +176,7 @@ def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     A word scores its count in the file times the log of all files over those holding it, to six
     decimals; words found in every file score nothing and never appear.
     """
-    words = lines.select("file_name", F.explode(_clean_array()).alias("word")).where(F.col("word") != "")
+    words = lines.select("file_name", F.explode(clean_array()).alias("word")).where(F.col("word") != "")
     counts = stored(words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n")), "file-words")
     held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     all_files = lines.select("file_name").distinct().count()

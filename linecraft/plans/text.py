@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linecraft.operators import next_word, phrases, spelling
 from linecraft.operators import text as ops
 from linecraft.sinks import require_new, write_key_values, write_table
 from linecraft.sources import read_landed_lines, read_lines_table, read_text_files
@@ -99,6 +100,22 @@ def run_top_bigrams_job(spark: SparkSession, inputs: Sequence[str], out: str) ->
     write_key_values(top, out, "label", "pct", order=["rank"])
 
 
+def frequent_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Every phrase of two or more cleaned words that the corpus holds 20 times, however long."""
+    return phrases.frequent_phrases(_lines(spark, tables), least=20)
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Words that are one slip away from a word ten times as frequent, case aside."""
+    words = ops.clean_word_count(_lines(spark, tables))
+    return spelling.spelling_variants(words.groupBy(F.lower("word").alias("word")).agg(F.sum("n").alias("n")))
+
+
+def next_word_model(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each word is after the two before it, for all triples of the corpus."""
+    return next_word.seen_triples(next_word.learn_next_words(_lines(spark, tables)))
+
+
 def land_text_files(spark: SparkSession, inputs: Sequence[str], out: str) -> None:
     """Text files, or folders of them, as one line table in ``out``: the input of all other jobs."""
     require_new(spark, out)
@@ -189,3 +206,18 @@ FILE_KEYWORDS_SQL = CLEAN_SQL + """
   FROM s WHERE score > 0
 )
 SELECT * FROM r WHERE rank <= 10"""
+
+NEXT_WORD_MODEL_SQL = TOKENS_SQL + """, triples AS (
+  SELECT t[i] AS first, t[i + 1] AS second, t[i + 2] AS next, count(*) AS n
+  FROM (SELECT t, unnest(generate_series(1, len(t) - 2)) AS i FROM tl) GROUP BY ALL
+), contexts AS (
+  SELECT first, second, sum(n) AS total, count(*) AS followers FROM triples GROUP BY ALL
+), seen AS (
+  SELECT second, next, count(*) AS x FROM triples GROUP BY ALL
+), smooth AS (
+  SELECT second, next, (x - 0.75::DOUBLE) / sum(x) OVER s + 0.75::DOUBLE * count(*) OVER s / sum(x) OVER s
+         * (count(*) OVER (PARTITION BY next) / count(*) OVER ()) AS q
+  FROM seen WINDOW s AS (PARTITION BY second)
+)
+SELECT first, second, next, n, (n - 0.75::DOUBLE) / total + 0.75::DOUBLE * followers / total * q AS p
+FROM triples JOIN contexts USING (first, second) JOIN smooth USING (second, next)"""
