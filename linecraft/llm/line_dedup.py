@@ -2,8 +2,8 @@
 
 The index keeps exact references (which document holds which long line) and, per shard of
 the lines' keys, a cuckoo filter of the lines shared widely enough to drop.  Filters take insertions and
-deletions, so documents can join and leave the index at the cost of the lines they hold.  Cleaning asks the
-small filters first, in the task that reads the text; only lines they flag go to the exact counts.
+deletions, so documents can join and leave the index at the cost of the lines they hold.  Cleaning sends
+each line's key to its shard's filter first; only lines that it flags go to the exact counts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from linecraft.llm.common import stored, whole_rows
 
 SPACE = " \t\n\x0b\x0c\r"
 SLOTS, KICKS = 4, 500
+#: Keys that one filter should hold; their number decides how many shards there are.
+SHARD_KEYS = 1_000_000
+#: Tasks that may share the lines of one shard, as a single line may be in a third of all documents.
+COPIES = 8
 
 
 def line_key(line: str, min_chars: int) -> bytes | None:
@@ -34,7 +38,7 @@ class CuckooFilter:
     """16-bit marks in buckets of four, each key in one of two buckets.
 
     A key must be inserted once and deleted only after that.  A filter that found no place for a key
-    becomes open: it lets every key pass, which costs lookups but no answer.
+    becomes open: it lets every key pass, which costs lookups but no answer, until it is built anew.
     """
 
     def __init__(self, slots: bytes = b"", keys: int = 0):
@@ -93,8 +97,8 @@ class LineIndex:
     shards: int
 
 
-def references(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``key`` and ``doc_id``, once per document and long line.  Rows without a doc_id hold no references."""
+def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``key`` and ``doc_id``, once per row and long line.  Rows without a doc_id hold none."""
 
     def of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,7 +110,12 @@ def references(docs: DataFrame, min_chars: int) -> DataFrame:
             yield pd.DataFrame({"key": keys, "doc_id": ids})
 
     known = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    return known.mapInPandas(of_batch, "key binary, doc_id long").distinct()
+    return known.mapInPandas(of_batch, "key binary, doc_id long")
+
+
+def references(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``key`` and ``doc_id``, once per document and long line."""
+    return long_lines(docs, min_chars).distinct()
 
 
 def shared_keys(refs: DataFrame, min_docs: int) -> DataFrame:
@@ -119,10 +128,12 @@ def in_shard(shards: int) -> Column:
     return (F.conv(F.hex(F.substring("key", 1, 2)), 16, 10).cast("int") % shards).alias("shard")
 
 
-def index_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, shards: int = 64) -> LineIndex:
-    """Index every long line of ``docs``; ``shards`` should leave each filter some million keys at most."""
-    refs = stored(references(docs, min_chars))
-    shared = stored(shared_keys(refs, min_docs))
+def shards_for(shared: DataFrame) -> int:
+    return min(1 << 16, max(64, shared.count() // SHARD_KEYS + 1))
+
+
+def new_filters(keys: DataFrame) -> DataFrame:
+    """``shard`` and ``slots``: a filter with room to grow for the keys of every shard."""
 
     def build(keys: pd.DataFrame) -> pd.DataFrame:
         made = CuckooFilter(keys=2 * len(keys))
@@ -130,15 +141,23 @@ def index_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, shards:
             made.insert(key)
         return pd.DataFrame({"shard": keys["shard"][:1], "slots": [made.slots.tobytes()]})
 
-    filters = shared.select(in_shard(shards), "key").groupBy("shard").applyInPandas(build, "shard int, slots binary")
-    return LineIndex(refs, shared, stored(filters), min_chars, min_docs, shards)
+    return keys.groupBy("shard").applyInPandas(build, "shard int, slots binary")
+
+
+def index_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> LineIndex:
+    """Index every long line of ``docs``; the number of shards follows that of the shared lines."""
+    refs = stored(references(docs, min_chars))
+    shared = stored(shared_keys(refs, min_docs))
+    shards = shards_for(shared)
+    return LineIndex(refs, shared, stored(new_filters(shared.select(in_shard(shards), "key"))), min_chars, min_docs, shards)
 
 
 def change_index(index: LineIndex, added: DataFrame | None = None, removed: DataFrame | None = None) -> LineIndex:
     """The index after documents joined and left; ``removed`` needs their doc_id alone.
 
     Only filters of keys whose standing changed are touched: a key enters its filter when
-    enough documents hold it and leaves when too few still do.
+    enough documents hold it and leaves when too few still do.  A filter that ran full is built anew, larger, and
+    all of them are if the shared lines need twice as many shards.
     """
     refs = index.references
     if removed is not None:
@@ -147,6 +166,9 @@ def change_index(index: LineIndex, added: DataFrame | None = None, removed: Data
         refs = refs.union(references(added, index.min_chars)).distinct()
     refs = stored(refs)
     shared = stored(shared_keys(refs, index.min_docs))
+    shards = shards_for(shared)
+    if shards > 2 * index.shards:
+        return LineIndex(refs, shared, stored(new_filters(shared.select(in_shard(shards), "key"))), index.min_chars, index.min_docs, shards)
     changed = (shared.select("key", F.lit(1).alias("step")).union(index.shared.select("key", F.lit(-1)))
                .groupBy("key").agg(F.sum("step").alias("step")).where("step != 0").select(in_shard(index.shards), "key", "step"))
 
@@ -157,45 +179,44 @@ def change_index(index: LineIndex, added: DataFrame | None = None, removed: Data
         shard = (old if len(old) else keys)["shard"].iloc[0]
         return pd.DataFrame({"shard": [shard], "slots": [made.slots.tobytes()]})
 
-    filters = index.filters.groupBy("shard").cogroup(changed.groupBy("shard")).applyInPandas(apply, "shard int, slots binary")
-    return LineIndex(refs, shared, stored(filters), index.min_chars, index.min_docs, index.shards)
+    filters = stored(index.filters.groupBy("shard").cogroup(changed.groupBy("shard")).applyInPandas(apply, "shard int, slots binary"))
+    is_open = F.octet_length("slots") <= 2 * SLOTS
+    crowded = shared.select(in_shard(index.shards), "key").join(filters.where(is_open).select("shard"), "shard", "left_semi")
+    return LineIndex(refs, shared, stored(filters.where(~is_open).union(new_filters(crowded))), index.min_chars, index.min_docs, index.shards)
 
 
-def screen(docs: DataFrame, index: LineIndex, max_filter_bytes: int) -> DataFrame:
+def screen(docs: DataFrame, index: LineIndex) -> DataFrame:
     """``key`` and ``doc_id`` of long lines that may be shared.
 
-    The filters travel to the tasks if together they take at most ``max_filter_bytes``; else
-    every long line goes on to the exact counts, with the same result.
+    Keys go to the tasks that hold their shard's filter, which reads them one batch after the other.
     """
-    size = index.filters.agg(F.sum(F.octet_length("slots"))).first()[0] or 0
-    if size > max_filter_bytes:
-        return references(docs, index.min_chars)
-    sent = docs.sparkSession.sparkContext.broadcast({row["shard"]: bytes(row["slots"]) for row in index.filters.collect()})
-    min_chars, shards = index.min_chars, index.shards
+    copy = F.pmod(F.hash("doc_id"), F.lit(COPIES))
+    keys = long_lines(docs, index.min_chars).select(in_shard(index.shards), copy.alias("copy"), F.lit(None).cast("binary").alias("slots"), "key", "doc_id")
+    filters = index.filters.select("shard", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"), "slots", F.lit(None).cast("binary").alias("key"),
+                                   F.lit(0).cast("long").alias("doc_id"))
 
-    def of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filters = {shard: CuckooFilter(slots) for shard, slots in sent.value.items()}
+    def pass_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, shared = None, CuckooFilter(keys=1)
         for batch in batches:
-            keys, ids = [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for key in {line_key(line, min_chars) for line in text.split("\n")} - {None}:
-                    shard = filters.get(int.from_bytes(key[:2], "big") % shards)
-                    if shard is not None and key in shard:
-                        keys.append(key)
-                        ids.append(doc_id)
-            yield pd.DataFrame({"key": keys, "doc_id": ids})
+            found = []
+            for of_shard, slots, key in zip(batch["shard"], batch["slots"], batch["key"]):
+                if key is None:
+                    shard, shared = of_shard, CuckooFilter(slots)
+                found.append(key is not None and of_shard == shard and key in shared)
+            yield batch.loc[found, ["key", "doc_id"]]
 
-    known = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    return known.mapInPandas(of_batch, "key binary, doc_id long").distinct()
+    # Each filter comes before the keys of its shard.
+    together = filters.union(keys).repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("slots").isNull())
+    return together.mapInPandas(pass_on, "key binary, doc_id long")
 
 
-def drop_shared_lines(docs: DataFrame, index: LineIndex, max_filter_bytes: int = 64 << 20) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     """Each input row in ``row``, with ``doc_id``, the cleaned ``text``, ``n_lines`` before and ``n_dropped``.
 
     A line goes if the index counts it as shared and its largest doc_id is another one.  All other lines stay,
     joined by line breaks.  A null text counts as one empty line; rows without a doc_id keep all lines.
     """
-    dropped = (screen(docs, index, max_filter_bytes).join(index.shared, "key").where("doc_id != last_id")
+    dropped = (screen(docs, index).join(index.shared, "key").where("doc_id != last_id")
                .groupBy(F.col("doc_id").alias("dropped_id")).agg(F.collect_list("key").alias("keys")))
     min_chars = index.min_chars
 

@@ -98,19 +98,37 @@ def kept_lines(rows):
             for doc_id, text, *_ in rows}
 
 
-def cleaned(docs, index, **options):
-    return {row["doc_id"]: row["text"] for row in line_dedup.drop_shared_lines(docs, index, **options).collect()}
+def cleaned(docs, index):
+    return {row["doc_id"]: row["text"] for row in line_dedup.drop_shared_lines(docs, index).collect()}
 
 
 def test_shared_lines_and_reversible_index(spark, docs, rows):
-    index = line_dedup.index_lines(docs, shards=4)
-    assert cleaned(docs, index) == kept_lines(rows) == cleaned(docs, index, max_filter_bytes=0)
+    index = line_dedup.index_lines(docs)
+    assert cleaned(docs, index) == kept_lines(rows)
     last = spark.createDataFrame(rows[-3:], SCHEMA)
     smaller = line_dedup.change_index(index, removed=last)
     assert cleaned(docs, smaller) == {i: text or "" for i, text, *_ in rows}
     assert cleaned(docs, line_dedup.change_index(smaller, added=last)) == kept_lines(rows)
 
 
+def test_filters_grow_with_the_shared_lines(spark, monkeypatch):
+    """Filters made for a few lines take in thousands, stay closed, and let little else pass; so after all have left again."""
+    long_line = lambda name, i: f"a line of more than forty characters, {name} {i}"
+    texts = lambda first, lines: spark.createDataFrame([(first + i, "\n".join(lines)) for i in range(5)], "doc_id long, text string")
+    few, many = texts(0, [long_line("few", i) for i in range(200)]), texts(100, [long_line("many", i) for i in range(9000)])
+    other = spark.createDataFrame([(900, "\n".join(long_line("other", i) for i in range(5000)))], "doc_id long, text string")
+    closed = lambda index: index.filters.where(F.octet_length("slots") <= 2 * line_dedup.SLOTS).count() == 0
+    passed = lambda docs, index: line_dedup.screen(docs, index).count()
+    index = line_dedup.index_lines(few)
+    grown = line_dedup.change_index(index, added=many)
+    assert closed(grown) and passed(many, grown) == 45_000 and passed(few, grown) == 1000 and passed(other, grown) < 50
+    shrunk = line_dedup.change_index(grown, removed=many)
+    assert closed(shrunk) and passed(few, shrunk) == 1000 and passed(many, shrunk) < 250
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 50)
+    dealt = line_dedup.change_index(index, added=many)
+    assert dealt.shards == 185 and passed(many, dealt) == 45_000 and passed(few, dealt) == 1000
+
+
 def test_cuckoo_filter_inserts_and_deletes():
     keys = [hashlib.md5(str(i).encode()).digest() for i in range(3000)]
     made = line_dedup.CuckooFilter(keys=3000)
