@@ -135,15 +135,15 @@ def distinct_flights(lines: DataFrame) -> DataFrame:
 def scheduled_flights(lines: DataFrame) -> DataFrame:
     """Each flight once with its planned times, in minutes since 1970 by the airports' own clocks.
 
-    ``(file_name, byte_offset, origin, dest, cancelled, arr_delay, dep_delay, duration, departs, arrives)``.  ``departs`` is null without a
-    real date and clock time; ``arrives``, ``duration`` (planned minutes) later, also without a duration.
+    ``(file_name, byte_offset, carrier, origin, dest, cancelled, arr_delay, dep_delay, duration, day, departs, arrives)``.  ``day`` is null without a
+    real date, ``departs`` also without a clock time; ``arrives``, ``duration`` (planned minutes) later, also without a duration.
     """
     day = F.format_string("%04d-%02d-%02d", *[parse_int(_text(i)) for i in (YEAR, MONTH, DAY)]).try_cast("date")
     clock = parse_int(_text(PLANNED["departure"]))
     minute = F.when(clock.between(0, 2359) & (clock % 100 < 60), F.floor(clock / 100) * 60 + clock % 100)
-    timed = _first_copies(lines).withColumn("departs", (F.unix_date(day).cast("long") * 1440 + minute)).withColumn("duration", parse_int(_text(PLANNED["duration"])))
-    return timed.select("file_name", "byte_offset", _text(ORIGIN).alias("origin"), _text(DEST).alias("dest"), parse_int(_text(CANCELLED)).alias("cancelled"),
-                        parse_int(_text(ARR_DELAY)).alias("arr_delay"), parse_int(_text(DEP_DELAY)).alias("dep_delay"), "duration", "departs",
+    timed = _first_copies(lines).withColumn("day", day).withColumn("departs", F.unix_date("day").cast("long") * 1440 + minute).withColumn("duration", parse_int(_text(PLANNED["duration"])))
+    return timed.select("file_name", "byte_offset", _text(CARRIER).alias("carrier"), _text(ORIGIN).alias("origin"), _text(DEST).alias("dest"), parse_int(_text(CANCELLED)).alias("cancelled"),
+                        parse_int(_text(ARR_DELAY)).alias("arr_delay"), parse_int(_text(DEP_DELAY)).alias("dep_delay"), "duration", "day", "departs",
                         (F.col("departs") + F.col("duration")).alias("arrives"))
 
 
