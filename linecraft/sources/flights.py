@@ -8,8 +8,8 @@ odd values literally ('NA', '', case and spaces); integer columns are null
 unless the field is an optional sign followed only by ASCII digits that fit
 32 bits.
 
-One pass over the lines finds each file's header; only headers below a blank first
-line are kept and joined, so the data lines are never shuffled.
+Headers are found from the first bytes of each file, so the text is read once; only headers below a
+blank first line are kept and joined, so the data lines are never shuffled.
 """
 
 from __future__ import annotations
@@ -37,18 +37,34 @@ FLIGHT_COLUMNS = [
 ]
 
 
+#: The first line starts at 0, or at 3 behind a byte order mark.
+FIRST_BYTES = 3
+
+
+def late_headers(lines: DataFrame) -> DataFrame:
+    """``(file_name, byte_offset)`` of the headers that do not stand at offset 0.
+
+    Lines further down are only read if the first bytes of some file hold nothing but blanks.
+    """
+    text_at = F.min(F.when(~is_blank(F.col("line")), F.col("byte_offset"))).alias("byte_offset")
+    first = stored(lines.where(F.col("byte_offset") <= FIRST_BYTES).groupBy("file_name").agg(text_at)
+                   .where(F.col("byte_offset").isNull() | (F.col("byte_offset") > 0)), "first-lines")
+    blank = first.where(F.col("byte_offset").isNull()).select("file_name")
+    found = first.where(F.col("byte_offset").isNotNull())
+    if blank.isEmpty():
+        return found
+    below = lines.where(F.col("byte_offset") > FIRST_BYTES).join(blank, "file_name", "left_semi").groupBy("file_name").agg(text_at)
+    return found.unionByName(stored(below.where(F.col("byte_offset").isNotNull()), "late-headers"))
+
+
 def flight_data_lines(lines: DataFrame) -> DataFrame:
     """The data lines of landed flight files: headers and blank lines removed.
 
     A file's header is its first non-blank line.  That is the line at offset 0 in nearly all
-    files; the headers further down are stored first, so Spark knows how many there are
-    when it chooses the join.
+    files; if it is in all, nothing is joined.
     """
-    nonblank = lines.where(~is_blank(F.col("line")))
-    late_headers = (nonblank.groupBy("file_name").agg(F.min("byte_offset").alias("byte_offset"))
-                    .where(F.col("byte_offset") > 0))
-    return (nonblank.where(F.col("byte_offset") > 0)
-            .join(stored(late_headers, "late-headers"), ["file_name", "byte_offset"], "left_anti"))
+    data, late = lines.where(~is_blank(F.col("line")) & (F.col("byte_offset") > 0)), late_headers(lines)
+    return data if late.isEmpty() else data.join(late, ["file_name", "byte_offset"], "left_anti")
 
 
 def _with_fields(data: DataFrame) -> DataFrame:

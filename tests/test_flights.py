@@ -5,7 +5,7 @@ from linecraft.operators import flights as ops
 from linecraft.operators.forecast import late_arrival_forecast
 from linecraft.operators.network import airport_importance
 from linecraft.plans.flights import airport_report, cancel_report, carrier_report
-from linecraft.sources import flight_row_rejects, parse_flights
+from linecraft.sources import flight_data_lines, flight_row_rejects, parse_flights
 from tests.helpers import landed
 
 HEADER = ",".join(f"h{i}" for i in range(29))
@@ -221,3 +221,19 @@ def test_parser_matches_plain_python(spark):
             expected[(name, here)] = (t(8), t(16), t(17), _py_int(t(14)), _py_int(t(19)), _py_int(t(20)),
                                       _py_int(t(21)), t(22), month)
     assert got == expected
+
+
+def test_headers_are_found_wherever_they_stand(spark):
+    """Behind a byte order mark, a blank first line or long blank lines; a file of blanks has none."""
+    row = flight(*ROWS[0])
+    table = landed(spark, {"first": [HEADER, row], "second": ["", HEADER, row, row], "deep": ["   \t ", "", " " * 40, HEADER, "", row], "blank": ["", "  ", "      "], "only": [HEADER]})
+    marked = table.where("file_name = 'first'").selectExpr("'marked' AS file_name", "byte_offset + 3 AS byte_offset", "line", "landed_at")
+    data = flight_data_lines(table.union(marked))
+    assert sorted((r["file_name"], r["line"]) for r in data.collect()) == [("deep", row), ("first", row), ("marked", row), ("second", row), ("second", row)]
+
+
+def test_text_is_read_once_where_files_start_with_their_header(spark, scratch):
+    landed(spark, {"a": [HEADER, flight(*ROWS[0])], "b": [HEADER, flight(*ROWS[1])]}).write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    plan = flight_data_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("FileScan parquet") == 1
