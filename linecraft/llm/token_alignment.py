@@ -32,7 +32,7 @@ CHUNK = re.compile(r"\s*\S*(?:[^\S \n]\s*\S*)*")
 #: Characters that only some libraries take for white space; texts with them are one chunk.
 UNSURE_SPACE = re.compile("[\x1c-\x1f\x85᠎​﻿]")
 #: Chunks in a task's table before it starts afresh; a chunk costs about 400 bytes.
-TABLE_CHUNKS = 400_000
+TABLE_CHUNKS = 200_000
 #: Texts that are aligned together.
 TEXTS = 100
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<int>"
