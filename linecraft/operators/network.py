@@ -1,4 +1,4 @@
-"""The flight network: how central each airport is."""
+"""The flight network: how central each airport is, the fastest ways through it, and the groups it falls into."""
 
 from __future__ import annotations
 
@@ -81,3 +81,73 @@ def fastest_itineraries(flights: DataFrame, change: int = 45) -> DataFrame:
                       .select("origin", "dest", "minutes", "flights", F.concat("airports", F.array("dest")).alias("airports")), "itineraries")
         result = result.unionByName(part)
     return result
+
+
+def airport_groups(flights: DataFrame, patience: int = 3) -> DataFrame:
+    """``(airport, group_name)``: groups with many more flights inside than their airports' traffic alone would give.
+
+    The quality of a grouping is its modularity: the share of flights inside groups less the share expected if flights joined airports at random.
+    Direction doesn't matter; flights back to their own airport are left out.  A group is named after its smallest airport.
+
+    Flights shrink to counted routes first.  Airports start alone.  In every step each group picks the merger that raises
+    the quality most, and pairs that pick each other merge, so many merge at once.  Then single airports move to the group
+    that suits them best, half of them at a time, until ``patience`` steps in a row bring nothing; the best grouping seen stays.
+    """
+    routes = stored(flights.where("origin != dest").groupBy(F.least("origin", "dest").alias("a"), F.greatest("origin", "dest").alias("b"))
+                    .agg(F.count("*").alias("n")), "routes")
+    total = routes.agg(F.sum("n")).first()[0]
+    if not total:
+        return routes.select(F.col("a").alias("airport"), F.col("a").alias("group_name"))
+    ways = stored(routes.select("a", "b", "n").union(routes.select("b", "a", "n")), "ways")
+    groups = stored(ways.groupBy(F.col("a").alias("airport")).agg(F.sum("n").alias("ends")).select("airport", "ends", F.col("airport").alias("group")), "groups")
+    groups = best = _merged(ways, groups, total)
+    quality, idle, step = -1.0, 0, 0
+    while idle < patience:
+        now, moved = _moved(ways, groups, total, step)
+        idle, step = 0 if now > quality + 1e-9 else idle + 1, step + 1
+        if now > quality:
+            best, quality = groups, now
+        groups = moved
+    groups = _merged(ways, best, total)
+    return groups.join(groups.groupBy("group").agg(F.min("airport").alias("group_name")), "group").select("airport", "group_name")
+
+
+def _between(ways: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(group, other, n)``: flights from each group's airports to each group's, its own included; both directions are rows."""
+    start, end = groups.select(F.col("airport").alias("a"), "group"), groups.select(F.col("airport").alias("b"), F.col("group").alias("other"))
+    return ways.join(start, "a").join(end, "b").groupBy("group", "other").agg(F.sum("n").alias("n"))
+
+
+def _merged(ways: DataFrame, groups: DataFrame, total: int) -> DataFrame:
+    """``groups`` after merging pairs until no merger raises the quality."""
+    while True:
+        sizes = groups.groupBy("group").agg(F.sum("ends").alias("size"))
+        gain = F.col("n") - F.col("size") * F.col("other_size") / (2.0 * total)
+        # Both sides order a pair alike, so the best pair of all is always picked by both.
+        pick = F.max(F.struct(gain.alias("gain"), F.least("group", "other").alias("into"), F.greatest("group", "other").alias("group"))).alias("pick")
+        pairs = (_between(ways, groups).where(F.col("group") != F.col("other")).join(sizes, "group")
+                 .join(sizes.select(F.col("group").alias("other"), F.col("size").alias("other_size")), "other").where(gain > 0)
+                 .groupBy("group").agg(pick).groupBy("pick.group", "pick.into").count().where("count = 2").select("group", "into"))
+        seen = Observation()
+        groups = stored(groups.join(pairs, "group", "left").observe(seen, F.count("into").alias("merged"))
+                        .select("airport", "ends", F.coalesce("into", "group").alias("group")), "groups")
+        if not seen.get["merged"]:
+            return groups
+
+
+def _moved(ways: DataFrame, groups: DataFrame, total: int, step: int) -> tuple[float, DataFrame]:
+    """The quality of ``groups``, and ``groups`` after half of the airports, another half in each step, moved to the group that suits them best."""
+    sizes = groups.groupBy(F.col("group").alias("to")).agg(F.sum("ends").alias("size"))
+    links = (ways.join(groups.select(F.col("airport").alias("b"), F.col("group").alias("to")), "b").select(F.col("a").alias("airport"), "to", "n")
+             .union(groups.select("airport", F.col("group").alias("to"), F.lit(0))).groupBy("airport", "to").agg(F.sum("n").alias("n")))
+    stays = F.col("to") == F.col("group")
+    gain = F.col("n") - F.col("ends") * (F.col("size") - F.when(stays, F.col("ends")).otherwise(0)) / (2.0 * total)
+    may_move = F.pmod(F.xxhash64("airport", F.lit(step)), F.lit(2)) == 0
+    # What an airport's flights into its own group exceed the expected ones by; over all airports, the quality.
+    worth = F.max(F.when(stays, F.col("n") - F.col("ends") * F.col("size") / (2.0 * total))).alias("worth")
+    seen = Observation()
+    moved = (links.join(sizes, "to").join(groups, "airport").where(stays | may_move)
+             .groupBy("airport", "ends").agg(F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "to"))["to"].alias("group"), worth)
+             .observe(seen, F.sum("worth").alias("worth")))
+    moved = stored(moved, "groups").drop("worth")
+    return seen.get["worth"] / (2 * total), moved

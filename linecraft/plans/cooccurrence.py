@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.operators import cooccurrence as ops
+from linecraft.operators import word_vectors as vectors
 from linecraft.sinks import require_new, write_key_values, write_table
 from linecraft.sources import landed_before, read_landed_lines, read_lines_table
 
@@ -66,6 +67,11 @@ def top_cooccurrence_pairs_approx(spark: SparkSession, tables: str) -> DataFrame
     return ops.top_cooccurrence_pairs_sampled(_lines(spark, tables))
 
 
+def word_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Fifty numbers per frequent word, alike for words that share lines with the same words."""
+    return vectors.word_vectors(_lines(spark, tables))
+
+
 def word_associations(spark: SparkSession, tables: str) -> DataFrame:
     """The 100 pairs of words that share lines most beyond chance."""
     return ops.word_associations(_lines(spark, tables))

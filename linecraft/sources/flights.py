@@ -151,18 +151,30 @@ def distinct_flights(lines: DataFrame) -> DataFrame:
 def scheduled_flights(lines: DataFrame) -> DataFrame:
     """Each flight once with its planned times, in minutes since 1970 by the airports' own clocks.
 
-    ``(file_name, byte_offset, carrier, origin, dest, cancelled, arr_delay, dep_delay, duration, day, departs, arrives)``.  ``day`` is null without a
+    ``(file_name, byte_offset, carrier, origin, dest, cancelled, arr_delay, dep_delay, duration, day, hour, departs, arrives)``.  ``day`` is null without a
     real date, ``departs`` also without a clock time; ``arrives``, ``duration`` (planned minutes) later, also without a duration.
+    ``hour`` is the planned hour of departure, null without a clock time.
     """
     day = F.format_string("%04d-%02d-%02d", *[parse_int(_text(i)) for i in (YEAR, MONTH, DAY)]).try_cast("date")
     clock = parse_int(_text(PLANNED["departure"]))
     minute = F.when(clock.between(0, 2359) & (clock % 100 < 60), F.floor(clock / 100) * 60 + clock % 100)
     timed = _first_copies(lines).withColumn("day", day).withColumn("departs", F.unix_date("day").cast("long") * 1440 + minute).withColumn("duration", parse_int(_text(PLANNED["duration"])))
+    timed = timed.withColumn("hour", F.floor(minute / 60).cast("int"))
     return timed.select("file_name", "byte_offset", _text(CARRIER).alias("carrier"), _text(ORIGIN).alias("origin"), _text(DEST).alias("dest"), parse_int(_text(CANCELLED)).alias("cancelled"),
-                        parse_int(_text(ARR_DELAY)).alias("arr_delay"), parse_int(_text(DEP_DELAY)).alias("dep_delay"), "duration", "day", "departs",
+                        parse_int(_text(ARR_DELAY)).alias("arr_delay"), parse_int(_text(DEP_DELAY)).alias("dep_delay"), "duration", "day", "hour", "departs",
                         (F.col("departs") + F.col("duration")).alias("arrives"))
 
 
+def parse_arrivals(lines: DataFrame) -> DataFrame:
+    """``(line, landed_at, airport, day, arr_delay)`` of accepted lines, also from a stream.
+
+    Headers need no search here: one that is not a file's first line has no flag in its place, so it is not accepted.
+    """
+    day = F.format_string("%04d-%02d-%02d", *[parse_int(_text(i)) for i in (YEAR, MONTH, DAY)]).try_cast("date")
+    return (_with_fields(lines.where("byte_offset > 0")).where(_reason().isNull())
+            .select("line", "landed_at", _text(DEST).alias("airport"), day.alias("day"), parse_int(_text(ARR_DELAY)).alias("arr_delay")))
+
+
 def parse_plans(lines: DataFrame) -> DataFrame:
     """``(file_name, byte_offset, day, arr_delay)`` and what is known before departure.
 
