@@ -120,13 +120,13 @@ def score_text(model: ToxicityModel, text: str) -> tuple:
     return score, int(score >= 0.5), len(passages), [dict(zip(("start", "end", "evidence"), p)) for p in passages]
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000, max_words: int = 50_000,
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000,
                    certainty: float = 3.0, neutral: float = 0.3) -> ToxicityModel:
     """Fit on ``labels`` (doc_id, toxic).
 
     At most ``max_labels`` labelled documents take part, chosen by a hash of doc_id, so the model
     costs the same at any corpus size.  A word gets a weight if its log-odds exceed
-    ``MARGIN`` and lie ``certainty`` standard deviations above zero; the ``max_words`` surest are kept.  Null labels are left out.
+    ``MARGIN`` and lie ``certainty`` standard deviations above zero.  Null labels are left out.
     Without labels of both classes every text scores below 0.5.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -143,7 +143,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000,
     t, c = F.col("t") + 10 * share / 5, F.col("c") + 10 * (1 - share) / 5
     odds = F.log(t / (toxic + 2 - t + 1)) - F.log(c / (clean + 2 - c + 1))
     sure = (counts.where("t + c >= 3").select("key", "c", odds.alias("odds"), (odds / F.sqrt(1 / t + 1 / c)).alias("z"))
-            .where((F.col("z") >= certainty) & (F.col("odds") > MARGIN)).orderBy(F.desc("z"), "key").limit(max_words).collect())
+            .where((F.col("z") >= certainty) & (F.col("odds") > MARGIN)).orderBy("key").collect())
     weights = {row["key"]: round(row["odds"] - MARGIN, 4) for row in sure}
     model = ToxicityModel(weights, neutral, decay_rate([(row["odds"] - MARGIN, row["c"] / clean) for row in sure], neutral), 1.0, 0.0)
     rows = known.select(per_text("value double, size int", partial(partial, evidence_only, model))("text")["value"].alias("value"),
