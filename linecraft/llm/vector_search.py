@@ -2,14 +2,15 @@
 
 Vectors become whole numbers, so scores are exact.  Each shard splits its vectors at medians
 into tight boxes; a query visits boxes in the order of the best score that their bounds
-allow and stops when no box can beat its k-th best score.  That bar starts from the k-th score
-within a small sample, which all shards share.
+allow and stops when no box can beat its k-th best score.  Shards are searched in three rounds,
+few at first; a query carries its k-th score so far into the next round.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from linecraft.llm.common import stored
 
 LEAF = 128
+#: Below any score: the bar of a query that has not met k vectors yet.
+NO_BAR = -(2 ** 63)
 
 
 def whole_numbers(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -59,13 +62,13 @@ class KDTree:
         low, high = self.nodes[node][:2]
         return int(np.maximum(query * low, query * high).sum())
 
-    def search(self, own: int, query: np.ndarray, k: int, bar: int | None) -> list[tuple[int, int]]:
+    def search(self, own: int, query: np.ndarray, k: int, bar: int = NO_BAR) -> list[tuple[int, int]]:
         """The best ``k`` (score, -vec_id) other than ``own``; scores under ``bar`` may be missing."""
         best: list[tuple[int, int]] = []
         queue = [(-self.bound(0, query), 0)]
         while queue:
             limit, node = heapq.heappop(queue)
-            if bar is not None and -limit < bar or len(best) == k and -limit < best[0][0]:
+            if -limit < bar or len(best) == k and -limit < best[0][0]:
                 break
             if node in self.children:
                 for child in self.children[node]:
@@ -74,7 +77,7 @@ class KDTree:
             start, end = self.nodes[node][2:4]
             scores, ids = self.rows[start:end] @ query, self.ids[start:end]
             least = best[0][0] if len(best) == k else bar
-            for i in np.flatnonzero(scores >= least) if least is not None else range(len(scores)):
+            for i in np.flatnonzero(scores >= least):
                 if ids[i] != own:
                     (heapq.heappushpop if len(best) == k else heapq.heappush)(best, (int(scores[i]), -int(ids[i])))
         return sorted(best, reverse=True)
@@ -84,41 +87,56 @@ def ranked(by: list[str], order: list[Column], k: int) -> Column:
     return F.row_number().over(Window.partitionBy(*by).orderBy(*order)) <= k
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 50_000, query_rows: int = 5_000,
-                 sample_rows: int = 2_000) -> DataFrame:
+def search_shards(k: int):
+    """A function over the rows of whole shards: the vectors of one length come first, then the queries that meet them.
+
+    A shard's tree is built once; queries pass by in batches, so only the shard's own vectors are held.
+    """
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        length, held, tree = None, [], None
+        for batch in batches:
+            found = []
+            for (own_length, asks), rows in batch.groupby(["length", "asks"]):
+                if own_length != length:
+                    length, held, tree = own_length, [], None
+                if not asks:
+                    held.append((rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy())))
+                    continue
+                if held:
+                    tree, held = KDTree(*map(np.concatenate, zip(*held))), []
+                if tree:
+                    for query_id, vector, bar in zip(rows["vec_id"], rows["vector"], rows["bar"]):
+                        found += [(query_id, -vec_id, score) for score, vec_id in tree.search(query_id, vector, k, bar)]
+            yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
+
+    return search
+
+
+def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 20_000) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: each query's ``k`` highest inner products, ties to the smaller vec_id.
 
     Both inputs have (vec_id, vector) from ``whole_numbers``; a query never meets its own vec_id, and vectors of
-    another length never meet.  Vectors go to shards of about ``shard_rows`` and queries to blocks of about
-    ``query_rows``; every shard meets every block, so a task's memory is bounded at any size.  Of equal vectors
-    only the ``k + 1`` smallest ids can rank, so no more of them travel.
+    another length never meet.  Every vector goes to one shard of about ``shard_rows``, which bounds a task's
+    memory at any size; only queries are copied, once to each shard.  Of equal vectors only the ``k + 1``
+    smallest ids can rank, so no more of them travel.
     """
-    kept = stored(vectors.distinct().withColumn("length", F.size("vector")).withColumn("kept", ranked(["vector"], [F.col("vec_id")], k + 1)).where("kept").drop("kept"))
-    asked = stored(queries.distinct().withColumn("length", F.size("vector")))
-    shards, blocks = (max(1, math.ceil(df.count() / rows)) for df, rows in ((kept, shard_rows), (asked, query_rows)))
-    sample = [(row["vec_id"], np.array(row["vector"], np.int64)) for row in kept.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect()]
-    lengths: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for length in {len(vector) for _, vector in sample}:
-        some = [(i, vector) for i, vector in sample if len(vector) == length]
-        lengths[length] = np.array([i for i, _ in some]), np.stack([vector for _, vector in some])
-
-    def search(own: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(own) and len(block):
-            tree = KDTree(own["vec_id"].to_numpy(), np.stack(own["vector"].to_numpy()))
-            for query_id, vector in zip(block["vec_id"], block["vector"]):
-                ids, rows = lengths.get(len(vector), (np.zeros(0, np.int64), np.zeros((0, len(vector)), np.int64)))
-                scores = (rows @ vector)[ids != query_id]
-                bar = int(np.partition(scores, -k)[-k]) if len(scores) >= k else None
-                found += [(query_id, -vec_id, score) for score, vec_id in tree.search(query_id, vector, k, bar)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
-
-    def dealt(df: DataFrame, parts: int, own: str, others: int, other: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-        return df.select("vec_id", "vector", "length", part.alias(own), F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
-
-    cell = ["shard", "block", "length"]
-    found = (dealt(kept, shards, "shard", blocks, "block").groupBy(*cell).cogroup(dealt(asked, blocks, "block", shards, "shard").groupBy(*cell))
-             .applyInPandas(search, "query_id long, vec_id long, score long"))
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    kept = stored(vectors.distinct().withColumn("kept", ranked(["vector"], [F.col("vec_id")], k + 1)).where("kept").drop("kept"))
+    asked = stored(queries.distinct())
+    shards = max(1, math.ceil(kept.count() / shard_rows))
+    placed = kept.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    order = [F.desc("score"), F.col("vec_id")]
+    best, start = None, 0
+    for end in sorted({math.ceil(shards / 16), math.ceil(shards / 4), shards}):
+        bars = asked.withColumn("bar", F.lit(NO_BAR))
+        if best is not None:
+            reached = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("reached"))
+            bars = asked.join(reached, "vec_id", "left").select("vec_id", "vector", F.coalesce("reached", F.lit(NO_BAR)).alias("bar"))
+        asking = bars.select("vec_id", "vector", "bar", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(start), F.lit(end - 1))).alias("shard"))
+        there = placed.where(F.col("shard").between(start, end - 1)).select("vec_id", "vector", F.lit(NO_BAR).alias("bar"), F.lit(False).alias("asks"), "shard")
+        found = (there.unionByName(asking).withColumn("length", F.size("vector")).repartitionById(end - start, F.col("shard") - start)
+                 .sortWithinPartitions("length", "asks").mapInPandas(search_shards(k), "query_id long, vec_id long, score long"))
+        if best is not None:
+            found = found.unionByName(best.drop("rank"))
+        best = stored(found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order))).where(F.col("rank") <= k))
+        start = end
+    return best.select("query_id", "rank", "vec_id", "score")

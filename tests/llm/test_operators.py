@@ -224,13 +224,14 @@ def test_every_notice_names_its_own_license_only(spark):
     assert {"LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "CC-BY-SA-4.0", "CC-BY-SA-3.0", "CC0-1.0"} <= set(licenses.NOTICES)
 
 
-def test_top_products_equal_brute_force(spark):
+@pytest.mark.parametrize("shard_rows", [20, 1000])
+def test_top_products_equal_brute_force(spark, shard_rows):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(500)] + [(500 + i, [0.5] * 6) for i in range(40)]
     odd = [(900, None), (901, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (902, [float("nan")] * 6), (903, [float("inf")] * 6)]
     table = vector_search.whole_numbers(spark.createDataFrame(vectors + odd, "vec_id long, embedding array<float>"))
     got = defaultdict(list)
-    for row in vector_search.top_products(table, table.where("vec_id % 50 = 0"), shard_rows=150, query_rows=4, sample_rows=50).orderBy("query_id", "rank").collect():
+    for row in vector_search.top_products(table, table.where("vec_id % 50 = 0"), shard_rows=shard_rows).orderBy("query_id", "rank").collect():
         got[row["query_id"]].append((row["score"], row["vec_id"]))
     whole = {i: np.floor(np.array(v, np.float32).astype(float) * 256).astype(int) for i, v in vectors}
     assert set(got) == {i for i in whole if i % 50 == 0}
