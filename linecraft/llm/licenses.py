@@ -4,10 +4,15 @@ Templates and texts become shingles of five words.  Windows overlap so far that
 template lies whole inside one; a window and a template that share most of the template then agree in one of 24
 bands with a probability over 0.999.  A retrieved template counts as present if the window
 contains at least 0.8 of its distinct shingles.  Everything runs on Spark's own expressions.
+
+Templates are the notices below, short phrases made from the names of each licence, and its SPDX tags.
+Phrases have at most eight words, so at most four shingles: all must be there, the version's number too.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,25 +30,24 @@ NOTICES = {
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files (the \"Software\"), to deal in the Software without restriction",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"),"
+        " to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,"
+        " and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+        " The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ],
     "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
     ],
     "GPL-2.0": [
-        "licensed under the GNU General Public License, version 2",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
     ],
     "LGPL-3.0": [
-        "licensed under the GNU Lesser General Public License, version 3",
         "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
     ],
     "LGPL-2.1": [
-        "licensed under the GNU Lesser General Public License, version 2.1",
         "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
     ],
     "AGPL-3.0": [
-        "licensed under the GNU Affero General Public License, version 3",
         "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
     ],
     "CC0-1.0": [
@@ -64,6 +68,59 @@ for terms, words in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY
     for version, scope in {"4.0": "International", "3.0": "Unported"}.items():
         NOTICES[f"CC-{terms}-{version}"] = [f"Licensed under CC {terms} {version}", f"licensed under a Creative Commons {words} {version} {scope} License"]
 
+#: The titles that licence texts open with, where no notice above is part of the text.
+TITLES = {
+    "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "GPL-3.0": ["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "GPL-2.0": ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "LGPL-3.0": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "LGPL-2.1": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+    "AGPL-3.0": ["GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+}
+
+#: What authors call a licence after words such as "licensed under".
+NAMES = {
+    "Apache-2.0": ["the Apache License 2.0", "the Apache License, Version 2.0", "the Apache 2.0 License", "Apache 2.0"],
+    "MIT": ["the MIT License", "an MIT License", "MIT License"],
+    "BSD": ["the BSD License", "a BSD License", "the BSD 2-Clause License", "the BSD 3-Clause License"],
+    "ISC": ["the ISC License"],
+    "MPL-2.0": ["the Mozilla Public License 2.0", "the Mozilla Public License, Version 2.0", "the MPL 2.0"],
+    "EPL-2.0": ["the Eclipse Public License 2.0", "the Eclipse Public License, Version 2.0"],
+    "BSL-1.0": ["the Boost Software License 1.0", "the Boost Software License, Version 1.0"],
+    "Zlib": ["the zlib License"],
+    "Unlicense": ["the Unlicense"],
+    "CC0-1.0": ["CC0 1.0"],
+}
+for short, long, versions in [("GPL", "General", ["2.0", "3.0"]), ("LGPL", "Lesser General", ["2.1", "3.0"]), ("AGPL", "Affero General", ["3.0"])]:
+    for version in versions:
+        number = version.removesuffix(".0")
+        NAMES[f"{short}-{version}"] = [f"the GNU {long} Public License version {number}", f"the GNU {long} Public License v{number}", f"the {short} v{number}",
+                                       f"the {short}v{number}", f"the GNU {short} v{number}", f"the GNU {short}v{number}", f"the {short} version {number}"]
+for name in [name for name in NOTICES if name.startswith("CC-")]:
+    terms, version = name[3:-4], name[-3:]
+    NAMES[name] = [f"CC {terms} {version}", f"a CC {terms} {version}", f"the CC {terms} {version}"]
+
+LEADS = ["licensed under", "released under", "available under", "distributed under", "provided under", "published under", "under the terms of"]
+
+#: The tag's identifier where it differs from the licence's name above.
+TAGS = {"BSD": ["BSD-2-Clause", "BSD-3-Clause"]}
+#: A tag line is read as this sentence, which makes even the shortest identifier part of a whole shingle.
+TAG, TAG_SENTENCE = "(?i)SPDX-License-Identifier:", " this file has the SPDX license identifier "
+
+
+def phrases() -> dict[str, list[str]]:
+    """The notices, titles, named mentions and SPDX tags of every known licence."""
+    words = lambda text: re.findall("[a-z0-9]+", text.lower())
+    made = {}
+    for name, notices in NOTICES.items():
+        short = [words(title)[:8] for title in TITLES.get(name, [])]
+        short += [words(f"the SPDX license identifier {tag}")[-8:] for tag in TAGS.get(name, [name])]
+        for mention in (words(f"{lead} {called}")[-8:] for called in NAMES[name] for lead in LEADS):
+            short += [mention] if len(mention) >= SHINGLE else [[verb, *mention] for verb in ("is", "are")]
+        made[name] = notices + sorted({" ".join(phrase) for phrase in short})
+    return made
+
 
 def bind(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body names it."""
@@ -98,10 +155,10 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     Null and short texts hold no licence.  Texts without any shingle of a template cannot contain one
     and are set aside before their windows are made; so are such windows.  ``notices`` must be a small, fixed collection.
     """
-    known = templates(docs.sparkSession, notices or NOTICES).collect()
+    known = templates(docs.sparkSession, notices or phrases()).collect()
     made = docs.sparkSession.createDataFrame(known, "template int, license string, wanted array<bigint>, width int")
     every = F.array(*[F.lit(h) for h in sorted({h for row in known for h in row["wanted"]})])
-    texts = docs.select("doc_id", shingles(F.col("text")).alias("shingles")).where(F.arrays_overlap("shingles", every))
+    texts = docs.select("doc_id", shingles(F.regexp_replace("text", TAG, TAG_SENTENCE)).alias("shingles")).where(F.arrays_overlap("shingles", every))
     widths = F.explode(F.array(*[F.lit(width) for width in sorted({row["width"] for row in known})])).alias("width")
     step = F.greatest(F.lit(1), F.floor(F.col("width") / 2)).cast("int")
     starts = F.explode(F.sequence(F.lit(0), F.size("shingles") - 1, step)).alias("start")

@@ -224,6 +224,43 @@ def test_every_notice_names_its_own_license_only(spark):
     assert {"LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "CC-BY-SA-4.0", "CC-BY-SA-3.0", "CC0-1.0"} <= set(licenses.NOTICES)
 
 
+def found_licenses(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(set)
+    for row in licenses.find_licenses(table).collect():
+        found[row["doc_id"]].add(row["license"])
+    return [found[i] for i in range(len(texts))]
+
+
+def test_named_and_tagged_licenses(spark):
+    expected = {
+        "// SPDX-License-Identifier: MIT\nint main() {}": {"MIT"},
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": {"LGPL-2.1"},
+        "/* spdx-license-identifier: BSD-3-Clause */": {"BSD"},
+        "This work is licensed under the Apache License 2.0.": {"Apache-2.0"},
+        "It is licensed under the terms of the MIT license.": {"MIT"},
+        "The pictures are available under CC BY-SA 4.0, the rest is not.": {"CC-BY-SA-4.0"},
+        "The tool is released under the GPLv3.": {"GPL-3.0"},
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n Everyone is permitted to copy": {"LGPL-3.0"},
+        "distributed under the terms of the GNU General Public License, version 1": set(),
+        "SPDX-License-Identifier: LicenseRef-house-rules": set(),
+        "The license of the pub was withdrawn under the terms of the contract. " * 3000: set(),
+    }
+    assert found_licenses(spark, [*expected, *expected]) == [*expected.values(), *expected.values()]
+
+
+def test_altered_notices_are_found(spark):
+    """Full permission texts with three made-up words put in place of others."""
+    rng, full = random.Random(8), max(licenses.NOTICES["MIT"], key=len).split()
+    texts = []
+    for _ in range(60):
+        words_ = list(full)
+        for at in rng.sample(range(len(words_)), 3):
+            words_[at] = "changed"
+        texts.append("Terms of use follow. " + " ".join(words_))
+    assert sum(found == {"MIT"} for found in found_licenses(spark, texts)) >= 54
+
+
 @pytest.mark.parametrize("shard_rows", [20, 1000])
 def test_top_products_equal_brute_force(spark, shard_rows):
     rng = np.random.default_rng(3)
