@@ -30,3 +30,15 @@ def test_alerts_are_raised_once(spark, scratch):
     assert run({"f": (10, 0, [flight(50, 99)]), "g": (3, 61, too_late)}) == [alert]
     assert run({"h": (3, 62, too_late + [flight(i, 30, "DDD", 20) for i in range(5)])}) == [
         alert, ("DDD", dt.date(2004, 1, 20), dt.datetime(2004, 1, 3) + dt.timedelta(days=62), 5, 5)]
+
+
+def test_state_grows_with_months_not_with_days(spark, scratch):
+    airports, days = [f"A{i:02d}" for i in range(40)], range(1, 21)
+    lines = ["header", *[flight(i, 30 if i < 3 or name == "A07" else 0, name, day) for name in airports for day in days for i in range(5 if day % 2 else 4)]]
+    landed(spark, {"a": lines}, {"a": dt.datetime(2004, 1, 25)}).write.parquet(f"{scratch}/landing")
+    query = airport_delay_alerts_stream(landed_lines_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    kept = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    assert 0 < kept <= 32
+    found = {(r.airport, r.day.day, r.flights, r.late) for r in raised_alerts(spark, f"{scratch}/out").collect()}
+    assert found == {(name, day, 5, 5 if name == "A07" else 3) for name in airports for day in days if day % 2}
