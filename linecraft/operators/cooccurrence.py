@@ -10,6 +10,8 @@ Scale notes:
 * Words are counted per line in-row (``line_entries``), so the expansion
   works on distinct words per line, and repeated lines still count each time
   because a line is identified by ``(file_name, byte_offset)``.
+* Both orders of a pair have the same count, so each pair is shuffled and
+  summed once, and swapped afterwards.
 * The marginals never expand pairs.
 * The top-k query prunes words exactly before expanding: for word ``a``
   with ``best = c(a) · max c(b≠a)`` on each line, its best score lies between
@@ -83,8 +85,22 @@ def _expand(entries: DataFrame) -> DataFrame:
 
 def cooccurrence_counts(lines: DataFrame) -> DataFrame:
     """``(word, neighbor, n)`` for every ordered pair of different words sharing a line."""
-    le = line_entries(lines)
-    return _expand(le.select(F.explode("e").alias("a"), "e"))
+    return both_ways(pair_counts(lines))
+
+
+def pair_counts(lines: DataFrame) -> DataFrame:
+    """``(word, neighbor, n)`` once for each pair, with ``word`` before ``neighbor``."""
+    # Words are sorted within a line: those after a word give each pair once.
+    pairs = (line_entries(lines).select("e", F.posexplode("e").alias("at", "a"))
+             .select("a", F.explode(F.expr("slice(e, at + 2, size(e))")).alias("b")))
+    return (pairs.groupBy(F.col("a.word").alias("word"), F.col("b.word").alias("neighbor"))
+            .agg(F.sum(F.col("a.c").cast("long") * F.col("b.c")).alias("n")))
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (word, neighbor, n) and the same with the two words swapped."""
+    swapped = F.struct(F.col("neighbor").alias("word"), F.col("word").alias("neighbor"), "n")
+    return pairs.select(F.inline(F.array(F.struct("word", "neighbor", "n"), swapped)))
 
 
 def cooccurrence_marginals(lines: DataFrame) -> DataFrame:

@@ -112,3 +112,10 @@ def test_top_pairs_are_the_same_without_broadcasts(spark):
     finally:
         spark.conf.set(setting, before)
     assert got == brute_force(lines, 9)[0]
+
+
+def test_each_pair_is_summed_once(spark):
+    lines = landed(spark, {"f": ["b a b", "a c", "b b", "a b"]})
+    once = {(r.word, r.neighbor, r.n) for r in ops.pair_counts(lines).collect()}
+    assert once == {("a", "b", 3), ("a", "c", 1)}
+    assert {tuple(r) for r in ops.cooccurrence_counts(lines).collect()} == once | {(b, a, n) for a, b, n in once}
