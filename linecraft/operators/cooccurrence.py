@@ -144,12 +144,16 @@ def stripe_total(stripe: Column) -> Column:
     return F.aggregate(F.map_values(stripe), F.lit(0).cast("long"), lambda acc, x: acc + x)
 
 
-def _merged_entries(*stripes: DataFrame) -> DataFrame:
-    """``(word, neighbor, n)`` summed over all stripes."""
+def _together(*stripes: DataFrame) -> DataFrame:
     union = stripes[0].select("word", "stripe")
     for s in stripes[1:]:
         union = union.unionByName(s.select("word", "stripe"))
-    return (union.select("word", F.explode("stripe").alias("neighbor", "n"))
+    return union
+
+
+def _merged_entries(stripes: DataFrame) -> DataFrame:
+    """``(word, neighbor, n)`` summed over all stripes of a word."""
+    return (stripes.select("word", F.explode("stripe").alias("neighbor", "n"))
             .groupBy("word", "neighbor").agg(F.sum("n").alias("n")))
 
 
@@ -159,21 +163,23 @@ def merge_stripes(*stripes: DataFrame) -> DataFrame:
     Entries are summed as a two-phase aggregation on ``(word, neighbor)``
     before the maps are rebuilt, so shards of any size merge the same way.
     """
-    merged = stripes_from_counts(_merged_entries(*stripes))
+    merged = stripes_from_counts(_merged_entries(_together(*stripes)))
     return merged.select("word", "stripe", stripe_total(F.col("stripe")).alias("total"))
 
 
 def top_pairs_of_stripes(*stripes: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` pairs with the highest share in the merged ``stripes``, ranked like ``top_cooccurrence_pairs``.
 
-    Counts stay one row per pair, so a frequent word never needs its whole map in one place.
+    Exact: a word's best count lies between the largest entry of its stripes and the sum of each stripe's largest, so
+    only words that can reach the k-th best share are merged.  Their counts stay one row per pair, so a
+    frequent word never needs its whole map in one place.
     """
-    return _rank_counts(stored(_merged_entries(*stripes), "stripe-entries"), k)
-
-
-def _rank_counts(counts: DataFrame, k: int) -> DataFrame:
-    totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
-    return _rank_top(counts.join(totals, "word").withColumn("rf", F.col("n").cast("double") / F.col("total")), k)
+    union = _together(*stripes)
+    largest = F.array_max(F.map_values("stripe"))
+    stats = union.groupBy("word").agg(F.sum(stripe_total(F.col("stripe"))).alias("total"), F.max(largest).alias("lo"), F.sum(largest).alias("hi"))
+    words = stored(_leading_words(_bounds(stats), k), "candidate-words")
+    counts = _merged_entries(union.join(words.select("word"), "word", "left_semi")).join(words, "word")
+    return _rank_top(counts.withColumn("rf", F.col("n").cast("double") / F.col("total")), k)
 
 
 def word_associations(lines: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -219,16 +225,22 @@ def word_bounds(le: DataFrame) -> DataFrame:
     best = F.col("a.c").cast("long") * other
     stats = (per.groupBy(F.col("a.word").alias("word"))
              .agg(F.sum(F.col("a.c").cast("long") * (F.col("words") - F.col("a.c"))).alias("total"),
-                  F.max(best).alias("lo"), F.sum(best).alias("hi"))
-             .where(F.col("total") > 0))
-    return stats.select("word", "total",
-                        (F.col("lo").cast("double") / F.col("total")).alias("lower"),
-                        (F.col("hi").cast("double") / F.col("total")).alias("upper"))
+                  F.max(best).alias("lo"), F.sum(best).alias("hi")))
+    return _bounds(stats)
+
+
+def _bounds(stats: DataFrame) -> DataFrame:
+    return stats.where(F.col("total") > 0).select("word", "total",
+                                                  (F.col("lo").cast("double") / F.col("total")).alias("lower"),
+                                                  (F.col("hi").cast("double") / F.col("total")).alias("upper"))
 
 
 def candidate_words(le: DataFrame, k: int) -> DataFrame:
     """``(word, total)`` of the words that may own one of the k best pairs."""
-    bounds = word_bounds(le)
+    return _leading_words(word_bounds(le), k)
+
+
+def _leading_words(bounds: DataFrame, k: int) -> DataFrame:
     kth = bounds.orderBy(F.desc("lower")).limit(k).agg(F.min("lower").alias("tau"),
                                                        F.count(F.lit(1)).alias("m"))
     # With fewer than k words every word is a candidate.

@@ -119,3 +119,12 @@ def test_each_pair_is_summed_once(spark):
     once = {(r.word, r.neighbor, r.n) for r in ops.pair_counts(lines).collect()}
     assert once == {("a", "b", 3), ("a", "c", 1)}
     assert {tuple(r) for r in ops.cooccurrence_counts(lines).collect()} == once | {(b, a, n) for a, b, n in once}
+
+
+def test_stored_stripes_merge_only_words_that_can_lead(spark, monkeypatch):
+    merged, merge = [], ops._merged_entries
+    monkeypatch.setattr(ops, "_merged_entries", lambda stripes: merged.append(stripes) or merge(stripes))
+    parts = ["a b", "a b", "c d e f g", "c h"], ["a b", "e c g h", "d f"]
+    top = ops.top_pairs_of_stripes(*[ops.cooccurrence_stripes(corpus(spark, part)) for part in parts], k=2)
+    assert [tuple(r) for r in top.orderBy("rank").collect()] == [(1, "b", "a", 3, 3, 1.0), (2, "a", "b", 3, 3, 1.0)]
+    assert {r.word for r in merged[0].collect()} == {"a", "b"}
