@@ -115,8 +115,10 @@ def update_word_counts(spark: SparkSession, inputs: Sequence[str], state: str,
 
 def stripe_entries_table(spark: SparkSession, state: str) -> DataFrame:
     """The stored co-occurrence counts in long form ``(word, neighbor, n)``."""
-    return latest_values(spark, state, ["word", "neighbor"],
-                         spark.createDataFrame([], STRIPE_ENTRY_SCHEMA).schema)
+    stored = latest_values(spark, state, ["word", "neighbor"],
+                           spark.createDataFrame([], STRIPE_ENTRY_SCHEMA).schema)
+    # Tables of earlier releases hold both orders of a pair.
+    return co.both_ways(stored.where("word < neighbor"))
 
 
 def stripes_table(spark: SparkSession, state: str) -> DataFrame:
@@ -129,14 +131,14 @@ def update_stripes(spark: SparkSession, inputs: Sequence[str], state: str,
                    cutoff: str | None = None) -> bool:
     """Merge the stripes of newly landed files into the stored stripes; False if none landed.
 
-    Stripes are stored in long form (one row per word and neighbor), which
-    is what the entry-wise merge needs; maps are built on reading.
+    Stripes are stored in long form, which is what the entry-wise merge needs, with one row
+    for both orders of a pair; maps are built on reading.
     """
     begun = _begin(spark, inputs, state, cutoff)
     if begun is None:
         return False
     new, run_id, seq = begun
-    return _upsert(spark, state, run_id, seq, co.cooccurrence_counts(new), ["word", "neighbor"],
+    return _upsert(spark, state, run_id, seq, co.pair_counts(new), ["word", "neighbor"],
                    STRIPE_ENTRY_SCHEMA)
 
 

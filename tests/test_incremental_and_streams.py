@@ -83,6 +83,15 @@ def test_stripes_upsert(spark, scratch):
     assert got["dog"][0] == {"the": 12}
 
 
+def test_stored_stripes_hold_each_pair_once(spark, scratch):
+    state, table = os.path.join(scratch, "st"), table_of(landed(spark, {"a": ["x y", "z y x"], "b": ["y x"]}), scratch)
+    inc.update_stripes(spark, table, state)
+    written = spark.read.option("recursiveFileLookup", "true").parquet(*[commits.run_path(state, c.run_id, "data") for c in commits.commits(spark, state)])
+    assert {tuple(r) for r in written.collect()} == {("x", "y", 3), ("x", "z", 1), ("y", "z", 1)}
+    assert {r.word: (r.stripe, r.total) for r in inc.stripes_table(spark, state).collect()} == {
+        "x": ({"y": 3, "z": 1}, 4), "y": ({"x": 3, "z": 1}, 4), "z": ({"x": 1, "y": 1}, 2)}
+
+
 def test_streams_survive_a_failed_batch(spark, scratch):
     files = {f"ontime/2005/0{i}/f.csv": [HEADER] + [flight(*r) for r in ROWS] for i in range(1, 4)}
     lines = landed(spark, files)
