@@ -5,7 +5,8 @@ from linecraft.operators import flights as ops
 from linecraft.operators.forecast import late_arrival_forecast
 from linecraft.operators.network import airport_importance
 from linecraft.plans.flights import airport_report, cancel_report, carrier_report
-from linecraft.sources import flight_data_lines, flight_row_rejects, parse_flights
+from linecraft.sources import flight_data_lines, flight_row_rejects, parse_flights, scheduled_flights
+from linecraft.streaming.flights import _cancel_delta, _month_delta
 from tests.helpers import landed
 
 HEADER = ",".join(f"h{i}" for i in range(29))
@@ -237,3 +238,11 @@ def test_text_is_read_once_where_files_start_with_their_header(spark, scratch):
     lines = spark.read.parquet(f"{scratch}/lines")
     plan = flight_data_lines(lines)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and plan.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("job", [_month_delta, _cancel_delta, flight_row_rejects, scheduled_flights])
+def test_each_line_is_split_once(spark, scratch, job):
+    landed(spark, {"ontime/2005/01/a.csv": ["header", "2005,1,1"]}).write.parquet(f"{scratch}/lines")
+    flights = job(spark.read.parquet(f"{scratch}/lines"))
+    dated = flights.where("departs > 0 and arrives > departs") if "departs" in flights.columns else flights
+    assert dated._jdf.queryExecution().optimizedPlan().toString().count("split(line") == 1
