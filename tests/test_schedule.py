@@ -1,12 +1,14 @@
 """Connections, last landings and itineraries against plain Python on small made-up flights."""
 
 import random
+from unittest import mock
 
 import pytest
 
 from linecraft.operators.network import fastest_itineraries
 from linecraft.operators.schedule import delay_before_departure, missed_connections
 from linecraft.plans.schedule import fastest_itineraries as fastest_from_tables
+from linecraft.session import stored
 
 SCHEMA = ("file_name string, byte_offset long, origin string, dest string, cancelled int, arr_delay int, dep_delay int, duration int, "
           "departs long, arrives long")
@@ -48,6 +50,14 @@ def test_last_landing_equals_search(spark, rows):
     assert {r["byte_offset"]: (r["dep_delay"], r["landed_delay"], r["minutes_before"]) for r in got.collect()} == expected
 
 
+def test_last_landings_read_flights_once(spark, scratch, rows):
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/flights")
+    with mock.patch("linecraft.operators.schedule.stored", wraps=stored) as kept:
+        delay_before_departure(spark.read.parquet(f"{scratch}/flights"))
+    plan = kept.call_args_list[0].args[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
 def fastest(legs):
     """Least (minutes, flights) by trying every airport in between."""
     airports = sorted({name for leg in legs for name in leg})
