@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +31,18 @@ def associations(lines: DataFrame, min_total: int) -> tuple[DataFrame, DataFrame
     return words.select("word"), stored(pairs, "associations")
 
 
+def _in_place(pairs: DataFrame) -> DataFrame:
+    """``pairs`` laid out by neighbor on the executors' disks, so that vectors come to them and they are shuffled once only.
+
+    One part for each task slot: each part sends a sum for nearly every word, so more parts would send more.
+    """
+    return pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "neighbor").persist(StorageLevel.DISK_ONLY)
+
+
 def _times(pairs: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
     """The association matrix times ``vectors`` (word, v): each word's sum of its neighbors' vectors by strength."""
     sums = [F.sum(F.col("strength") * F.get("v", F.lit(i))).alias(f"s{i}") for i in range(width)]
-    met = pairs.join(vectors.select(F.col("word").alias("neighbor"), "v"), "neighbor")
+    met = pairs.join(vectors.select(F.col("word").alias("neighbor"), "v").hint("shuffle_hash"), "neighbor")
     return met.groupBy("word").agg(*sums).select("word", F.array(*[f"s{i}" for i in range(width)]).alias("v"))
 
 
@@ -74,8 +83,10 @@ def word_vectors(lines: DataFrame, size: int = 50, min_total: int = 150, precisi
     words, pairs = associations(lines, min_total)
     width = size + SPARE
     start = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.xxhash64("word", i) / F.lit(2.0 ** 63))
+    pairs = _in_place(pairs)
     weight = pairs.agg(F.sum(F.col("strength") ** 2)).first()[0]
     if not weight:
+        pairs.unpersist()
         nothing = F.array_repeat(F.lit(0.0), size)
         return words.select("word", nothing.alias("vector"), nothing.alias("context"))
     product, explained = stored(_times(pairs, words.select("word", start.alias("v")), width), "vectors"), 0.0
@@ -89,6 +100,7 @@ def word_vectors(lines: DataFrame, size: int = 50, min_total: int = 150, precisi
         before, explained = explained, values[-size:].sum()
         if explained - before <= precision * weight:
             break
+    pairs.unpersist()
     strongest, root = turns[:, ::-1][:, :size], np.maximum(values[::-1][:size], 0) ** 0.25
     inverse = np.where(root > root[0] * 1e-6, 1 / np.maximum(root, 1e-300), 0.0)
     found = basis.select("word", _turned("v", strongest * root).alias("vector")).join(product.select("word", _turned("v", strongest * inverse).alias("context")), "word")

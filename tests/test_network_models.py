@@ -9,7 +9,7 @@ import pytest
 
 from linecraft.operators.adjusted import carrier_on_time_adjusted
 from linecraft.operators.network import airport_groups
-from linecraft.operators.word_vectors import word_vectors
+from linecraft.operators.word_vectors import _in_place, _times, word_vectors
 from linecraft.sources import distinct_flights, read_lines_table, scheduled_flights
 from tests.helpers import corpus
 
@@ -132,3 +132,14 @@ def test_word_vectors(spark):
     few = ["a b", "b c", "c d", "d a", "a b"]
     check_vectors(corpus(spark, few), few, 1)
     assert word_vectors(corpus(spark, ["a", ""])).count() == 0
+
+
+def test_pairs_stay_in_place(spark, scratch):
+    spark.createDataFrame([("a", "b", 1.0), ("b", "a", 2.0)], "word string, neighbor string, strength double").write.parquet(f"{scratch}/pairs")
+    pairs = _in_place(spark.read.parquet(f"{scratch}/pairs"))
+    assert pairs.count() == 2
+    product = _times(pairs, spark.createDataFrame([("a", [1.0, 2.0]), ("b", [3.0, 4.0])], "word string, v array<double>"), 2)
+    # Only the vectors and the sums are shuffled.
+    assert product._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 2
+    assert {r["word"]: r["v"] for r in product.collect()} == {"a": [3.0, 4.0], "b": [2.0, 4.0]}
+    pairs.unpersist()
