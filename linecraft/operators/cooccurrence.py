@@ -10,8 +10,8 @@ Scale notes:
 * Words are counted per line in-row (``line_entries``), so the expansion
   works on distinct words per line, and repeated lines still count each time
   because a line is identified by ``(file_name, byte_offset)``.
-* Both orders of a pair have the same count, so each pair is shuffled and
-  summed once, and swapped afterwards.
+* Pairs are summed within batches of lines before the shuffle, which then
+  carries one row for each word of a batch with all its neighbors there.
 * The marginals never expand pairs.
 * The top-k query prunes words exactly before expanding: for word ``a``
   with ``best = c(a) · max c(b≠a)`` on each line, its best score lies between
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from linecraft.functions import ascii_words
+from linecraft.operators.line_pairs import PARTS, one_row_per_word, pairs_of_lines
 from linecraft.operators.text import best_neighbor
 from linecraft.session import stored
 
@@ -83,18 +84,36 @@ def _expand(entries: DataFrame) -> DataFrame:
             .groupBy("word", "neighbor").agg(F.sum("p").alias("n")))
 
 
+def neighbor_lists(lines: DataFrame) -> DataFrame:
+    """``(word, neighbors, counts)``: each word with all words it shares lines with, and how often it meets each."""
+    parts = lines.select(ascii_words("line")).mapInArrow(pairs_of_lines, PARTS)
+    # Plain words hold no spaces; as one text they take half the room of an array in the shuffle.
+    met = parts.select("word", F.array_join("neighbors", " ").alias("neighbors"), "counts").repartition("word")
+    return _one_row_per_word(met.withColumn("neighbors", F.split("neighbors", " ", -1)))
+
+
+def _one_row_per_word(parts: DataFrame) -> DataFrame:
+    """Sums ``parts`` (word, neighbors, counts), which lie together by word."""
+    return parts.sortWithinPartitions("word").mapInArrow(one_row_per_word, PARTS)
+
+
+def _pair() -> Column:
+    """The pairs of a ``neighbor_lists`` row, as columns ``neighbor`` and ``n``."""
+    return F.inline(F.arrays_zip(F.col("neighbors").alias("neighbor"), F.col("counts").alias("n")))
+
+
+def _total() -> Column:
+    return F.aggregate("counts", F.lit(0).cast("long"), lambda acc, x: acc + x)
+
+
 def cooccurrence_counts(lines: DataFrame) -> DataFrame:
     """``(word, neighbor, n)`` for every ordered pair of different words sharing a line."""
-    return both_ways(pair_counts(lines))
+    return neighbor_lists(lines).select("word", _pair())
 
 
 def pair_counts(lines: DataFrame) -> DataFrame:
     """``(word, neighbor, n)`` once for each pair, with ``word`` before ``neighbor``."""
-    # Words are sorted within a line: those after a word give each pair once.
-    pairs = (line_entries(lines).select("e", F.posexplode("e").alias("at", "a"))
-             .select("a", F.explode(F.expr("slice(e, at + 2, size(e))")).alias("b")))
-    return (pairs.groupBy(F.col("a.word").alias("word"), F.col("b.word").alias("neighbor"))
-            .agg(F.sum(F.col("a.c").cast("long") * F.col("b.c")).alias("n")))
+    return cooccurrence_counts(lines).where("word < neighbor")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -114,12 +133,9 @@ def cooccurrence_marginals(lines: DataFrame) -> DataFrame:
 def cooccurrence_relative_frequency(lines: DataFrame) -> DataFrame:
     """``(word, neighbor, n, total, rf)`` for every co-occurring pair.
 
-    The totals are the marginals, which equal the sum of each word's pair
-    counts but need no pair expansion, so the quadratic step runs once.
+    A word's total is summed from its own list, so nothing is joined.
     """
-    counts = cooccurrence_counts(lines)
-    totals = cooccurrence_marginals(lines).where(F.col("total") > 0)
-    return (counts.join(totals, "word")
+    return (neighbor_lists(lines).withColumn("total", _total()).select("word", "total", _pair())
             .select("word", "neighbor", "n", "total", (F.col("n").cast("double") / F.col("total")).alias("rf")))
 
 

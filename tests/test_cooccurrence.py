@@ -1,9 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from linecraft.operators import cooccurrence as ops
+from linecraft.operators import line_pairs
 from linecraft.plans.cooccurrence import stripes_as_text
 from tests.helpers import corpus, landed
 
@@ -128,3 +130,28 @@ def test_stored_stripes_merge_only_words_that_can_lead(spark, monkeypatch):
     top = ops.top_pairs_of_stripes(*[ops.cooccurrence_stripes(corpus(spark, part)) for part in parts], k=2)
     assert [tuple(r) for r in top.orderBy("rank").collect()] == [(1, "b", "a", 3, 3, 1.0), (2, "a", "b", 3, 3, 1.0)]
     assert {r.word for r in merged[0].collect()} == {"a", "b"}
+
+
+def shuffles(result):
+    return result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_pairs_are_shuffled_once(spark):
+    assert shuffles(ops.cooccurrence_relative_frequency(corpus(spark, LINES))) == 1
+
+
+def test_pairs_summed_in_small_parts(monkeypatch):
+    monkeypatch.setattr(line_pairs, "MOST_PAIRS", 5)
+    monkeypatch.setattr(line_pairs, "ROW_PAIRS", 2)
+    rng = random.Random(3)
+    lines = [rng.choices("abcdefgh", k=rng.randrange(9)) for _ in range(40)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(lines[i:i + 7], pa.list_(pa.string()))], ["words"]) for i in range(0, 40, 7)]
+    parts = [row for batch in line_pairs.pairs_of_lines(batches) for row in batch.to_pylist()]
+    assert max(len(row["neighbors"]) for row in parts) == 2
+    parts.sort(key=lambda row: row["word"])
+    types = pa.schema(list(zip(["word", "neighbors", "counts"], line_pairs.PART_TYPES)))
+    batches = [pa.RecordBatch.from_pylist(parts[i:i + 3], types) for i in range(0, len(parts), 3)]
+    merged = [row for batch in line_pairs.one_row_per_word(batches) for row in batch.to_pylist()]
+    assert len(merged) == len({row["word"] for row in merged})
+    got = {(row["word"], b): n for row in merged for b, n in zip(row["neighbors"], row["counts"], strict=True)}
+    assert got == {(a, b): n for _, a, b, n, _, _ in brute_force([" ".join(line) for line in lines])[0]}
