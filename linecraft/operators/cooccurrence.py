@@ -152,7 +152,7 @@ def stripes_from_counts(counts: DataFrame) -> DataFrame:
 
 def cooccurrence_stripes(lines: DataFrame) -> DataFrame:
     """``(word, stripe)`` over a corpus; words with no neighbor have no row."""
-    return stripes_from_counts(cooccurrence_counts(lines))
+    return neighbor_lists(lines).select("word", F.map_from_arrays("neighbors", "counts").alias("stripe"))
 
 
 def stripe_total(stripe: Column) -> Column:

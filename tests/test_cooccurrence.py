@@ -155,3 +155,7 @@ def test_pairs_summed_in_small_parts(monkeypatch):
     assert len(merged) == len({row["word"] for row in merged})
     got = {(row["word"], b): n for row in merged for b, n in zip(row["neighbors"], row["counts"], strict=True)}
     assert got == {(a, b): n for _, a, b, n, _, _ in brute_force([" ".join(line) for line in lines])[0]}
+
+
+def test_stripes_are_shuffled_once(spark):
+    assert shuffles(ops.cooccurrence_stripes(corpus(spark, LINES))) == 1
