@@ -176,11 +176,11 @@ def _merged_entries(stripes: DataFrame) -> DataFrame:
 def merge_stripes(*stripes: DataFrame) -> DataFrame:
     """``(word, stripe, total)``: entry-wise sums of the stripes of each word.
 
-    Entries are summed as a two-phase aggregation on ``(word, neighbor)``
-    before the maps are rebuilt, so shards of any size merge the same way.
+    The stripes of a word are brought together whole and summed there.
     """
-    merged = stripes_from_counts(_merged_entries(_together(*stripes)))
-    return merged.select("word", "stripe", stripe_total(F.col("stripe")).alias("total"))
+    parts = _together(*stripes).select("word", F.map_keys("stripe").alias("neighbors"), F.map_values("stripe").alias("counts"))
+    merged = _one_row_per_word(parts.repartition("word"))
+    return merged.select("word", F.map_from_arrays("neighbors", "counts").alias("stripe"), _total().alias("total"))
 
 
 def top_pairs_of_stripes(*stripes: DataFrame, k: int = TOP_K) -> DataFrame:

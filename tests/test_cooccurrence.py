@@ -159,3 +159,11 @@ def test_pairs_summed_in_small_parts(monkeypatch):
 
 def test_stripes_are_shuffled_once(spark):
     assert shuffles(ops.cooccurrence_stripes(corpus(spark, LINES))) == 1
+
+
+def test_stripes_merge_without_a_row_for_each_entry(spark):
+    shards = [spark.createDataFrame(rows, "word string, stripe map<string,bigint>") for rows in
+              ([("a", {"b": 1, "c d": 2}), ("e", {"a": 5})], [("a", {"b": 3}), ("f", {"": 1})])]
+    merged = ops.merge_stripes(*shards)
+    assert "Generate" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert {r.word: (r.stripe, r.total) for r in merged.collect()} == {"a": ({"b": 4, "c d": 2}, 6), "e": ({"a": 5}, 5), "f": ({"": 1}, 1)}
