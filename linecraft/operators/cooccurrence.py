@@ -28,7 +28,6 @@ from pyspark.sql.window import Window
 
 from linecraft.functions import ascii_words
 from linecraft.operators.line_pairs import PARTS, one_row_per_word, pairs_of_lines
-from linecraft.operators.text import best_neighbor
 from linecraft.session import stored
 
 LINE_ID = ("file_name", "byte_offset")
@@ -141,7 +140,10 @@ def cooccurrence_relative_frequency(lines: DataFrame) -> DataFrame:
 
 def top_neighbor_per_word(lines: DataFrame) -> DataFrame:
     """``(word, neighbor, n, total, rf)``: each word's most frequent neighbor (ties to the smallest)."""
-    return best_neighbor(cooccurrence_counts(lines))
+    order = F.zip_with("counts", "neighbors", lambda n, neighbor: F.struct((-n).alias("k"), neighbor.alias("neighbor")))
+    best = neighbor_lists(lines).select("word", _total().alias("total"), F.array_min(order).alias("b"))
+    return (best.select("word", F.col("b.neighbor").alias("neighbor"), (-F.col("b.k")).alias("n"), "total")
+            .withColumn("rf", F.col("n").cast("double") / F.col("total")))
 
 
 def stripes_from_counts(counts: DataFrame) -> DataFrame:

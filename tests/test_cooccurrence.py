@@ -167,3 +167,9 @@ def test_stripes_merge_without_a_row_for_each_entry(spark):
     merged = ops.merge_stripes(*shards)
     assert "Generate" not in merged._jdf.queryExecution().executedPlan().toString()
     assert {r.word: (r.stripe, r.total) for r in merged.collect()} == {"a": ({"b": 4, "c d": 2}, 6), "e": ({"a": 5}, 5), "f": ({"": 1}, 1)}
+
+
+def test_best_neighbor_needs_no_sort_of_pairs(spark):
+    best = ops.top_neighbor_per_word(corpus(spark, ["b a c", "b c", "d a", "d"]))
+    assert "Aggregate" not in best._jdf.queryExecution().executedPlan().toString()
+    assert {r.word: (r.neighbor, r.n, r.total) for r in best.collect()} == {"a": ("b", 1, 3), "b": ("c", 2, 3), "c": ("b", 2, 3), "d": ("a", 1, 1)}
