@@ -18,6 +18,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from linecraft.sinks import commits as log
@@ -68,43 +69,46 @@ def fold_stream(stream: DataFrame, state: str, checkpoint: str,
     return writer.start()
 
 
-def publish_updates(result: DataFrame, keys: list[str], state: str, checkpoint: str, compact_every: int = 20,
-                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start a streaming aggregation (grouped by ``keys``) in update mode and publish changed rows.
+def add_counts(stream: DataFrame, state: str, checkpoint: str, count: Callable[[DataFrame], DataFrame],
+               keys: Sequence[str], schema: T.StructType, compact_every: int = 20,
+               available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream that publishes ``count(batch)`` (``keys`` and ``n``) of each batch as a version of its own.
 
-    The running aggregate lives in Spark's state store under ``checkpoint``.
-    Each trigger writes only the groups whose value changed, as version
-    ``batch_id + 1``; a replayed batch finds its version published and is
-    skipped.  Every ``compact_every`` versions the latest value of every
-    group is written as a base, so readers never merge more than that many
-    deltas.  Read with ``latest_values``.
+    Earlier counts are neither read nor written again, so a batch costs what it holds.  Every
+    ``compact_every`` versions all counts are summed into a base, so readers never sum more than that
+    many versions.  Read with ``summed_counts``.
     """
-    spark = result.sparkSession
-    schema = result.schema
+    spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seq = batch_id + 1
         if any(c.seq == seq for c in log.commits(spark, state)):
-            # The state store commits a batch only if the batch runs.
-            batch.write.format("noop").mode("overwrite").save()
             return
         run_id = log.new_run_id()
-        batch.write.mode("errorifexists").parquet(log.run_path(state, run_id, "data"))
+        count(batch).select(*keys, "n").write.mode("errorifexists").parquet(log.run_path(state, run_id, "added"))
         if not log.commit(spark, state, run_id, seq):
             raise RuntimeError(f"version {seq} was published by another writer")
         if seq % compact_every == 0:
             base_id = log.new_run_id()
-            latest_values(spark, state, keys, schema).write.mode("errorifexists").parquet(
-                log.run_path(state, base_id, "base"))
+            summed_counts(spark, state, keys, schema).write.mode("errorifexists").parquet(log.run_path(state, base_id, "summed"))
             log.mark_base(spark, state, base_id, seq)
 
-    writer = (result.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
 
 
+def summed_counts(spark: SparkSession, state: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Each group's count over all published versions: the newest base plus the versions after it."""
+    base = log.latest_base(spark, state)
+    paths = [] if base is None else [log.run_path(state, base.run_id, "summed")]
+    paths += [log.run_path(state, c.run_id, "added") for c in log.commits(spark, state) if base is None or c.seq > base.seq]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
 def latest_values(spark: SparkSession, state: str, keys: list[str], schema) -> DataFrame:
     """Each group's latest published value: the newest base plus the deltas after it."""
     base = log.latest_base(spark, state)

@@ -1,13 +1,12 @@
 """Streaming corpus results: word counts and the top cleaned bigrams.
 
-Both are Spark streaming aggregations in update mode: the counts live in the
-state store of the query's checkpoint, so a restarted query resumes from
-them, and the file source's offset log makes every landed file count once.
-Each trigger publishes only the counts that changed (see
-``publish_updates``), so a trigger's cost follows the newly landed files,
-not the vocabulary.  The top bigrams are derived on reading from the latest
-cleaned pair counts, so words crossing the support threshold and pairs
-entering or leaving the top are handled exactly, whatever order files land in.
+Each trigger counts the words or pairs of the newly landed files and publishes
+these counts beside the earlier ones (see ``add_counts``), so its cost follows
+those files, not the vocabulary.  The file source's offset log makes every
+landed file count once, also across restarts.  The top bigrams are derived on
+reading from the sums of all pair counts, so words crossing the support
+threshold and pairs entering or leaving the top are handled exactly, whatever
+order files land in.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from linecraft.operators import text as ops
-from linecraft.streaming.folding import latest_values, publish_updates
+from linecraft.session import stored
+from linecraft.streaming.folding import add_counts, summed_counts
 
 WORD_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 BIGRAM_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("neighbor", T.StringType()),
@@ -25,18 +25,18 @@ BIGRAM_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructFie
 
 
 def word_count_stream(stream: DataFrame, state: str, checkpoint: str, **trigger) -> StreamingQuery:
-    return publish_updates(ops.word_count(stream), ["word"], state, checkpoint, **trigger)
+    return add_counts(stream, state, checkpoint, ops.word_count, ["word"], WORD_SCHEMA, **trigger)
 
 
 def word_counts(spark: SparkSession, state: str) -> DataFrame:
-    return latest_values(spark, state, ["word"], WORD_SCHEMA)
+    return summed_counts(spark, state, ["word"], WORD_SCHEMA)
 
 
 def top_bigrams_stream(stream: DataFrame, state: str, checkpoint: str, **trigger) -> StreamingQuery:
-    return publish_updates(ops.clean_bigram_counts(stream), ["word", "neighbor"], state, checkpoint, **trigger)
+    return add_counts(stream, state, checkpoint, ops.clean_bigram_counts, ["word", "neighbor"], BIGRAM_SCHEMA, **trigger)
 
 
 def top_bigrams(spark: SparkSession, state: str, k: int = ops.TOP_K,
                 min_total: int = ops.SUPPORT_MIN_TOTAL) -> DataFrame:
-    counts = latest_values(spark, state, ["word", "neighbor"], BIGRAM_SCHEMA)
+    counts = stored(summed_counts(spark, state, ["word", "neighbor"], BIGRAM_SCHEMA), "bigram-counts")
     return ops.top_percent_labels(ops.supported_percent(counts, min_total), k)

@@ -145,3 +145,15 @@ def test_one_of_two_writers_publishes(spark, scratch):
     with mock.patch.object(commits, "commits", return_value=[]):
         assert [commits.commit(spark, state, run, 1) for run in ("a", "b")] == [True, False]
     assert commits.commits(spark, state) == [commits.Commit(1, "a")]
+
+
+def test_a_trigger_publishes_the_counts_of_its_own_files(spark, scratch):
+    src, state, ckpt = (os.path.join(scratch, p) for p in ("in", "state", "ckpt"))
+    for text in ("b a b a", "a b"):
+        landed(spark, {f"{text}.txt": [text]}).write.mode("append").parquet(src)
+        query = st.word_count_stream(landed_lines_stream(spark, src), state, ckpt)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    last = commits.commits(spark, state)[-1]
+    assert sorted(map(tuple, spark.read.parquet(commits.run_path(state, last.run_id, "added")).collect())) == [("a", 1), ("b", 1)]
+    assert sorted(map(tuple, st.word_counts(spark, state).collect())) == [("a", 3), ("b", 3)]
