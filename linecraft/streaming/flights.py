@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linecraft.operators import flights as ops
-from linecraft.sources import flight_row_rejects, parse_flights
+from linecraft.sources import check_flights, parse_flights, rejects_of
 from linecraft.streaming.folding import current, fold_stream, side_output
 
 RATE_STATE = "carrier string, on_time bigint, counted bigint"
@@ -43,7 +43,8 @@ def _taxi_delta(batch: DataFrame) -> DataFrame:
 
 
 def _cancel_delta(batch: DataFrame) -> DataFrame:
-    return ops.cancel_reason_counts(parse_flights(batch))
+    """The cancelled flights and rejected lines of a batch, from one pass over its text."""
+    return check_flights(batch).where("cancelled = 1 or reason is not null")
 
 
 def carrier_on_time_rate_stream(stream: DataFrame, state: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -79,8 +80,8 @@ def airport_taxi_means(spark: SparkSession, state: str) -> DataFrame:
 
 def cancel_reason_counts_stream(stream: DataFrame, state: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Running counts per literal code; lines with a non-integer flag go to the ``rejects`` output."""
-    return fold_stream(stream, state, checkpoint, _cancel_delta, ["cancel_code"], ["n"], CANCEL_STATE,
-                       side_outputs={"rejects": flight_row_rejects}, **trigger)
+    return fold_stream(stream, state, checkpoint, ops.cancel_reason_counts, ["cancel_code"], ["n"], CANCEL_STATE,
+                       side_outputs={"rejects": rejects_of}, prepare=_cancel_delta, **trigger)
 
 
 def cancel_reason_counts(spark: SparkSession, state: str) -> DataFrame:

@@ -36,11 +36,13 @@ def landed_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger
 def fold_stream(stream: DataFrame, state: str, checkpoint: str,
                 delta: Callable[[DataFrame], DataFrame], keys: Sequence[str], sums: Sequence[str],
                 state_schema: str, side_outputs: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+                prepare: Callable[[DataFrame], DataFrame] | None = None,
                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start a stream that keeps ``sum(sums) by keys`` of ``delta(batch)`` in ``state``.
 
     ``side_outputs`` are written per batch next to the version (quarantined
-    lines, for instance).  With ``available_now`` the stream processes what
+    lines, for instance).  Both they and ``delta`` get ``prepare(batch)`` if it is given: the few rows of
+    a batch that they need, which are kept until both are written.  With ``available_now`` the stream processes what
     has landed and stops; otherwise it triggers every ``processing_time``.
     """
     spark = stream.sparkSession
@@ -50,7 +52,8 @@ def fold_stream(stream: DataFrame, state: str, checkpoint: str,
         if any(c.seq == seq for c in log.commits(spark, state)):
             return
         run_id = log.new_run_id()
-        batch = batch.persist()
+        if prepare:
+            batch = prepare(batch).persist()
         try:
             previous = log.latest(spark, state, "data", state_schema)
             merged = (previous.unionByName(delta(batch).select(*keys, *sums))
@@ -59,7 +62,8 @@ def fold_stream(stream: DataFrame, state: str, checkpoint: str,
             for name, fn in (side_outputs or {}).items():
                 fn(batch).write.mode("errorifexists").parquet(log.run_path(state, run_id, name))
         finally:
-            batch.unpersist()
+            if prepare:
+                batch.unpersist()
         if not log.commit(spark, state, run_id, seq):
             raise RuntimeError(f"version {seq} was published by another writer")
 

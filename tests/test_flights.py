@@ -246,3 +246,8 @@ def test_each_line_is_split_once(spark, scratch, job):
     flights = job(spark.read.parquet(f"{scratch}/lines"))
     dated = flights.where("departs > 0 and arrives > departs") if "departs" in flights.columns else flights
     assert dated._jdf.queryExecution().optimizedPlan().toString().count("split(line") == 1
+
+
+def test_a_batch_keeps_cancelled_flights_and_rejects_alone(spark):
+    lines = landed(spark, {"ontime/2005/01/a.csv": [HEADER, flight(*ROWS[0]), flight(*ROWS[3]), "2005,1"]})
+    assert sorted((r.cancel_code, r.reason) for r in _cancel_delta(lines).collect()) == [("", "short"), ("B", None)]
